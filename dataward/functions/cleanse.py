@@ -128,7 +128,7 @@ def parse_date_any(c: Column, fallback: str, layouts=DATE_LAYOUTS) -> Column:
     takes the fallback too.
     """
     parsed = F.coalesce(
-        *[F.when(c.rlike(shape), F.try_to_date(c, F.lit(fmt))) for shape, fmt in layouts]
+        *[F.when(c.rlike(shape), F.try_to_date(c, fmt)) for shape, fmt in layouts]
     )
     real = F.when(F.year(parsed) >= 1, parsed)
     return F.coalesce(real, F.to_date(F.lit(fallback)))

@@ -5,9 +5,9 @@ job is reading destroys its input. So every change is written to a new folder
 and made visible by a commit record:
 
     root/
-      v000001-3fa2c1d0/      data of version 1 (with Spark's _SUCCESS marker)
-      v000002-81b0e442/      data of version 2
-      _commits/000001.json   {"version": 1, "folder": "v000001-3fa2c1d0", ...}
+      v3fa2c1d07a1e/         data of one version (with Spark's _SUCCESS marker)
+      v81b0e4429c03/         data of a later version
+      _commits/000001.json   {"version": 1, "folder": "v3fa2c1d07a1e", ...}
 
 A version exists only once its commit record exists, and the record is written
 after the data write has finished. A crashed or retried write leaves an
@@ -78,27 +78,46 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.read()
 
-    def commit(
+    def stage(
         self,
         df: DataFrame,
-        meta: dict | None = None,
         partition_by: list[str] | None = None,
         compression: str | None = None,
-    ) -> dict:
-        """Write ``df`` as the next version and record it; returns the commit."""
-        previous = self.latest()
-        version = previous["version"] + 1 if previous else 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+    ) -> str:
+        """Write ``df`` to a fresh folder that no reader sees yet; returns the folder."""
+        folder = f"v{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if compression:
             writer = writer.option("compression", compression)
         writer.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def read_staged(self, folder: str) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(f"{self.root}/{folder}")
+
+    def publish(self, folder: str, meta: dict | None = None) -> dict:
+        """Make a staged folder the next version by writing its commit record."""
+        previous = self.latest()
+        version = previous["version"] + 1 if previous else 1
         entry = {"version": version, "folder": folder, **(meta or {})}
         files.write_json(self.spark, f"{self.root}/{COMMITS}/{version:06d}.json", entry)
         return entry
 
+    def commit(
+        self,
+        df: DataFrame,
+        meta: dict | None = None,
+        partition_by: list[str] | None = None,
+        compression: str | None = None,
+    ) -> dict:
+        """Write ``df`` as the next version and record it; returns the commit."""
+        return self.publish(self.stage(df, partition_by, compression), meta)
+
 
 class AppendLog(VersionedTable):
     """An append-only log: each append is one committed folder; reads union them."""
