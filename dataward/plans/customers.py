@@ -23,6 +23,8 @@ one pass, which is what reports over the final table use.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,6 +185,7 @@ class CustomerLoader:
         block_on_email_collision: bool = False,
     ):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.profile = profile
         self.as_of = as_of
         self.block_on_email_collision = block_on_email_collision
@@ -213,30 +216,54 @@ class CustomerLoader:
         return self.discards.publish(folder, {"batch_id": batch_id, "max_discard_id": top if top is not None else start})
 
     def apply_batch(self, staged: DataFrame, batch_id: int) -> dict:
-        """Load one batch; returns its commit record (or why it was blocked)."""
-        finished = self.done(batch_id)
-        if finished:
-            return finished
+        """Load one batch of raw staging rows; returns its commit record (or
+        why it was blocked)."""
+        if self.done(batch_id):
+            return self.done(batch_id)
         classified = classify(staged).persist()
         try:
-            self._append_discards(classified, batch_id)
-            winners = cleanse(classified.where("is_winner"), self.profile)
-            merged = upsert(self.table.read_or_empty(), winners, ["customer_id"])
-            folder = self.table.stage(merged)
+            return self.apply_classified(classified, batch_id)
         finally:
             classified.unpersist()
-        report = check_constraints(self.table.read_staged(folder), CUSTOMER_CONSTRAINTS)
-        self.violations.append(report.withColumn("batch_id", F.lit(batch_id)), {"batch_id": batch_id, "folder_checked": folder})
-        collisions = self.violations.read().where((F.col("batch_id") == batch_id) & (F.col("rule") == "unique:email")).limit(1).count()
-        if collisions and self.block_on_email_collision:
-            return {"batch_id": batch_id, "blocked": True, "folder": folder}
+
+    def apply_classified(self, classified: DataFrame, batch_id: int) -> dict:
+        """Load one batch whose rows are already classified (see :func:`classify`)."""
+        finished = self.done(batch_id)
+        if finished:
+            return finished
+        self._append_discards(classified, batch_id)
+        winners = cleanse(classified.where("is_winner"), self.profile)
+        folder = self.table.stage(upsert(self.table.read_or_empty(), winners, ["customer_id"]))
+        report = check_constraints(self.table.read_staged(folder), CUSTOMER_CONSTRAINTS).withColumn("batch_id", F.lit(batch_id))
+        checked = self.violations.stage(report)
+        self.violations.publish(checked, {"batch_id": batch_id, "folder_checked": folder})
+        if self.block_on_email_collision:
+            collisions = self.violations.read_staged(checked).where(F.col("rule") == "unique:email").limit(1).count()
+            if collisions:
+                return {"batch_id": batch_id, "blocked": True, "folder": folder}
         return self.table.publish(folder, {"batch_id": batch_id})
 
     def load(self, staging: DataFrame, batch_ids: list[int] | None = None) -> list[dict]:
-        """Apply batches in ascending ``batch_id`` (all present by default)."""
+        """Apply batches in ascending ``batch_id`` (all present by default).
+
+        Ranking only ever compares rows of one batch, so every pending batch
+        is classified in a single pass, written once under the loader's
+        folder (which also cuts the lineage), and then applied batch by batch.
+        """
+        pending = staging if batch_ids is None else staging.where(F.col("batch_id").isin(batch_ids))
+        done = {c.get("batch_id") for c in self.table.commits()}
+        work = f"{self.root}/classified/{uuid.uuid4().hex[:12]}"
+        classify(pending).write.mode("errorifexists").partitionBy("batch_id").parquet(work)
+        classified = self.spark.read.parquet(work)
         if batch_ids is None:
-            batch_ids = sorted(r[0] for r in staging.select("batch_id").distinct().collect())
-        return [self.apply_batch(staging.where(F.col("batch_id") == b), b) for b in batch_ids]
+            batch_ids = sorted(r[0] for r in classified.select("batch_id").distinct().collect())
+        results = []
+        for b in sorted(batch_ids):
+            if b in done:
+                results.append(self.done(b))
+                continue
+            results.append(self.apply_classified(classified.where(F.col("batch_id") == b), b))
+        return results
 
 
 # ---------------------------------------------------------------------------
