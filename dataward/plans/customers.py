@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -386,36 +386,59 @@ def customer_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inserted as new customers or updating existing ones.
 
     A winner updates when its id won in an earlier batch (rejected rows never
-    reach the table and no id is ever removed). The first batch of each id is
-    a hash aggregate over the per-batch winners, not a window.
+    reach the table and no id is ever removed). One scan groups the rows by
+    (batch, id, rejection); the first batch of each id is then a window over
+    those groups, whose partitions hold at most one row per batch however hot
+    the id, and a final aggregate per batch adds everything up.
     """
-    staged = _staging(spark, data_dir, ["arrival_seq", "batch_id", "customer_id", "full_name", "email", "phone"])
+    staged = _staging(spark, data_dir, ["batch_id", "customer_id", "full_name"])
     parsed = with_parsed_id(staged).withColumn("_reject", rejection_reason())
-    counts = parsed.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(F.col("_reject") == REASON_MISSING_ID).cast("long").alias("missing_id"),
-        F.count_if(F.col("_reject") == REASON_MISSING_NAME).cast("long").alias("missing_name"),
-    )
-    groups = parsed.where(F.col("_reject").isNull()).groupBy("batch_id", "parsed_id").agg(F.count(F.lit(1)).alias("n"))
-    first = groups.groupBy("parsed_id").agg(F.min("batch_id").alias("first_batch"))
-    outcome = (
-        groups.join(first, "parsed_id")
-        .groupBy("batch_id")
-        .agg(
-            F.sum(F.col("n") - 1).cast("long").alias("duplicates"),
-            F.count_if(F.col("batch_id") == F.col("first_batch")).cast("long").alias("inserted"),
-            F.count_if(F.col("batch_id") != F.col("first_batch")).cast("long").alias("updated"),
-        )
-    )
-    return counts.join(outcome, "batch_id", "left").select(
-        "batch_id",
-        "staged_rows",
-        "missing_id",
-        "missing_name",
-        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("duplicates", "inserted", "updated")],
+    groups = parsed.groupBy("batch_id", "parsed_id", "_reject").agg(F.count(F.lit(1)).alias("n"))
+    valid = F.col("_reject").isNull()
+    first = F.min("batch_id").over(Window.partitionBy("parsed_id", "_reject"))
+    marked = groups.withColumn("_first", first)
+    return marked.groupBy("batch_id").agg(
+        F.sum("n").cast("long").alias("staged_rows"),
+        F.coalesce(F.sum(F.when(F.col("_reject") == REASON_MISSING_ID, F.col("n"))), F.lit(0)).cast("long").alias("missing_id"),
+        F.coalesce(F.sum(F.when(F.col("_reject") == REASON_MISSING_NAME, F.col("n"))), F.lit(0)).cast("long").alias("missing_name"),
+        F.coalesce(F.sum(F.when(valid, F.col("n") - 1)), F.lit(0)).cast("long").alias("duplicates"),
+        F.count_if(valid & (F.col("batch_id") == F.col("_first"))).cast("long").alias("inserted"),
+        F.count_if(valid & (F.col("batch_id") != F.col("_first"))).cast("long").alias("updated"),
     )
 
 
+CUSTOMER_BATCH_SUMMARY_SQL = r"""
+WITH p AS (
+  SELECT batch_id, full_name,
+    CASE WHEN regexp_full_match(regexp_replace(customer_id, '^[ 	
+]+|[ 	
+]+$', '', 'g'), '[+-]?[0-9]+')
+         THEN TRY_CAST(regexp_replace(customer_id, '^[ 	
+]+|[ 	
+]+$', '', 'g') AS INTEGER) END AS pid
+  FROM customer_staging
+), r AS (
+  SELECT batch_id, pid, CASE WHEN pid IS NULL THEN 1 WHEN full_name IS NULL OR trim(full_name, ' ') = '' THEN 2 END AS reject
+  FROM p
+), g AS (
+  SELECT batch_id, pid, count(*) AS n, min(batch_id) OVER (PARTITION BY pid) AS first_batch
+  FROM r WHERE reject IS NULL GROUP BY batch_id, pid
+), a AS (
+  SELECT batch_id, count(*) AS staged_rows, count(*) FILTER (WHERE reject = 1) AS missing_id,
+         count(*) FILTER (WHERE reject = 2) AS missing_name
+  FROM r GROUP BY batch_id
+), b AS (
+  SELECT batch_id, sum(n - 1) AS duplicates, count(*) FILTER (WHERE batch_id = first_batch) AS inserted,
+         count(*) FILTER (WHERE batch_id <> first_batch) AS updated
+  FROM g GROUP BY batch_id
+)
+SELECT a.batch_id, CAST(staged_rows AS BIGINT) AS staged_rows, CAST(missing_id AS BIGINT) AS missing_id,
+  CAST(missing_name AS BIGINT) AS missing_name, CAST(coalesce(duplicates, 0) AS BIGINT) AS duplicates,
+  CAST(coalesce(inserted, 0) AS BIGINT) AS inserted, CAST(coalesce(updated, 0) AS BIGINT) AS updated
+FROM a LEFT JOIN b ON a.batch_id = b.batch_id
+"""
+
+
 def customer_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality profile of raw staging rows per batch."""
     return profile(_staging(spark, data_dir), staging_measures(), ["batch_id"])

@@ -180,10 +180,13 @@ def test_constraints(spark):
         ("clean_customer_phones", c.CLEAN_CUSTOMER_PHONES_SQL),
         ("parse_customer_dates", c.PARSE_CUSTOMER_DATES_SQL),
         ("map_customer_categories", c.MAP_CUSTOMER_CATEGORIES_SQL),
+        ("customer_batch_summary", c.CUSTOMER_BATCH_SUMMARY_SQL),
     ],
 )
-def test_matches_sql(spark, sf01, name, sql):
-    assert_same_rows(getattr(c, name)(spark, sf01), sf01, sql)
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+def test_matches_sql(spark, request, name, sql, where):
+    data_dir = request.getfixturevalue(where)
+    assert_same_rows(getattr(c, name)(spark, data_dir), data_dir, sql)
 
 
 def test_profiles_and_comparison(spark, sf01):
