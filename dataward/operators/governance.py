@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dataward.operators.relational import attach_scalar
+
 # A rule table larger than this is not a grant list; refuse to inline it.
 MAX_GRANTS = 10_000
 
@@ -96,6 +98,18 @@ def apply_row_policy(df: DataFrame, principal: Principal, tenant_column: str = "
     return df.where(F.lit(False))
 
 
+def secure_view(
+    spark, df: DataFrame, name: str, columns: list[str], principal: Principal | None = None, tenant_column: str = "customer_id"
+) -> DataFrame:
+    """Publish a narrow view of ``df`` under ``name``: the row policy of
+    ``principal`` first (when given), then only ``columns``, so the hidden
+    columns (the tenant id among them) never reach the view's readers."""
+    rows = apply_row_policy(df, principal, tenant_column) if principal is not None else df
+    view = rows.select(*columns)
+    view.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def visible_counts(requests: DataFrame, rows: DataFrame, tenant_column: str = "customer_id") -> DataFrame:
     """Attach ``visible_rows`` to ``requests`` (with ``role``, ``tenant_id``):
     how many of ``rows`` each requesting principal may see.
@@ -105,7 +119,7 @@ def visible_counts(requests: DataFrame, rows: DataFrame, tenant_column: str = "c
     """
     per_tenant = rows.groupBy(F.col(tenant_column).alias("tenant_id")).agg(F.count(F.lit(1)).alias("_own"))
     total = rows.agg(F.count(F.lit(1)).alias("_all"))
-    joined = requests.join(per_tenant, "tenant_id", "left").crossJoin(F.broadcast(total))
+    joined = attach_scalar(requests.join(per_tenant, "tenant_id", "left"), total)
     role = F.col("role")
     visible = (
         F.when(role.isin(list(ALL_ROWS_ROLES)), F.col("_all"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dataward.functions.cleanse import EMAIL_PATTERN, email_is_valid, phone_digit_count
 from dataward.functions.text import is_blank
+from dataward.operators.keys import distinct_gap
 
 MEASURES = [
     "total_rows",
@@ -73,7 +74,7 @@ def production_measures() -> list[Column]:
         _count(F.col("phone").isNull() | ~F.col("phone").rlike(PRODUCTION_PHONE)).alias("bad_phones"),
         _count(F.col("birth_date").isNull()).alias("bad_birth_dates"),
         _count(F.col("registered_on").isNull()).alias("bad_registration_dates"),
-        (F.count(F.lit(1)) - F.count_distinct("customer_id")).alias("surplus_duplicate_ids"),
+        distinct_gap("customer_id").alias("surplus_duplicate_ids"),
     ]
 
 

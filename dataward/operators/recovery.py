@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from dataward.functions.digest import table_digest
 from dataward.functions.text import quote_literal
 from dataward.operators.keys import insert_missing
+from dataward.operators.relational import attach_scalar
 from dataward.sources import files
 
 MANIFEST = "_manifest"
@@ -60,10 +61,8 @@ def state_at(
         key, *columns, op, F.col(seq).alias("_seq")
     )
     base_rows = base.select(key, *columns, F.lit(SET_OPS[0]).alias(op), F.lit(None).cast("long").alias("_seq"))
-    alive = (
-        base_rows.unionByName(events)
-        .crossJoin(F.broadcast(last_drop))
-        .where(F.col("_drop").isNull() | (F.col("_seq") > F.col("_drop")))
+    alive = attach_scalar(base_rows.unionByName(events), last_drop).where(
+        F.col("_drop").isNull() | (F.col("_seq") > F.col("_drop"))
     )
     order = F.coalesce(F.col("_seq"), F.lit(LONG_MIN))
     latest = alive.groupBy(key).agg(F.max_by(F.struct(op, *columns), order).alias("_s"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dataward.functions.numeric import fixed, ratio_rounded
 from dataward.functions.text import first_lines
+from dataward.operators.relational import top_k
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -28,7 +29,7 @@ ALERT_SUBJECT = "[CRITICAL] PostgreSQL Backup Job Failed - kutuphanedb ("
 
 def latest(df: DataFrame, order_col: str, k: int) -> DataFrame:
     """The ``k`` rows with the highest ``order_col`` (a planned top-k)."""
-    return df.orderBy(F.col(order_col).desc()).limit(k)
+    return top_k(df, [F.col(order_col).desc()], k)
 
 
 def job_kpis(history: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ from dataward.functions.text import is_blank
 from dataward.operators.components import connected_components
 from dataward.operators.constraints import TableConstraints, check_constraints
 from dataward.operators.dedup import flag_winners, pick_winners
+from dataward.operators.ids import with_increasing_ids
 from dataward.operators.keys import upsert
+from dataward.operators.relational import attach_scalar, top_k
 from dataward.operators.quality import compare_profiles, production_measures, profile, staging_measures
 from dataward.session import new_run_dir
 from dataward.sources.tables import SCHEMAS, STAGING_TEXT_COLUMNS, read_table
@@ -202,8 +204,9 @@ class CustomerLoader:
             return existing
         last = self.discards.latest()
         start = (last or {}).get("max_discard_id") or 0
-        rows = classified.where(F.col("discard_reason").isNotNull()).select(
-            (F.lit(start + 1) + F.monotonically_increasing_id()).alias("discard_id"),
+        dropped = classified.where(F.col("discard_reason").isNotNull())
+        rows = with_increasing_ids(dropped, start + 1, "discard_id").select(
+            "discard_id",
             "arrival_seq",
             "batch_id",
             *STAGING_TEXT_COLUMNS,
@@ -330,10 +333,8 @@ def discard_review(log: DataFrame, latest: int = 3, name_chars: int = 15) -> Dat
     The latest ids come from a top-k (a bounded sort), attached as a one-row
     threshold; the final ordering is a range-partitioned sort.
     """
-    threshold = (
-        log.select("discard_id").orderBy(F.col("discard_id").desc()).limit(latest).agg(F.min("discard_id").alias("_cut"))
-    )
-    flagged = log.crossJoin(F.broadcast(threshold)).withColumn(
+    threshold = top_k(log.select("discard_id"), [F.col("discard_id").desc()], latest).agg(F.min("discard_id").alias("_cut"))
+    flagged = attach_scalar(log, threshold).withColumn(
         "is_latest", F.coalesce(F.col("discard_id") >= F.col("_cut"), F.lit(False))
     )
     return flagged.select(
@@ -411,11 +412,15 @@ CUSTOMER_BATCH_SUMMARY_SQL = r"""
 WITH p AS (
   SELECT batch_id, full_name,
     CASE WHEN regexp_full_match(regexp_replace(customer_id, '^[ 	
-]+|[ 	
-]+$', '', 'g'), '[+-]?[0-9]+')
+
+]+|[ 	
+
+]+$', '', 'g'), '[+-]?[0-9]+')
          THEN TRY_CAST(regexp_replace(customer_id, '^[ 	
-]+|[ 	
-]+$', '', 'g') AS INTEGER) END AS pid
+
+]+|[ 	
+
+]+$', '', 'g') AS INTEGER) END AS pid
   FROM customer_staging
 ), r AS (
   SELECT batch_id, pid, CASE WHEN pid IS NULL THEN 1 WHEN full_name IS NULL OR trim(full_name, ' ') = '' THEN 2 END AS reject

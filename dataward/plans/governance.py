@@ -12,10 +12,10 @@ from pyspark.sql import types as T
 
 from dataward.operators.governance import (
     Principal,
-    apply_row_policy,
     guarded_delete,
     is_allowed,
     lookup_counts,
+    secure_view,
     visible_counts,
 )
 from dataward.plans.retail import invoice_lines
@@ -60,7 +60,7 @@ FROM statement_log
 def tenant_invoice_view(spark: SparkSession, data_dir: str, principal: Principal = DEFAULT_PRINCIPAL) -> DataFrame:
     """The narrow invoice view for one principal: row policy first, then only
     invoice number and quantity (the customer id stays hidden)."""
-    return apply_row_policy(invoice_lines(spark, data_dir), principal).select("invoice_no", "quantity")
+    return secure_view(spark, invoice_lines(spark, data_dir), "invoice_view", ["invoice_no", "quantity"], principal)
 
 
 TENANT_INVOICE_VIEW_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataward.operators.governance import hash_credentials, mask_prefix
+from dataward.operators.ids import with_increasing_ids
 from dataward.operators.keys import find_orphans
 from dataward.session import new_run_dir
 from dataward.sources.landing import stage_raw
@@ -60,9 +61,8 @@ def normalize_lines(raw: DataFrame, customers: DataFrame | None = None) -> DataF
     )
     if customers is not None:
         lines = lines.join(customers.select("customer_id"), "customer_id", "left_semi")
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"), "invoice_no", "stock_code", "quantity", "unit_price", "customer_id"
-    )
+    columns = ["invoice_no", "stock_code", "quantity", "unit_price", "customer_id"]
+    return with_increasing_ids(lines.select(*columns), 1, "line_id")
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

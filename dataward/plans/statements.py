@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataward.operators.relational import top_k
 from dataward.plans.trips import grouped_quantiles
 from dataward.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def top_statements(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     per = log.groupBy("statement").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("exec_ms").alias("total_exec_ms"), F.sum("rows_out").alias("total_rows")
     )
-    return per.orderBy(F.col("total_exec_ms").desc_nulls_last(), F.col("statement").asc()).limit(k)
+    return top_k(per, [F.col("total_exec_ms").desc_nulls_last(), F.col("statement").asc()], k)
 
 
 TOP_STATEMENTS_SQL = """

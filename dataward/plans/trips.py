@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dataward.operators import layout
+from dataward.operators.relational import duplicate_keys
 from dataward.session import new_run_dir
 from dataward.sources.tables import SCHEMAS, read_table, table_path
 
@@ -61,21 +62,9 @@ WHERE pickup_datetime >= TIMESTAMP '2016-01-01 00:00:00'
 """
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys occurring in more than one row, their row counts, and the total
-    of surplus rows (the same on every row).
-
-    The total is a one-row aggregate of the (usually small) duplicate set,
-    attached by a broadcast of that single row.
-    """
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
-    total = counted.agg(F.sum(F.col("row_count") - 1).alias("surplus_total"))
-    return counted.crossJoin(F.broadcast(total))
-
-
 def trip_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids delivered more than once, with counts and the surplus total."""
-    return duplicate_keys(read_table(spark, data_dir, "trips", ["trip_id"]), "trip_id")
+    return duplicate_keys(read_table(spark, data_dir, "trips", ["trip_id"]), ["trip_id"])
 
 
 TRIP_DUPLICATE_IDS_SQL = """

@@ -137,3 +137,11 @@ class AppendLog(VersionedTable):
 
     def append(self, df: DataFrame, meta: dict | None = None) -> dict:
         return self.commit(df, meta)
+
+
+def load_table(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType, meta: dict | None = None) -> dict:
+    """Load ``df`` as the next version of the table at ``root`` with a declared
+    schema: columns are matched by name and safely up-cast to the declared
+    types (a missing column or a narrowing cast fails the load); the version
+    replaces earlier ones for readers."""
+    return VersionedTable(spark, root, schema).commit(df.to(schema), meta)
