@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame, node: str, token: str, label: str = "
     e = edges.select(node, token).where(F.col(node).isNotNull() & F.col(token).isNotNull()).distinct()
     e = e.checkpoint()
     labels = e.select(node).distinct().withColumn(label, F.col(node)).checkpoint()
+    total = _label_sum(labels, label)
     while True:
         token_min = e.join(labels, node).groupBy(token).agg(F.min(label).alias("_t"))
         node_min = e.join(token_min, token).groupBy(node).agg(F.min("_t").alias("_n"))
@@ -34,18 +35,17 @@ def connected_components(edges: DataFrame, node: str, token: str, label: str = "
             node, F.least(F.col(label), F.coalesce("_n", F.col(label))).alias(label)
         )
         parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
-        jumped = (
+        labels = (
             stepped.join(parent, stepped[label] == parent["_p"], "left")
             .select(node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label))
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), node)
-            .where(F.col(f"n.{label}") != F.col(f"o.{label}"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        # Labels never increase, so an unchanged sum means no label changed.
+        new_total = _label_sum(labels, label)
+        if new_total == total:
             return labels
+        total = new_total
+
+
+def _label_sum(labels: DataFrame, label: str):
+    return labels.agg(F.sum(F.col(label).cast("decimal(38,0)"))).first()[0]

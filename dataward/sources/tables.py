@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and readers for them.
 
 Tables are read with their declared schema, never an inferred one, so a file
-that drifts from the contract fails loudly instead of changing types silently.
+that drifts from its declared schema fails loudly instead of changing types silently.
 A table named ``name`` in ``data_dir`` lives at ``{data_dir}/{name}.parquet``
 (a file or a folder of part files).
 """
