@@ -170,7 +170,9 @@ def cleanse(rows: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE) -> Dat
 class CustomerLoader:
     """Applies staging batches, one at a time, to a versioned customer table.
 
-    Layout under ``root``: ``customers/`` (one version per batch),
+    Layout under ``root``: ``customers/`` (one version per batch, bucketed
+    by customer id into ``buckets`` buckets, so the per-batch upsert and key
+    check never shuffle the table itself),
     ``discards/`` (one append per batch) and ``violations/`` (constraint
     report per batch). A batch is done when its table version is committed;
     applying a done batch again changes nothing, and a retried batch rebuilds
@@ -185,13 +187,15 @@ class CustomerLoader:
         profile: CleansingProfile = DEFAULT_PROFILE,
         as_of: str = DEFAULT_AS_OF,
         block_on_email_collision: bool = False,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.profile = profile
         self.as_of = as_of
         self.block_on_email_collision = block_on_email_collision
-        self.table = VersionedTable(spark, f"{root}/customers", CUSTOMER_SCHEMA)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.table = VersionedTable(spark, f"{root}/customers", CUSTOMER_SCHEMA, "customer_id", self.buckets)
         self.discards = AppendLog(spark, f"{root}/discards", DISCARD_SCHEMA)
         self.violations = AppendLog(spark, f"{root}/violations", VIOLATION_SCHEMA)
 
@@ -235,7 +239,9 @@ class CustomerLoader:
         if finished:
             return finished
         self._append_discards(classified, batch_id)
-        winners = cleanse(classified.where("is_winner"), self.profile)
+        # Winners are hash-partitioned like the table's buckets, so the upsert
+        # moves only them and every task writes files of a single bucket.
+        winners = cleanse(classified.where("is_winner"), self.profile).repartition(self.buckets, "customer_id")
         folder = self.table.stage(upsert(self.table.read_or_empty(), winners, ["customer_id"]))
         report = check_constraints(self.table.read_staged(folder), CUSTOMER_CONSTRAINTS).withColumn("batch_id", F.lit(batch_id))
         checked = self.violations.stage(report)

@@ -18,6 +18,7 @@ so two writers cannot both claim one version.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,28 @@ COMMITS = "_commits"
 
 
 class VersionedTable:
-    """A table whose every version is an immutable Parquet folder."""
+    """A table whose every version is an immutable Parquet folder.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    With ``bucket_by`` and ``buckets`` every version is written hash-bucketed
+    and sorted by that key, and read back through an external catalog table
+    over the version's folder (registered on first read in a session). Joins
+    and aggregations on the key then read the table in bucket order with no
+    shuffle of the table itself; only the other side moves.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType | None = None,
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.bucket_by = bucket_by
+        self.buckets = buckets if bucket_by else None
 
     # -- commit records ---------------------------------------------------
     def commits(self) -> list[dict]:
@@ -66,10 +83,7 @@ class VersionedTable:
             commits = [c for c in commits if c["version"] == version]
         if not commits:
             raise FileNotFoundError(f"no committed version of {self.root}")
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self.path_of(commits[-1]))
+        return self.read_staged(commits[-1]["folder"])
 
     def read_or_empty(self) -> DataFrame:
         if self.latest() is None:
@@ -86,6 +100,16 @@ class VersionedTable:
     ) -> str:
         """Write ``df`` to a fresh folder that no reader sees yet; returns the folder."""
         folder = f"v{uuid.uuid4().hex[:12]}"
+        if self.bucket_by:
+            (
+                df.write.mode("errorifexists")
+                .format("parquet")
+                .bucketBy(self.buckets, self.bucket_by)
+                .sortBy(self.bucket_by)
+                .option("path", f"{self.root}/{folder}")
+                .saveAsTable(self._catalog_name(folder))
+            )
+            return folder
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -95,10 +119,25 @@ class VersionedTable:
         return folder
 
     def read_staged(self, folder: str) -> DataFrame:
+        path = f"{self.root}/{folder}"
+        if self.bucket_by:
+            name = self._catalog_name(folder)
+            if not self.spark.catalog.tableExists(name):
+                schema = self.schema or self.spark.read.parquet(path).schema
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                self.spark.sql(
+                    f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{self.bucket_by}`) "
+                    f"SORTED BY (`{self.bucket_by}`) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                )
+            return self.spark.table(name)
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(f"{self.root}/{folder}")
+        return reader.parquet(path)
+
+    def _catalog_name(self, folder: str) -> str:
+        # One external table per version folder, named after its location.
+        return "dataward_" + hashlib.md5(f"{self.root}/{folder}".encode()).hexdigest()[:20]
 
     def publish(self, folder: str, meta: dict | None = None) -> dict:
         """Make a staged folder the next version by writing its commit record."""

@@ -50,3 +50,33 @@ def test_deduplication_never_windows_over_the_id(spark, sf001, fn):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(trips.trip_range_average(spark, sf001))
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz,passenger_count:int,trip_duration:int>" in plan
+
+
+def _ancestors(tree: str, marker: str) -> list[str]:
+    """Operator names on the path from the line containing ``marker`` up to the root."""
+    lines = tree.split("\n")
+    idx = next(i for i, line in enumerate(lines) if marker in line)
+    depth = len(lines[idx]) - len(lines[idx].lstrip(" :|+-"))
+    names = []
+    for line in reversed(lines[:idx]):
+        d = len(line) - len(line.lstrip(" :|+-"))
+        if d < depth:
+            names.append(line.strip(" :|+-").split(" (")[0])
+            depth = d
+    return names
+
+
+def test_upsert_reads_the_bucketed_table_without_a_shuffle(spark, sf001):
+    from dataward.operators.keys import upsert
+    from dataward.session import new_run_dir
+    from dataward.sources.tables import read_table
+
+    staging = read_table(spark, sf001, "customer_staging")
+    loader = customers.CustomerLoader(spark, new_run_dir(spark, "plan_upsert"))
+    loader.load(staging, [1])
+    batch = customers.classify(staging.where("batch_id = 2")).where("is_winner")
+    winners = customers.cleanse(batch).repartition(loader.buckets, "customer_id")
+    tree = plan_text(upsert(loader.table.read(), winners, ["customer_id"])).split("\n\n")[0]
+    path = _ancestors(tree, "Scan parquet spark_catalog")
+    assert "SortMergeJoin LeftAnti" in path
+    assert "Exchange" not in path[: path.index("SortMergeJoin LeftAnti")]
