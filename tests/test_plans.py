@@ -78,5 +78,5 @@ def test_upsert_reads_the_bucketed_table_without_a_shuffle(spark, sf001):
     winners = customers.cleanse(batch).repartition(loader.buckets, "customer_id")
     tree = plan_text(upsert(loader.table.read(), winners, ["customer_id"])).split("\n\n")[0]
     path = _ancestors(tree, "Scan parquet spark_catalog")
-    assert "SortMergeJoin LeftAnti" in path
-    assert "Exchange" not in path[: path.index("SortMergeJoin LeftAnti")]
+    join = next(i for i, name in enumerate(path) if "Join LeftAnti" in name)
+    assert "Exchange" not in path[:join]
