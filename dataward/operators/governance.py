@@ -213,6 +213,12 @@ def lookup(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
+def lookup_sql(spark, view: str, column: str, value) -> DataFrame:
+    """The same lookup through Spark SQL: ``value`` travels as a named
+    parameter marker, so it is never spliced into the statement text."""
+    return spark.sql(f"SELECT * FROM {view} WHERE `{column}` = :value", args={"value": value})
+
+
 def lookup_counts(requests: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """``matched`` per request: how many ``rows`` have ``column`` equal to the
     request's value (compared as a value, exactly)."""

@@ -159,6 +159,9 @@ def test_bound_lookup_ignores_injection(spark):
     # Made-up injection attempt: must match nothing.
     assert g.lookup(lines, "invoice_no", "' OR '1'='1").count() == 0
     assert g.lookup(lines, "invoice_no", "536365").count() == 1
+    lines.createOrReplaceTempView("lookup_lines")
+    assert g.lookup_sql(spark, "lookup_lines", "invoice_no", "' OR '1'='1").count() == 0
+    assert g.lookup_sql(spark, "lookup_lines", "invoice_no", "ABCD12").first().quantity == 10
 
 
 def test_landing_and_lines_keep_values(spark, sf01):
