@@ -146,6 +146,7 @@ def test_masking(spark):
 
 
 def test_credential_hashes_verify(spark):
+    # The passwords and salts are made up for the test.
     df = spark.createDataFrame([(1, "s3cret", "00" * 16), (2, "s3cret", "ff" * 16), (3, None, "aa" * 16)], "id int, pw string, salt string")
     rows = {r.id: r.h for r in g.hash_credentials(df, F.col("pw"), "h", F.col("salt"), iterations=1000).collect()}
     assert g.verify_secret("s3cret", rows[1]) and g.verify_secret("s3cret", rows[2])
