@@ -39,22 +39,61 @@ def file_count_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FI
     return max(minimum, math.ceil(files.stored_bytes(spark, path) / target_bytes))
 
 
+EPOCH = datetime(1970, 1, 1)
+
+
+def skip_key(column: str) -> str:
+    """Name of the stored range key that stands in for ``column``."""
+    return f"{column}__us"
+
+
+def epoch_micros(column: str) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` column, computed
+    on wall-clock values, so it does not depend on the session time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', `{column}`)")
+
+
+def micros_of(value: str) -> int:
+    delta = datetime.fromisoformat(value) - EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def cluster_by(df: DataFrame, column: str, path: str, num_files: int) -> str:
     """Write ``df`` range-partitioned and sorted by ``column``.
 
     Each output file holds one contiguous, non-overlapping range of
     ``column`` and is sorted inside, so row-group statistics are tight and a
     range filter reads only the files and row groups that overlap it.
+
+    Spark's Parquet reader cannot turn predicates on a ``timestamp_ntz``
+    column into row-group filters, so for such a column the files also store
+    its epoch microseconds (:func:`skip_key`), a plain ``long`` that the
+    reader can skip on; :func:`read_time_range` filters on both.
     """
+    key = column
+    if dict(df.dtypes)[column] == "timestamp_ntz":
+        key = skip_key(column)
+        df = df.withColumn(key, epoch_micros(column))
     (
-        df.repartitionByRange(num_files, F.col(column).asc_nulls_last())
-        .sortWithinPartitions(F.col(column).asc_nulls_last())
+        df.repartitionByRange(num_files, F.col(key).asc_nulls_last())
+        .sortWithinPartitions(F.col(key).asc_nulls_last())
         .write.mode("errorifexists")
         .parquet(path)
     )
     return path
 
 
+def read_time_range(spark: SparkSession, path: str, schema: T.StructType, column: str, start: str, end: str) -> DataFrame:
+    """Read ``[start, end)`` of ``column`` from a copy written by
+    :func:`cluster_by`: the stored range key lets Parquet skip every row group
+    outside the range, and the exact predicate on ``column`` decides rows."""
+    key = skip_key(column)
+    full = T.StructType(schema.fields + [T.StructField(key, T.LongType(), True)])
+    df = spark.read.schema(full).parquet(path)
+    near = df.where((F.col(key) >= F.lit(micros_of(start))) & (F.col(key) < F.lit(micros_of(end))))
+    return in_time_range(near, column, start, end).select(*schema.fieldNames())
+
+
 def block_ranges(spark: SparkSession, path: str, column: str, schema: T.StructType | None = None) -> DataFrame:
     """Per stored file: minimum and maximum of ``column`` and its row count."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -114,6 +114,14 @@ def trips_cluster_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL_TRIPS_SQL = "SELECT * FROM trips"
 
 
+def trips_clustered_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pickup-clustered copy, then read the benchmark range back
+    from it; row groups outside January and February are skipped."""
+    path = new_run_dir(spark, "trips_clustered")
+    layout.cluster_by(read_table(spark, data_dir, "trips"), "pickup_datetime", path, _file_count(spark, data_dir))
+    return layout.read_time_range(spark, path, SCHEMAS["trips"], "pickup_datetime", RANGE_START, RANGE_END)
+
+
 def trips_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file of the pickup-clustered copy: pickup range, row count and
     whether the benchmark's two-month range has to read it."""

@@ -79,3 +79,35 @@ def test_months_between():
     assert layout.months_between("2016-01-01 00:00:00", "2016-03-01 00:00:00") == ["2016-01", "2016-02"]
     assert layout.months_between("2016-01-15 00:00:00", "2016-03-01 00:00:01") == ["2016-01", "2016-02", "2016-03"]
     assert SCHEMAS["trips"]["pickup_datetime"].dataType.typeName() == "timestamp_ntz"
+
+
+def _scan_rows(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    if "Adaptive" in plan.getClass().getName():
+        plan = plan.executedPlan()
+    leaves = plan.collectLeaves()
+    return sum(int(leaves.apply(i).metrics().apply("numOutputRows").value()) for i in range(leaves.size()))
+
+
+def test_clustered_copy_skips_row_groups(spark, sf01):
+    df = trips.trips_clustered_range(spark, sf01)
+    assert_same_rows(df, sf01, trips.TRIPS_IN_RANGE_SQL)
+    total = spark.read.parquet(f"{sf01}/trips.parquet").count()
+    assert _scan_rows(df) < 0.6 * total
+
+
+def test_month_copy_reads_only_two_months(spark, sf01):
+    df = trips.trips_month_range(spark, sf01)
+    total = spark.read.parquet(f"{sf01}/trips.parquet").count()
+    assert _scan_rows(df) < 0.6 * total
+
+
+def test_epoch_micros_is_time_zone_free(spark):
+    df = spark.createDataFrame([(dt.datetime(2016, 1, 1, 0, 0, 0, 7),)], "t timestamp_ntz")
+    before = df.select(layout.epoch_micros("t")).first()[0]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(layout.epoch_micros("t")).first()[0] == before == layout.micros_of("2016-01-01 00:00:00.000007")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
