@@ -642,3 +642,100 @@ SELECT arrival_seq,
        ELSE 'Aktif' END AS status
 FROM customer_staging
 """
+
+
+# -- SQL statements of the same results, used to check the jobs -----------------------
+
+_DUCK_PID = (
+    r"CASE WHEN regexp_full_match(regexp_replace(customer_id, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '[+-]?[0-9]+') "
+    r"THEN TRY_CAST(regexp_replace(customer_id, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS INTEGER) END"
+)
+_DUCK_NAME = (
+    r"array_to_string(list_transform(regexp_extract_all(regexp_replace(trim(full_name, ' '), '[ \t\n\r\f\x0B]+', ' ', 'g'), "
+    r"'[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'), lambda t: CASE WHEN regexp_matches(t, '^[\p{L}\p{Nd}]') "
+    r"THEN upper(t[1]) || lower(replace(replace(t[2:], 'İ', 'i'), 'I', 'i')) ELSE t END), '')"
+)
+_DUCK_EMAIL = (
+    r"CASE WHEN email IS NOT NULL AND regexp_full_match(email, '(?i)[A-Za-z0-9._%+!$#&-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,4}') "
+    r"THEN lower(email) ELSE translate(regexp_replace(lower(replace(full_name, 'İ', 'i')), '[ \t\n\r\f\x0B]', '', 'g'), "
+    r"'ışğüçö', 'isguco') || '@kutuphane.com' END"
+)
+_DUCK_PHONE = (
+    r"CASE WHEN phone IS NULL THEN '+900000000000' "
+    r"WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) = 10 THEN '+90' || regexp_replace(phone, '[^0-9]', '', 'g') "
+    r"WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) = 11 AND starts_with(regexp_replace(phone, '[^0-9]', '', 'g'), '0') "
+    r"THEN '+90' || substr(regexp_replace(phone, '[^0-9]', '', 'g'), 2) "
+    r"WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) = 12 AND starts_with(regexp_replace(phone, '[^0-9]', '', 'g'), '90') "
+    r"THEN '+' || regexp_replace(phone, '[^0-9]', '', 'g') ELSE '+900000000000' END"
+)
+_DUCK_GENDER = (
+    "CASE WHEN lower(gender) IN ('e', 'erkek', 'male', 'm') THEN 'Erkek' "
+    "WHEN lower(gender) IN ('k', 'kadin', 'kadın', 'female', 'f') THEN 'Kadın' ELSE 'Erkek' END"
+)
+_DUCK_STATUS = "CASE WHEN lower(status) IN ('aktif', 'aktif_uye') THEN 'Aktif' WHEN lower(status) = 'pasif' THEN 'Pasif' ELSE 'Aktif' END"
+
+
+def _final_table_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH p AS (SELECT *, {_DUCK_PID} AS pid FROM customer_staging WHERE {where}),
+v AS (SELECT * FROM p WHERE pid IS NOT NULL AND full_name IS NOT NULL AND trim(full_name, ' ') <> ''),
+w AS (SELECT *, row_number() OVER (PARTITION BY batch_id, pid ORDER BY
+        coalesce(contains(email, '@'), false) DESC,
+        coalesce(length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10, false) DESC,
+        arrival_seq DESC) AS rn FROM v),
+b AS (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY batch_id DESC) AS rb FROM w WHERE rn = 1)
+SELECT pid AS customer_id, {_DUCK_NAME} AS full_name, {_DUCK_EMAIL} AS email, {_DUCK_PHONE} AS phone,
+  {_duck_date('birth_date', '1900-01-01')} AS birth_date, {_duck_date('registered_on', '2026-01-01')} AS registered_on,
+  {_DUCK_GENDER} AS gender, {_DUCK_STATUS} AS status
+FROM b WHERE rb = 1
+"""
+
+
+CUSTOMER_TABLE_SQL = _final_table_sql()
+CUSTOMER_INITIAL_LOAD_SQL = _final_table_sql("batch_id = 1")
+CLEAN_CUSTOMER_NAMES_SQL = f"SELECT arrival_seq, {_DUCK_NAME} AS full_name FROM customer_staging"
+
+_DUCK_PRODUCTION_PROFILE = r"""
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(*) FILTER (WHERE full_name IS NULL OR trim(full_name, ' ') = '') AS BIGINT) AS missing_names,
+  CAST(count(*) FILTER (WHERE email IS NULL OR NOT regexp_full_match(email, '(?i)[A-Za-z0-9._%+!$#&-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,4}')) AS BIGINT) AS bad_emails,
+  CAST(count(*) FILTER (WHERE phone IS NULL OR NOT regexp_full_match(phone, '\+90[0-9]{10}')) AS BIGINT) AS bad_phones,
+  CAST(count(*) FILTER (WHERE birth_date IS NULL) AS BIGINT) AS bad_birth_dates,
+  CAST(count(*) FILTER (WHERE registered_on IS NULL) AS BIGINT) AS bad_registration_dates,
+  CAST(count(*) - count(DISTINCT customer_id) AS BIGINT) AS surplus_duplicate_ids
+FROM t
+"""
+CUSTOMER_PRODUCTION_PROFILE_SQL = f"WITH t AS ({CUSTOMER_TABLE_SQL}) {_DUCK_PRODUCTION_PROFILE}"
+
+CUSTOMER_FIRST_ROWS_SQL = f"""
+WITH t AS ({CUSTOMER_TABLE_SQL})
+SELECT customer_id, full_name, email, phone, birth_date, status FROM t ORDER BY customer_id LIMIT 5
+"""
+
+
+def _quality_comparison_sql() -> str:
+    staging_all = CUSTOMER_STAGING_PROFILE_SQL.replace("SELECT batch_id,", "SELECT").replace("GROUP BY batch_id", "")
+    measures = ["total_rows", "missing_names", "bad_emails", "bad_phones", "bad_birth_dates", "bad_registration_dates", "surplus_duplicate_ids"]
+    rows = " UNION ALL ".join(f"SELECT '{m}' AS measure, b.{m} AS before_value, a.{m} AS after_value FROM b, a" for m in measures)
+    return f"WITH t AS ({CUSTOMER_TABLE_SQL}), b AS ({staging_all}), a AS ({_DUCK_PRODUCTION_PROFILE}) {rows}"
+
+
+CUSTOMER_QUALITY_COMPARISON_SQL = _quality_comparison_sql()
+
+
+def _violations_sql() -> str:
+    parts = [f"SELECT customer_id, 'not_null:{c}' AS rule FROM t WHERE {c} IS NULL" for c in CUSTOMER_COLUMNS]
+    parts.append("SELECT customer_id, 'primary_key' FROM t WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1")
+    parts.append(
+        "SELECT customer_id, 'unique:email' FROM t WHERE email IN "
+        "(SELECT email FROM t WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)"
+    )
+    for c, limit in CUSTOMER_CONSTRAINTS.max_length.items():
+        parts.append(f"SELECT customer_id, 'length:{c}' FROM t WHERE length({c}) > {limit}")
+    for c, values in CUSTOMER_CONSTRAINTS.allowed.items():
+        allowed = ", ".join(f"'{v}'" for v in values)
+        parts.append(f"SELECT customer_id, 'check:{c}' FROM t WHERE {c} NOT IN ({allowed})")
+    return f"WITH t AS ({CUSTOMER_TABLE_SQL}) " + " UNION ".join(parts)
+
+
+CUSTOMER_CONSTRAINT_VIOLATIONS_SQL = _violations_sql()

@@ -181,6 +181,13 @@ def test_constraints(spark):
         ("parse_customer_dates", c.PARSE_CUSTOMER_DATES_SQL),
         ("map_customer_categories", c.MAP_CUSTOMER_CATEGORIES_SQL),
         ("customer_batch_summary", c.CUSTOMER_BATCH_SUMMARY_SQL),
+        ("clean_customer_names", c.CLEAN_CUSTOMER_NAMES_SQL),
+        ("final_customers", c.CUSTOMER_TABLE_SQL),
+        ("customer_initial_load", c.CUSTOMER_INITIAL_LOAD_SQL),
+        ("customer_production_profile", c.CUSTOMER_PRODUCTION_PROFILE_SQL),
+        ("customer_quality_comparison", c.CUSTOMER_QUALITY_COMPARISON_SQL),
+        ("customer_first_rows", c.CUSTOMER_FIRST_ROWS_SQL),
+        ("customer_constraint_violations", c.CUSTOMER_CONSTRAINT_VIOLATIONS_SQL),
     ],
 )
 @pytest.mark.parametrize("where", ["sf01", "odd"])
