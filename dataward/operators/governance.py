@@ -154,14 +154,27 @@ def verify_secret(secret: str, stored: str) -> bool:
     return algorithm == "pbkdf2_sha256" and expected.hex() == digest
 
 
-def hash_credentials(df: DataFrame, secret: Column, out: str, salt: Column | None = None, iterations: int = HASH_ITERATIONS) -> DataFrame:
+def hash_credentials(
+    df: DataFrame,
+    secret: Column,
+    out: str,
+    salt: Column | None = None,
+    iterations: int = HASH_ITERATIONS,
+    partitions: int | None = None,
+) -> DataFrame:
     """Add ``out``: a slow, salted PBKDF2-SHA256 hash of ``secret`` per row.
 
     The hash is deliberately expensive, so it runs as an Arrow-batched pandas
-    UDF spread over the executors. Without a ``salt`` column each row draws a
-    random 16-byte salt; the result is then not reproducible and should be
-    written once. Algorithm, cost and salt are stored with the digest.
+    UDF, and the rows are first spread round-robin over at least as many
+    partitions as the cluster has cores (``partitions`` overrides), so a small
+    table coalesced into one task still hashes on every executor. Without a
+    ``salt`` column each row draws a random 16-byte salt; the result is then
+    not reproducible and should be written once. Algorithm, cost and salt are
+    stored with the digest.
     """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df = df.repartition(n)
 
     @F.pandas_udf("string")
     def with_salt(secrets: pd.Series, salts: pd.Series) -> pd.Series:

@@ -739,3 +739,21 @@ def _violations_sql() -> str:
 
 
 CUSTOMER_CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+
+# The discard log without its ids (whose values are open): every rejected or
+# duplicate staging row with its raw values, reason and time.
+CUSTOMER_DISCARD_VALUES_SQL = f"""
+WITH p AS (SELECT *, {_DUCK_PID} AS pid FROM customer_staging),
+r AS (SELECT *, CASE WHEN pid IS NULL THEN 'Müşteri ID bulunamadı (NULL)'
+                     WHEN full_name IS NULL OR trim(full_name, ' ') = '' THEN 'Ad Soyad alanı boş (NULL)' END AS reject FROM p),
+w AS (SELECT *, row_number() OVER (PARTITION BY batch_id, pid ORDER BY
+        coalesce(contains(email, '@'), false) DESC,
+        coalesce(length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10, false) DESC,
+        arrival_seq DESC) AS rn FROM r WHERE reject IS NULL)
+SELECT arrival_seq, batch_id, customer_id, full_name, email, phone, birth_date, registered_on, gender, status,
+  reject AS discard_reason, TIMESTAMP '2026-07-01 00:00:00' AS discard_time FROM r WHERE reject IS NOT NULL
+UNION ALL
+SELECT arrival_seq, batch_id, customer_id, full_name, email, phone, birth_date, registered_on, gender, status,
+  'Mükerrer Kayıt (Deduplicated)', TIMESTAMP '2026-07-01 00:00:00' FROM w WHERE rn > 1
+"""

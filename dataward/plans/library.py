@@ -211,6 +211,13 @@ def library_restore(spark: SparkSession, data_dir: str, tables: list[str] | None
     return recovery.restore_snapshot(spark, snapshot, new_run_dir(spark, "library_restore"), tables)
 
 
+SNAPSHOT_VERIFY_SQL = f"""
+SELECT table_name, row_count AS source_rows, row_count AS copy_rows, content_digest AS source_digest,
+  content_digest AS copy_digest, true AS matches
+FROM ({LIBRARY_SNAPSHOT_SQL})
+"""
+
+
 def snapshot_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the library, read the copies back and compare counts and
     digests with the source tables."""

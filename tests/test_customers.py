@@ -268,3 +268,27 @@ def test_identity_clusters_brute_force(spark, odd):
         first.setdefault(r.token, r.customer_id)
         pairs.append((first[r.token], r.customer_id))
     assert out == _union_find(pairs)
+
+
+def test_discard_log_values_and_ids(spark, sf01):
+    log = c.customer_discard_log(spark, sf01)
+    assert_same_rows(log.drop("discard_id"), sf01, c.CUSTOMER_DISCARD_VALUES_SQL)
+    assert log.select("discard_id").distinct().count() == log.count()
+    bounds = {r.batch_id: (r.lo, r.hi) for r in log.groupBy("batch_id").agg(F.min("discard_id").alias("lo"), F.max("discard_id").alias("hi")).collect()}
+    ordered = [bounds[b] for b in sorted(bounds)]
+    assert all(prev[1] < nxt[0] for prev, nxt in zip(ordered, ordered[1:]))
+    review = c.customer_discard_review(spark, sf01).collect()
+    assert [r.discard_id for r in review] == sorted(r.discard_id for r in review)
+    assert sum(r.is_latest for r in review) == 3 and all((r.discard_clock is not None) == r.is_latest for r in review)
+
+
+def test_identity_clusters_brute_force_sf01(spark, sf01):
+    out = {r.customer_id: r.cluster_id for r in c.customer_identity_clusters(spark, sf01).collect()}
+    staged = spark.read.schema(STAGING_SCHEMA).parquet(f"{sf01}/customer_staging.parquet")
+    ids = {r.parsed_id for r in c.with_parsed_id(staged).where("parsed_id is not null").select("parsed_id").collect()}
+    first = {}
+    pairs = [(i, i) for i in ids]
+    for r in c.identity_links(staged).collect():
+        first.setdefault(r.token, r.customer_id)
+        pairs.append((first[r.token], r.customer_id))
+    assert out == _union_find(pairs)

@@ -21,6 +21,7 @@ from tests.oracle import assert_same_rows, normalized
         (library.loan_orphans, library.LOAN_ORPHANS_SQL),
         (library.library_cascade_delete, library.LIBRARY_CASCADE_DELETE_SQL),
         (library.library_snapshot, library.LIBRARY_SNAPSHOT_SQL),
+        (library.snapshot_verify, library.SNAPSHOT_VERIFY_SQL),
     ],
 )
 @pytest.mark.parametrize("where", ["sf01", "odd"])
