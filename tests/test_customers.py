@@ -35,6 +35,10 @@ SEED = [
     (13, 1, " 7 ", "Seven Padded", None, None, None, None, "FEMALE", "PASIF"),
     (14, 1, "108", "İpek Işık", " padded@mail.com", "905051112233", "1970-01-01", "2020-01-01", "f", "AKTIF"),
     (15, 1, "109", "jean-luc o'neil", "JL@mail.com\n", "(0532) 765-43-21 ext", "1970-01-01\n", "2020-01-01", "erkek", "aktif"),
+    (19, 1, "120", "Early Mail", "early@mail.com", None, None, None, None, None),
+    (20, 1, "120", "Early Mail", None, "05321112233", None, None, None, None),  # later, but no '@'
+    (21, 1, "121", "Early Phone", None, "0532 999 88 77", None, None, None, None),
+    (22, 1, "121", "Early Phone", "no-at-sign", "123", None, None, None, None),  # later, short phone
     (16, 2, "101", "Ahmet Yılmaz", None, None, None, None, "e", "pasif"),
     (17, 2, "110", "New Person", "new@mail.com", "05330000000", "2000-01-01", "2024-01-01", "k", "aktif"),
     (18, 2, None, None, None, None, None, None, None, None),
@@ -97,9 +101,11 @@ def test_batch_classification(spark):
     assert rows[11].discard_reason == c.REASON_MISSING_ID
     assert rows[9].discard_reason == c.REASON_MISSING_NAME and rows[10].discard_reason == c.REASON_MISSING_NAME
     assert rows[12].is_winner and rows[13].discard_reason == c.REASON_DUPLICATE  # '07' and ' 7 ' collide
+    assert rows[19].is_winner and not rows[20].is_winner  # an earlier row wins on e-mail
+    assert rows[21].is_winner and not rows[22].is_winner  # an earlier row wins on phone
     winners = sum(r.is_winner for r in rows.values())
     discards = sum(r.discard_reason is not None for r in rows.values())
-    assert winners + discards == len(rows) == 15 and winners == 7
+    assert winners + discards == len(rows) == 19 and winners == 9
 
 
 def test_loader_batches_replay_and_rebuild(spark):
@@ -107,19 +113,29 @@ def test_loader_batches_replay_and_rebuild(spark):
     loader = c.CustomerLoader(spark, new_run_dir(spark, "test_loader"))
     loader.load(staging)
     table = {r.customer_id: r for r in loader.table.read().collect()}
-    assert len(table) == 8
+    assert len(table) == 10
     assert table[101].email == "ahmetyilmaz@kutuphane.com" and table[101].status == "Pasif"  # later batch wins
     discards = loader.discards.read().collect()
-    assert len(discards) == 8 + 1
+    assert len(discards) == 10 + 1
     assert max(d.discard_id for d in discards if d.batch_id == 1) < min(d.discard_id for d in discards if d.batch_id == 2)
     # Replaying a done batch changes nothing.
     versions = len(loader.table.commits())
     loader.apply_batch(staging.where("batch_id = 2"), 2)
-    assert len(loader.table.commits()) == versions and loader.discards.read().count() == 9
+    assert len(loader.table.commits()) == versions and loader.discards.read().count() == 11
     rebuilt = sorted(tuple(r) for r in c.rebuild_customers(staging).collect())
     assert rebuilt == sorted(tuple(r) for r in loader.table.read().collect())
 
 
+def test_empty_batch_changes_nothing(spark):
+    staging = staging_rows(spark, SEED)
+    loader = c.CustomerLoader(spark, new_run_dir(spark, "empty_batch"))
+    loader.load(staging, [1])
+    before = sorted(tuple(r) for r in loader.table.read().collect())
+    loader.apply_batch(staging.where("batch_id = 99"), 99)
+    assert sorted(tuple(r) for r in loader.table.read().collect()) == before
+    assert loader.discards.read().where("batch_id = 99").count() == 0
+
+
 def test_loader_equals_rebuild_on_odd_rows(spark, odd):
     staging = spark.read.schema(STAGING_SCHEMA).parquet(f"{odd}/customer_staging.parquet")
     loader = c.CustomerLoader(spark, new_run_dir(spark, "test_loader_odd"))
