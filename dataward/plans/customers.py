@@ -51,7 +51,8 @@ from dataward.operators.keys import upsert
 from dataward.operators.relational import attach_scalar, top_k
 from dataward.operators.quality import compare_profiles, production_measures, profile, staging_measures
 from dataward.session import new_run_dir
-from dataward.sources.tables import SCHEMAS, STAGING_TEXT_COLUMNS, read_table
+from dataward.operators.layout import file_count_for
+from dataward.sources.tables import STAGING_TEXT_COLUMNS, read_table, table_path
 from dataward.sources.versions import AppendLog, VersionedTable
 
 STAGING = "customer_staging"
@@ -194,7 +195,7 @@ class CustomerLoader:
         self.profile = profile
         self.as_of = as_of
         self.block_on_email_collision = block_on_email_collision
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
         self.table = VersionedTable(spark, f"{root}/customers", CUSTOMER_SCHEMA, "customer_id", self.buckets)
         self.discards = AppendLog(spark, f"{root}/discards", DISCARD_SCHEMA)
         self.violations = AppendLog(spark, f"{root}/violations", VIOLATION_SCHEMA)
@@ -299,6 +300,12 @@ def _staging(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return read_table(spark, data_dir, STAGING, columns)
 
 
+def buckets_for(spark: SparkSession, data_dir: str) -> int:
+    """Buckets of the customer table: about one 128 MB file per bucket of
+    staged input, and never fewer than the cluster's cores."""
+    return file_count_for(spark, table_path(data_dir, STAGING), minimum=spark.sparkContext.defaultParallelism)
+
+
 # ---------------------------------------------------------------------------
 # Named jobs
 # ---------------------------------------------------------------------------
@@ -311,13 +318,15 @@ def customer_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     returned, from the written but unpublished folder, with the collisions in
     the violation report).
     """
-    loader = CustomerLoader(spark, new_run_dir(spark, "customer_initial_load"), block_on_email_collision=True)
+    loader = CustomerLoader(
+        spark, new_run_dir(spark, "customer_initial_load"), block_on_email_collision=True, buckets=buckets_for(spark, data_dir)
+    )
     result = loader.apply_batch(_staging(spark, data_dir).where(F.col("batch_id") == 1), 1)
     return loader.table.read_staged(result["folder"])
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> CustomerLoader:
-    loader = CustomerLoader(spark, new_run_dir(spark, "customer_incremental_load"))
+    loader = CustomerLoader(spark, new_run_dir(spark, "customer_incremental_load"), buckets=buckets_for(spark, data_dir))
     loader.load(_staging(spark, data_dir))
     return loader
 

@@ -96,11 +96,12 @@ def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MIN_CLUSTERED_FILES = 8
+
+
 def _file_count(spark: SparkSession, data_dir: str) -> int:
-    # At least as many files as shuffle partitions, so even a small table
-    # shows file skipping; large tables get ~128 MB files.
-    minimum = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return layout.file_count_for(spark, table_path(data_dir, "trips"), minimum=minimum)
+    # ~128 MB files; at least a few, so that even a small table can skip.
+    return layout.file_count_for(spark, table_path(data_dir, "trips"), minimum=MIN_CLUSTERED_FILES)
 
 
 def trips_cluster_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dataward.operators.quality import profile, staging_measures
-from dataward.plans.customers import CustomerLoader
+from dataward.plans.customers import CustomerLoader, buckets_for
 from dataward.session import new_run_dir
 from dataward.sources.tables import stream_table
 from dataward.sources.versions import AppendLog
@@ -65,7 +65,7 @@ def customer_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``customer_staging`` as a stream and return the customer table
     after the whole stream (the same rows as the batch incremental load)."""
     root = new_run_dir(spark, "customer_stream")
-    loader = CustomerLoader(spark, f"{root}/state")
+    loader = CustomerLoader(spark, f"{root}/state", buckets=buckets_for(spark, data_dir))
     stream = stream_table(spark, data_dir, "customer_staging", max_files_per_trigger=1)
     start_customer_load(stream, loader, f"{root}/checkpoint").awaitTermination()
     return loader.table.read()
