@@ -109,15 +109,19 @@ def month_label(column: str) -> Column:
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def partition_by_month(df: DataFrame, column: str, path: str, month_column: str) -> str:
+def partition_by_month(df: DataFrame, column: str, path: str, month_column: str, num_files: int) -> str:
     """Write one folder per month of ``column`` (``month_column=yyyy-MM``).
 
-    Rows are shuffled by month first so each month folder receives files from
-    few tasks instead of one small file from every task.
+    Rows are range-partitioned on the timestamp itself into ``num_files``
+    balanced, contiguous ranges (Spark samples the column to choose the
+    bounds), so each task writes into one or two month folders and no task
+    ever receives a whole month, however large a month is. Sorting within a
+    task keeps each file's row groups tight in time as well.
     """
     (
         df.withColumn(month_column, month_label(column))
-        .repartition(month_column)
+        .repartitionByRange(num_files, F.col(column).asc_nulls_last())
+        .sortWithinPartitions(F.col(column).asc_nulls_last())
         .write.mode("errorifexists")
         .partitionBy(month_column)
         .parquet(path)

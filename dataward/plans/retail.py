@@ -78,7 +78,7 @@ def retail_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, new_run_dir(spark, "retail_customers"))
     customers = normalize_customers(raw)
     hashed = hash_credentials(customers, F.lit(INITIAL_SECRET), "password_hash")
-    table.commit(hashed.repartition("customer_id"), {"key": "customer_id"})
+    table.commit(hashed, {"key": "customer_id"})
     return table.read().select("customer_id", "country")
 
 

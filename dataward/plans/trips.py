@@ -143,7 +143,7 @@ def trips_partition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite trips with one folder per pickup month; returns the
     partitioned table with its ``pickup_month`` column."""
     path = new_run_dir(spark, "trips_by_month")
-    layout.partition_by_month(read_table(spark, data_dir, "trips"), "pickup_datetime", path, "pickup_month")
+    layout.partition_by_month(read_table(spark, data_dir, "trips"), "pickup_datetime", path, "pickup_month", _file_count(spark, data_dir))
     with_month = T.StructType(SCHEMAS["trips"].fields + [T.StructField("pickup_month", T.StringType(), True)])
     return spark.read.schema(with_month).parquet(path).select(*TRIP_COLUMNS, "pickup_month")
 
@@ -152,7 +152,7 @@ def trips_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the month-partitioned copy, then read the benchmark range back
     through the pruning reader (only the January and February folders)."""
     path = new_run_dir(spark, "trips_by_month")
-    layout.partition_by_month(read_table(spark, data_dir, "trips"), "pickup_datetime", path, "pickup_month")
+    layout.partition_by_month(read_table(spark, data_dir, "trips"), "pickup_datetime", path, "pickup_month", _file_count(spark, data_dir))
     return layout.read_month_range(
         spark, path, SCHEMAS["trips"], "pickup_datetime", "pickup_month", RANGE_START, RANGE_END
     ).select(*TRIP_COLUMNS)
