@@ -10,8 +10,9 @@ phone). Every node starts labelled with itself; each round
 The labels only decrease, and when a round changes nothing each node holds the
 smallest node of its component. All steps are aggregations and equi-joins;
 adaptive execution splits the partitions of a node or label shared by very
-many rows. Each round's labels are checkpointed to the shared folder, so the
-lineage stays one round long and a lost executor recomputes one round only.
+many rows. Each round's labels are written as a table in the shared work
+folder and read back, so the lineage stays one round long, a lost executor
+recomputes at most one round, and nothing is computed twice.
 """
 
 from __future__ import annotations
@@ -19,27 +20,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dataward.session import new_run_dir
 
-def connected_components(edges: DataFrame, node: str, token: str, label: str = "component") -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, node: str, token: str, label: str = "component", work_dir: str | None = None
+) -> DataFrame:
     """``(node, label)`` for every node that has at least one edge; the label
     is the smallest node of its component. There is no cap on rounds: the
     loop ends when a round changes no label."""
-    e = edges.select(node, token).where(F.col(node).isNotNull() & F.col(token).isNotNull()).distinct()
-    e = e.checkpoint()
-    labels = e.select(node).distinct().withColumn(label, F.col(node)).checkpoint()
+    spark = edges.sparkSession
+    work = work_dir or new_run_dir(spark, "components")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    e = saved(edges.select(node, token).where(F.col(node).isNotNull() & F.col(token).isNotNull()).distinct(), "edges")
+    labels = saved(e.select(node).distinct().withColumn(label, F.col(node)), "labels-0")
     total = _label_sum(labels, label)
+    rounds = 0
     while True:
+        rounds += 1
         token_min = e.join(labels, node).groupBy(token).agg(F.min(label).alias("_t"))
         node_min = e.join(token_min, token).groupBy(node).agg(F.min("_t").alias("_n"))
         stepped = labels.join(node_min, node, "left").select(
             node, F.least(F.col(label), F.coalesce("_n", F.col(label))).alias(label)
         )
         parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
-        labels = (
-            stepped.join(parent, stepped[label] == parent["_p"], "left")
-            .select(node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label))
-            .checkpoint()
+        jumped = stepped.join(parent, stepped[label] == parent["_p"], "left").select(
+            node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label)
         )
+        labels = saved(jumped, f"labels-{rounds}")
         # Labels never increase, so an unchanged sum means no label changed.
         new_total = _label_sum(labels, label)
         if new_total == total:
