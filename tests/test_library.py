@@ -125,3 +125,22 @@ def test_backup_job_runs(spark, sf01):
     rows = library.library_backup_job(spark, sf01).collect()
     assert [r.backup_type for r in rows] == ["FULL", "DIFF"]
     assert all(r.status == "SUCCESS" and r.file_size_kb >= 1 for r in rows)
+
+
+def test_backup_job_failure_records_and_alerts(spark, sf01):
+    from dataward.plans.backups import HISTORY_SCHEMA, PURGE_SCHEMA
+    from dataward.sources.versions import AppendLog
+
+    root = new_run_dir(spark, "failing_backup")
+    history = AppendLog(spark, f"{root}/history", HISTORY_SCHEMA)
+    retention = AppendLog(spark, f"{root}/retention_log", PURGE_SCHEMA)
+    tables = {"books": spark.read.parquet(f"{sf01}/books.parquet")}
+    row = library.run_backup_job(spark, root, tables, "DIFF", "2026-06-02 00:00:00", history, retention).first()
+    assert row.status == "FAILED" and row.file_path is None and "no full backup" in row.error_message
+    alerts = spark.read.json(f"{root}/alerts").collect()
+    assert len(alerts) == 1 and alerts[0].subject.endswith("(DIFF)")
+    ok = library.run_backup_job(spark, root, tables, "FULL", "2026-06-10 00:00:00", history, retention).first()
+    assert ok.status == "SUCCESS" and ok.backup_id == row.backup_id + 1
+    purged = library.run_backup_job(spark, root, tables, "DIFF", "2026-06-20 00:00:00", history, retention)
+    assert purged.first().status == "SUCCESS"
+    assert [r.backup_id for r in retention.read().collect()] == [ok.backup_id]  # older than three days
