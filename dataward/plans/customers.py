@@ -251,7 +251,13 @@ class CustomerLoader:
             collisions = self.violations.read_staged(checked).where(F.col("rule") == "unique:email").limit(1).count()
             if collisions:
                 return {"batch_id": batch_id, "blocked": True, "folder": folder}
-        return self.table.publish(folder, {"batch_id": batch_id})
+        return self.table.publish(folder, {"batch_id": batch_id, "violations": checked})
+
+    def violations_of(self, entry: dict) -> DataFrame:
+        """The constraint report checked for a published version (a retried
+        batch may leave earlier reports in the log; this is the one that was
+        checked for the version that got published)."""
+        return self.violations.read_staged(entry["violations"])
 
     def load(self, staging: DataFrame, batch_ids: list[int] | None = None) -> list[dict]:
         """Apply batches in ascending ``batch_id`` (all present by default).

@@ -124,6 +124,9 @@ def test_loader_batches_replay_and_rebuild(spark):
     assert len(loader.table.commits()) == versions and loader.discards.read().count() == 11
     rebuilt = sorted(tuple(r) for r in c.rebuild_customers(staging).collect())
     assert rebuilt == sorted(tuple(r) for r in loader.table.read().collect())
+    report = loader.violations_of(loader.table.latest())
+    expected = c.check_constraints(loader.table.read(), c.CUSTOMER_CONSTRAINTS).collect()
+    assert sorted(tuple(r) for r in report.select("customer_id", "rule").collect()) == sorted(tuple(r) for r in expected)
 
 
 def test_empty_batch_changes_nothing(spark):
