@@ -147,8 +147,9 @@ def classify(staged: DataFrame) -> DataFrame:
     return flagged.withColumn("discard_reason", reason).drop("_reject")
 
 
-def cleanse(rows: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Typed customer rows from raw golden records (which carry ``parsed_id``)."""
+def cleanse(rows: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE, keep: list[str] | None = None) -> DataFrame:
+    """Typed customer rows from raw golden records (which carry ``parsed_id``),
+    plus any ``keep`` columns carried through unchanged."""
     return rows.select(
         F.col("parsed_id").alias("customer_id"),
         clean_name(F.col("full_name")).alias("full_name"),
@@ -160,6 +161,7 @@ def cleanse(rows: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE) -> Dat
         ),
         map_gender(F.col("gender"), profile).alias("gender"),
         map_status(F.col("status"), profile).alias("status"),
+        *(keep or []),
     )
 
 
@@ -287,7 +289,7 @@ class CustomerLoader:
 # ---------------------------------------------------------------------------
 
 
-def rebuild_customers(staging: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE) -> DataFrame:
+def rebuild_customers(staging: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE, with_source: bool = False) -> DataFrame:
     """The customer table after applying every batch in order, in one pass.
 
     Rejected rows never change the table and a later batch's winner always
@@ -299,7 +301,16 @@ def rebuild_customers(staging: DataFrame, profile: CleansingProfile = DEFAULT_PR
     valid = parsed.where(rejection_reason().isNull())
     per_batch = batch_winners(valid)
     latest = per_batch.groupBy("parsed_id").agg(F.max_by("winner_seq", "batch_id").alias("arrival_seq"))
-    return cleanse(parsed.join(latest.select("arrival_seq"), "arrival_seq", "left_semi"), profile)
+    winners = parsed.join(latest.select("arrival_seq"), "arrival_seq", "left_semi")
+    if not with_source:
+        return cleanse(winners, profile)
+    sourced = winners.select(
+        "*",
+        F.col("arrival_seq").alias("source_arrival_seq"),
+        F.col("batch_id").alias("source_batch_id"),
+        (~email_is_valid(F.col("email"))).alias("email_generated"),
+    )
+    return cleanse(sourced, profile, keep=["source_arrival_seq", "source_batch_id", "email_generated"])
 
 
 def _staging(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -772,3 +783,39 @@ UNION ALL
 SELECT arrival_seq, batch_id, customer_id, full_name, email, phone, birth_date, registered_on, gender, status,
   'Mükerrer Kayıt (Deduplicated)', TIMESTAMP '2026-07-01 00:00:00' FROM w WHERE rn > 1
 """
+
+
+# -- follow-up reports over the load ---------------------------------------------------
+
+
+def customer_email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses held by more than one customer in the final table:
+    one row per address and holder, with the number of holders, whether the
+    holder's address was generated from the name, and the batch it came from.
+
+    Holders are never collected into a list; a generated address shared by
+    very many namesakes only makes its join partition large, which adaptive
+    execution splits.
+    """
+    table = rebuild_customers(_staging(spark, data_dir), with_source=True)
+    shared = (
+        table.where(F.col("email").isNotNull())
+        .groupBy("email")
+        .agg(F.count(F.lit(1)).alias("holders"))
+        .where("holders > 1")
+    )
+    return table.join(shared, "email").select(
+        "email", "customer_id", "holders", "email_generated", F.col("source_batch_id").alias("batch_id")
+    )
+
+
+def customer_violation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint violations of every published customer-table version, per
+    rule: how each batch left the table (from the reports the load checked
+    before publishing each version)."""
+    loader = run_incremental_load(spark, data_dir)
+    reports = [loader.violations_of(entry).withColumn("version", F.lit(entry["version"])) for entry in loader.table.commits()]
+    history = reports[0]
+    for r in reports[1:]:
+        history = history.unionByName(r)
+    return history.groupBy("version", "batch_id", "rule").agg(F.count(F.lit(1)).alias("violations"))

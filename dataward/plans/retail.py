@@ -133,3 +133,30 @@ SELECT customer_id, card_number FROM cards c
 WHERE customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM retail_feed r WHERE r.customer_id = c.customer_id)
 """
+
+
+def retail_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail customers whose feed lines name more than one country: one row
+    per customer and country with its line count, and whether it is the
+    country the customer table keeps (the most frequent, smallest on a tie)."""
+    raw = read_table(spark, data_dir, "retail_feed", ["customer_id", "country"]).where(F.col("customer_id").isNotNull())
+    per_country = raw.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("lines"))
+    conflicted = per_country.groupBy("customer_id").agg(F.count(F.lit(1)).alias("countries")).where("countries > 1")
+    kept = normalize_customers(raw).withColumnRenamed("country", "kept_country")
+    return (
+        per_country.join(conflicted.select("customer_id"), "customer_id", "left_semi")
+        .join(kept, "customer_id")
+        .select("customer_id", "country", "lines", (F.col("country") == F.col("kept_country")).alias("kept"))
+    )
+
+
+RETAIL_COUNTRY_CONFLICTS_SQL = """
+WITH per AS (
+  SELECT customer_id, country, count(*) AS lines FROM retail_feed WHERE customer_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY customer_id) AS countries,
+         row_number() OVER (PARTITION BY customer_id ORDER BY lines DESC, country ASC) AS rk
+  FROM per
+)
+SELECT customer_id, country, CAST(lines AS BIGINT) AS lines, rk = 1 AS kept FROM ranked WHERE countries > 1
+"""

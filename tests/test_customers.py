@@ -311,3 +311,27 @@ def test_identity_clusters_brute_force_sf01(spark, sf01):
         first.setdefault(r.token, r.customer_id)
         pairs.append((first[r.token], r.customer_id))
     assert out == _union_find(pairs)
+
+
+def test_email_collisions_brute_force(spark, sf01):
+    got = sorted((r.email, r.customer_id, r.holders) for r in c.customer_email_collisions(spark, sf01).collect())
+    table = c.final_customers(spark, sf01).select("email", "customer_id").collect()
+    holders = {}
+    for r in table:
+        if r.email is not None:
+            holders.setdefault(r.email, []).append(r.customer_id)
+    want = sorted((e, i, len(ids)) for e, ids in holders.items() if len(ids) > 1 for i in ids)
+    assert got == want
+    sourced = c.rebuild_customers(spark.read.parquet(f"{sf01}/customer_staging.parquet"), with_source=True)
+    assert sorted(tuple(r) for r in sourced.select(*c.CUSTOMER_COLUMNS).collect()) == sorted(
+        tuple(r) for r in c.final_customers(spark, sf01).collect()
+    )
+
+
+def test_violation_history_matches_each_version(spark, odd):
+    history = {(r.version, r.rule): r.violations for r in c.customer_violation_history(spark, odd).collect()}
+    assert history and all(v > 0 for v in history.values())
+    final_version = max(v for v, _ in history)
+    final = c.check_constraints(c.final_customers(spark, odd), c.CUSTOMER_CONSTRAINTS)
+    counts = {r.rule: r["count"] for r in final.groupBy("rule").count().collect()}
+    assert {rule: n for (v, rule), n in history.items() if v == final_version} == counts

@@ -184,3 +184,8 @@ def test_latency_quantiles_groups(spark, sf01):
         "SELECT table_name, upper(action), count(*) FROM statement_log WHERE exec_ms IS NOT NULL GROUP BY 1, 2",
     )
     assert normalized((r.table_name, r.action, r.calls) for r in out) == normalized(exact)
+
+
+def test_country_conflicts_match_sql(spark, sf01, odd):
+    for data_dir in (sf01, odd):
+        assert_same_rows(retail.retail_country_conflicts(spark, data_dir), data_dir, retail.RETAIL_COUNTRY_CONFLICTS_SQL)
