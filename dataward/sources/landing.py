@@ -8,7 +8,9 @@ file order and each row's position in its file, before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,24 +38,21 @@ def with_arrival_seq(df: DataFrame, name: str = "arrival_seq") -> DataFrame:
     """Add a unique ``long`` that follows file order, then row order in the file.
 
     ``df`` must be a direct file scan (it reads the hidden ``_metadata``
-    column). Files are ranked by path; the rank table has one row per file, so
-    it is broadcast unless the feed has an extreme number of files.
+    column). The files are the ones Spark already listed to plan the scan;
+    they are ranked by path on the driver (metadata only, no job) and the
+    rank table, one short row per file, is broadcast unless the feed has an
+    extreme number of files. The rank fills the bits above the row position.
     """
-    scanned = df.withColumn("_file", F.col("_metadata.file_path")).withColumn(
+    spark = df.sparkSession
+    paths = sorted(urlparse(p).path for p in df.inputFiles())
+    ranks = spark.createDataFrame(list(enumerate(paths)), "_file_rank long, _file string")
+    if len(paths) <= MAX_BROADCAST_FILES:
+        ranks = F.broadcast(ranks)
+    scanned = df.withColumn("_file", F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))).withColumn(
         "_row", F.col("_metadata.row_index")
     )
-    file_list = scanned.select("_file").distinct()
-    ranked = file_list.withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy("_file")).cast("long") - 1
-    )
-    if file_list.count() <= MAX_BROADCAST_FILES:
-        ranked = F.broadcast(ranked)
     seq = F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("_row")
-    return (
-        scanned.join(ranked, "_file")
-        .withColumn(name, seq)
-        .drop("_file", "_row", "_file_rank")
-    )
+    return scanned.join(ranks, "_file").withColumn(name, seq).drop("_file", "_row", "_file_rank")
 
 
 def stage_raw(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -93,3 +93,15 @@ def test_ids_and_versions(spark):
     log = AppendLog(spark, new_run_dir(spark, "log"))
     log.append(spark.range(3)), log.append(spark.range(2))
     assert log.read().count() == 5 and [c["version"] for c in log.commits()] == [1, 2]
+
+
+def test_arrival_order_follows_files_then_rows(spark):
+    from dataward.sources.landing import stage_raw
+
+    folder = new_run_dir(spark, "landing_order")
+    for i, rows in enumerate([[(1, "a"), (2, None)], [(3, "c")], [(4, "d"), (4, "d"), (5, "e")]]):
+        spark.createDataFrame(rows, "n int, s string").coalesce(1).write.parquet(f"{folder}/part={i}")
+    feed = spark.read.parquet(f"{folder}/part=*")
+    landed = stage_raw(feed, ["n", "s"]).orderBy("arrival_seq").collect()
+    assert [(r.n, r.s) for r in landed] == [("1", "a"), ("2", None), ("3", "c"), ("4", "d"), ("4", "d"), ("5", "e")]
+    assert len({r.arrival_seq for r in landed}) == 6
