@@ -24,6 +24,7 @@ one pass, which is what reports over the final table use.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -237,11 +238,28 @@ class CustomerLoader:
             classified.unpersist()
 
     def apply_classified(self, classified: DataFrame, batch_id: int) -> dict:
-        """Load one batch whose rows are already classified (see :func:`classify`)."""
+        """Load one batch whose rows are already classified (see :func:`classify`).
+
+        Appending the discards and writing and checking the new table version
+        are independent until publishing, so they run as concurrent Spark jobs
+        from two driver threads; the version is published only after both have
+        finished, so discards are always visible before the version.
+        """
         finished = self.done(batch_id)
         if finished:
             return finished
-        self._append_discards(classified, batch_id)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            discards = pool.submit(self._append_discards, classified, batch_id)
+            folder, checked = self._stage_version(classified, batch_id)
+            discards.result()
+        if self.block_on_email_collision:
+            collisions = self.violations.read_staged(checked).where(F.col("rule") == "unique:email").limit(1).count()
+            if collisions:
+                return {"batch_id": batch_id, "blocked": True, "folder": folder}
+        return self.table.publish(folder, {"batch_id": batch_id, "violations": checked})
+
+    def _stage_version(self, classified: DataFrame, batch_id: int) -> tuple[str, str]:
+        """Write the upserted table and its constraint report; neither is published yet."""
         # Winners are hash-partitioned like the table's buckets, so the upsert
         # moves only them and every task writes files of a single bucket.
         winners = cleanse(classified.where("is_winner"), self.profile).repartition(self.buckets, "customer_id")
@@ -249,11 +267,7 @@ class CustomerLoader:
         report = check_constraints(self.table.read_staged(folder), CUSTOMER_CONSTRAINTS).withColumn("batch_id", F.lit(batch_id))
         checked = self.violations.stage(report)
         self.violations.publish(checked, {"batch_id": batch_id, "folder_checked": folder})
-        if self.block_on_email_collision:
-            collisions = self.violations.read_staged(checked).where(F.col("rule") == "unique:email").limit(1).count()
-            if collisions:
-                return {"batch_id": batch_id, "blocked": True, "folder": folder}
-        return self.table.publish(folder, {"batch_id": batch_id, "violations": checked})
+        return folder, checked
 
     def violations_of(self, entry: dict) -> DataFrame:
         """The constraint report checked for a published version (a retried
