@@ -833,3 +833,34 @@ def customer_violation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in reports[1:]:
         history = history.unionByName(r)
     return history.groupBy("version", "batch_id", "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+
+def customer_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity clusters with several customer ids: one row per id with its
+    cleaned name, the cluster's most common name (most ids, smallest on a
+    tie) and whether they agree, as candidates for merging one person's
+    records across ids.
+
+    The common name is found in two aggregations, ids per (cluster, name)
+    and then the best name per cluster, so even a cluster holding a large
+    share of all ids is reduced map-side and never gathered into one list.
+    """
+    clusters = customer_identity_clusters(spark, data_dir)
+    names = final_customers(spark, data_dir).select("customer_id", "full_name")
+    members = clusters.join(names, "customer_id")
+    per_name = members.groupBy("cluster_id", "full_name").agg(F.count(F.lit(1)).alias("ids"))
+    common = per_name.groupBy("cluster_id").agg(
+        F.sum("ids").alias("cluster_ids"),
+        F.min_by("full_name", F.struct(-F.col("ids"), F.col("full_name"))).alias("common_name"),
+    )
+    return (
+        members.join(common.where("cluster_ids > 1"), "cluster_id")
+        .select(
+            "cluster_id",
+            "customer_id",
+            "full_name",
+            "common_name",
+            F.coalesce(F.col("full_name") == F.col("common_name"), F.lit(False)).alias("matches_common"),
+            F.col("cluster_ids").cast("long"),
+        )
+    )

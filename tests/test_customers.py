@@ -335,3 +335,24 @@ def test_violation_history_matches_each_version(spark, odd):
     final = c.check_constraints(c.final_customers(spark, odd), c.CUSTOMER_CONSTRAINTS)
     counts = {r.rule: r["count"] for r in final.groupBy("rule").count().collect()}
     assert {rule: n for (v, rule), n in history.items() if v == final_version} == counts
+
+
+def test_merge_candidates_brute_force(spark, odd):
+    got = {r.customer_id: r for r in c.customer_merge_candidates(spark, odd).collect()}
+    clusters = {r.customer_id: r.cluster_id for r in c.customer_identity_clusters(spark, odd).collect()}
+    names = {r.customer_id: r.full_name for r in c.final_customers(spark, odd).collect()}
+    members = {}
+    for cid, cl in clusters.items():
+        if cid in names:
+            members.setdefault(cl, []).append(cid)
+    want = {}
+    for cl, ids in members.items():
+        if len(ids) < 2:
+            continue
+        counts = {}
+        for i in ids:
+            counts[names[i]] = counts.get(names[i], 0) + 1
+        common = min(counts, key=lambda n: (-counts[n], n is None, n))
+        for i in ids:
+            want[i] = (cl, common, names[i] == common, len(ids))
+    assert {i: (r.cluster_id, r.common_name, r.matches_common, r.cluster_ids) for i, r in got.items()} == want
