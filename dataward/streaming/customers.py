@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dataward.operators.quality import profile, staging_measures
-from dataward.plans.customers import CustomerLoader, buckets_for
+from dataward.plans.customers import DISCARD_COLUMNS, CustomerLoader, buckets_for
 from dataward.session import new_run_dir
 from dataward.sources.tables import stream_table
 from dataward.sources.versions import AppendLog
@@ -61,14 +61,25 @@ def start_customer_load(stream: DataFrame, loader: CustomerLoader, checkpoint: s
     return writer.start()
 
 
-def customer_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume ``customer_staging`` as a stream and return the customer table
-    after the whole stream (the same rows as the batch incremental load)."""
+def run_customer_stream(spark: SparkSession, data_dir: str) -> CustomerLoader:
+    """Consume ``customer_staging`` as a stream until it is caught up."""
     root = new_run_dir(spark, "customer_stream")
     loader = CustomerLoader(spark, f"{root}/state", buckets=buckets_for(spark, data_dir))
     stream = stream_table(spark, data_dir, "customer_staging", max_files_per_trigger=1)
     start_customer_load(stream, loader, f"{root}/checkpoint").awaitTermination()
-    return loader.table.read()
+    return loader
+
+
+def customer_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after the whole stream (the same rows as the batch
+    incremental load)."""
+    return run_customer_stream(spark, data_dir).table.read()
+
+
+def customer_stream_discard_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discard log the streaming load appended (the same rows as the
+    batch load's log; ids are assigned the same way)."""
+    return run_customer_stream(spark, data_dir).discards.read().select(*DISCARD_COLUMNS)
 
 
 def start_profile_stream(stream: DataFrame, log: AppendLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -120,3 +120,10 @@ def test_profile_log_skips_done_batches(spark, odd):
     run()
     got = log.read()
     assert got.count() == got.select("batch_id").distinct().count()
+
+
+def test_stream_discard_log_equals_batch_log(spark, odd):
+    from tests.oracle import assert_same_rows
+
+    log = cs.customer_stream_discard_log(spark, odd)
+    assert_same_rows(log.drop("discard_id"), odd, customers.CUSTOMER_DISCARD_VALUES_SQL)
