@@ -135,8 +135,12 @@ def parse_date_any(c: Column, fallback: str, layouts=DATE_LAYOUTS) -> Column:
 
 
 def map_category(c: Column, synonyms: dict, default: str | None) -> Column:
-    """Map lower-cased (not trimmed) synonyms to canonical values, else ``default``."""
-    lowered = F.lower(c)
+    """Map lower-cased (not trimmed) synonyms to canonical values, else ``default``.
+
+    ``I`` is folded to ``i`` before lowering so the result does not depend on
+    the JVM's default locale.
+    """
+    lowered = F.lower(F.translate(c, "I", "i"))
     expr = None
     for canonical, words in synonyms.items():
         cond = lowered.isin(list(words))

@@ -19,10 +19,11 @@ WORD_START = r"^[\p{L}\p{Nd}]"
 def neutral_lower(c: Column) -> Column:
     """Locale-neutral lower case in which both ``I`` and ``İ`` become ``i``.
 
-    Java lowers ``İ`` to ``i`` plus a combining dot, which would leave
-    non-ASCII text behind, so it is folded first.
+    Both are folded before lowering: Java lowers ``İ`` to ``i`` plus a
+    combining dot, and Spark lowers non-ASCII strings with the JVM's default
+    locale, under which ``I`` may become a dotless ``ı``.
     """
-    return F.lower(F.translate(c, "İ", "i"))
+    return F.lower(F.translate(c, "Iİ", "ii"))
 
 
 def title_case_words(c: Column) -> Column:
