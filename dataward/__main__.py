@@ -17,12 +17,14 @@ from dataward.session import build_session
 
 
 def resolve(job: str):
+    """The job function named ``<module>:<function>``."""
     module, _, function = job.partition(":")
     package = "dataward" if module.startswith("streaming.") else "dataward.plans"
     return getattr(importlib.import_module(f"{package}.{module}"), function)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m dataward", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>:<function>, e.g. trips:trip_range_average")
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")

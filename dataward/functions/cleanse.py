@@ -100,6 +100,7 @@ def clean_email(c: Column, name: Column, profile: CleansingProfile = DEFAULT_PRO
 
 
 def phone_digit_count(c: Column) -> Column:
+    """How many ASCII digits a raw phone holds (NULL for NULL)."""
     return F.length(ascii_digits(c))
 
 
@@ -149,8 +150,10 @@ def map_category(c: Column, synonyms: dict, default: str | None) -> Column:
 
 
 def map_gender(c: Column, profile: CleansingProfile = DEFAULT_PROFILE) -> Column:
+    """Canonical gender (``Erkek`` or ``Kadın`` in the default profile)."""
     return map_category(c, profile.gender_synonyms, profile.gender_default)
 
 
 def map_status(c: Column, profile: CleansingProfile = DEFAULT_PROFILE) -> Column:
+    """Canonical status (``Aktif`` or ``Pasif`` in the default profile)."""
     return map_category(c, profile.status_synonyms, profile.status_default)

@@ -32,10 +32,12 @@ def _field_text(name: str, dtype: T.DataType) -> Column:
 
 
 def row_encoding(df: DataFrame) -> Column:
+    """The text encoding of a row of ``df`` that its digest is taken from."""
     return F.concat_ws(FIELD_SEPARATOR, *[_field_text(f.name, f.dataType) for f in df.schema.fields])
 
 
 def row_value(df: DataFrame) -> Column:
+    """A row's contribution to the table digest, as ``decimal(38,0)``."""
     head = F.substr(F.md5(F.encode(row_encoding(df), "UTF-8")), F.lit(1), F.lit(15))
     return F.conv(head, 16, 10).cast("decimal(38,0)")
 

@@ -45,6 +45,7 @@ def title_case_words(c: Column) -> Column:
 
 
 def collapse_whitespace(c: Column) -> Column:
+    """Every run of ASCII whitespace replaced by one space."""
     return F.regexp_replace(c, WHITESPACE_RUN, " ")
 
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TableConstraints:
+    """A table's declared constraints: key, NOT NULL and UNIQUE columns,
+    length limits in characters and allowed values."""
+
     key: str
     not_null: tuple = ()
     unique: tuple = ()

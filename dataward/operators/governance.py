@@ -76,6 +76,8 @@ def is_allowed(role: Column, table: Column, action: Column, grants=DEFAULT_GRANT
 
 @dataclass(frozen=True)
 class Principal:
+    """Who is asking: a role and, for tenant roles, the tenant's customer id."""
+
     role: str | None
     tenant_id: int | None = None
 

@@ -54,6 +54,7 @@ def epoch_micros(column: str) -> Column:
 
 
 def micros_of(value: str) -> int:
+    """Microseconds since 1970-01-01 of a ``yyyy-MM-dd HH:mm:ss`` wall-clock value."""
     delta = datetime.fromisoformat(value) - EPOCH
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
@@ -106,6 +107,7 @@ def block_ranges(spark: SparkSession, path: str, column: str, schema: T.StructTy
 
 
 def month_label(column: str) -> Column:
+    """The ``yyyy-MM`` month of a timestamp column (NULL for NULL)."""
     return F.date_format(F.col(column), "yyyy-MM")
 
 
@@ -218,6 +220,7 @@ def compact(
 
 
 def unique_table_name(prefix: str) -> str:
+    """A catalog table name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
 
 

@@ -41,6 +41,7 @@ def _count(cond: Column) -> Column:
 
 
 def bad_raw_date(c: Column, junk: str) -> Column:
+    """A raw date that is NULL, a known junk literal, or not shaped like a date."""
     looks_right = F.lit(False)
     for shape in DATE_SHAPES:
         looks_right = looks_right | c.rlike(shape)
@@ -79,6 +80,7 @@ def production_measures() -> list[Column]:
 
 
 def profile(df: DataFrame, measures: list[Column], by: list[str] | None = None) -> DataFrame:
+    """All ``measures`` in one aggregation, per ``by`` group or over the whole table."""
     grouped = df.groupBy(*by) if by else df.groupBy()
     return grouped.agg(*measures)
 

@@ -115,6 +115,7 @@ CUSTOMER_CONSTRAINTS = TableConstraints(
 
 
 def with_parsed_id(staged: DataFrame) -> DataFrame:
+    """Staging rows with ``parsed_id``, the raw id read as a 32-bit integer."""
     return staged.withColumn("parsed_id", clean_id(F.col("customer_id")))
 
 
@@ -204,6 +205,7 @@ class CustomerLoader:
         self.violations = AppendLog(spark, f"{root}/violations", VIOLATION_SCHEMA)
 
     def done(self, batch_id: int) -> dict | None:
+        """The commit of ``batch_id``'s version, or None while it is not done."""
         return self.table.find(batch_id=batch_id)
 
     def _append_discards(self, classified: DataFrame, batch_id: int) -> dict:
@@ -357,6 +359,7 @@ def customer_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> CustomerLoader:
+    """Load every staging batch, in order, into a fresh loader folder."""
     loader = CustomerLoader(spark, new_run_dir(spark, "customer_incremental_load"), buckets=buckets_for(spark, data_dir))
     loader.load(_staging(spark, data_dir))
     return loader
@@ -511,6 +514,7 @@ FROM customer_staging GROUP BY batch_id
 
 
 def final_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after all batches, rebuilt in one pass."""
     return rebuild_customers(_staging(spark, data_dir))
 
 

@@ -34,6 +34,7 @@ def _books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def books_at(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Books as they stood at ``target``, from the base copy and the change log."""
     changes = read_table(spark, data_dir, "book_changes")
     return recovery.state_at(_books(spark, data_dir), changes, "book_id", BOOK_COLUMNS, target)
 
@@ -70,6 +71,7 @@ BOOK_STATE_LATEST_SQL = _state_sql(END_OF_LOG)
 
 
 def book_differential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current books whose id the full copy lacks."""
     return recovery.differential(book_state_at(spark, data_dir), _books(spark, data_dir), ["book_id"])
 
 

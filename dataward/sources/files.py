@@ -19,6 +19,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -47,6 +48,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The UTF-8 text of a small file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -56,10 +58,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Create ``path`` holding ``value`` as JSON; fails if it exists."""
     write_text(spark, path, json.dumps(value, sort_keys=True, default=str))
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
+    """The JSON value held by a small file."""
     return json.loads(read_text(spark, path))
 
 
@@ -70,5 +74,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

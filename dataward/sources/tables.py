@@ -119,6 +119,7 @@ PROJECT_TABLES = list(SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

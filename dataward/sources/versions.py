@@ -55,10 +55,12 @@ class VersionedTable:
 
     # -- commit records ---------------------------------------------------
     def commits(self) -> list[dict]:
+        """All commit records, oldest first."""
         names = [n for n in files.list_names(self.spark, f"{self.root}/{COMMITS}") if n.endswith(".json")]
         return [files.read_json(self.spark, f"{self.root}/{COMMITS}/{n}") for n in sorted(names)]
 
     def latest(self) -> dict | None:
+        """The newest commit record, or None for a table with no version."""
         commits = self.commits()
         return commits[-1] if commits else None
 
@@ -71,6 +73,7 @@ class VersionedTable:
 
     # -- data -------------------------------------------------------------
     def path_of(self, entry: dict) -> str:
+        """The folder of a committed version."""
         return f"{self.root}/{entry['folder']}"
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -86,6 +89,7 @@ class VersionedTable:
         return self.read_staged(commits[-1]["folder"])
 
     def read_or_empty(self) -> DataFrame:
+        """The latest version, or an empty table with the declared schema."""
         if self.latest() is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version of {self.root}")
@@ -119,6 +123,7 @@ class VersionedTable:
         return folder
 
     def read_staged(self, folder: str) -> DataFrame:
+        """Read a written folder, committed or not (bucketed tables through the catalog)."""
         path = f"{self.root}/{folder}"
         if self.bucket_by:
             name = self._catalog_name(folder)
@@ -162,6 +167,7 @@ class AppendLog(VersionedTable):
     """An append-only log: each append is one committed folder; reads union them."""
 
     def read(self, version: int | None = None) -> DataFrame:
+        """Every committed append (up to ``version``), as one DataFrame."""
         commits = self.commits()
         if version is not None:
             commits = [c for c in commits if c["version"] <= version]
@@ -175,6 +181,7 @@ class AppendLog(VersionedTable):
         return reader.parquet(*[self.path_of(c) for c in commits])
 
     def append(self, df: DataFrame, meta: dict | None = None) -> dict:
+        """Write ``df`` as the next append and record it."""
         return self.commit(df, meta)
 
 

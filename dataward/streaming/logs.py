@@ -22,6 +22,7 @@ DENIED_EVENT = "ERISIM_REDDEDILDI"
 
 
 def to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+    """Start an exactly-once append of a stream to files at ``path``."""
     writer = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

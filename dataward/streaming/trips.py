@@ -20,6 +20,8 @@ from dataward.sources.versions import VersionedTable
 
 
 def start_range_average(stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stateful benchmark average; each micro-batch commits the
+    complete current result as a version of ``table`` (once per epoch)."""
     averages = range_average(
         stream, "pickup_datetime", RANGE_START, RANGE_END, "passenger_count", "trip_duration", "avg_trip_duration"
     )
