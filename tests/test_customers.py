@@ -153,6 +153,7 @@ def test_loader_equals_rebuild_on_odd_rows(spark, odd):
 
 
 def test_initial_load_blocks_on_email_collision(spark):
+    # Made-up namesakes without e-mail addresses.
     rows = [
         (1, 1, "1", "Ali Veli", None, None, None, None, None, None),
         (2, 1, "2", "Ali Veli", None, None, None, None, None, None),  # namesake: same generated e-mail
@@ -169,6 +170,7 @@ def test_batch_summary_law(spark, sf01):
 
 
 def test_constraints(spark):
+    # Made-up customer rows breaking one or more rules.
     rows = [
         (1, "A", "a@x.com", "+905321234567", dt.date(2000, 1, 1), dt.date(2020, 1, 1), "Erkek", "Aktif"),
         (2, "B", "a@x.com", "+9053212345678901", None, dt.date(2020, 1, 1), "X", None),

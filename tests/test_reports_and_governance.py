@@ -43,6 +43,7 @@ def history_rows(spark, rows):
 
 
 def test_job_kpis_example(spark):
+    # A made-up job history: five jobs, one failed.
     now = dt.datetime(2026, 6, 10, 12, 0, 0)
     rows = [
         (1, "FULL", now - dt.timedelta(hours=72), "/b/1", 8, 42, "SUCCESS", None),
@@ -100,6 +101,7 @@ def test_history_rerun_appends_nothing(spark, sf01):
 
 
 def test_grants_and_policy(spark):
+    # A made-up access log.
     log = spark.createDataFrame(
         [
             (1, "superuser", "loans", "delete"),
@@ -140,6 +142,7 @@ def test_row_policy_union_of_tenants_is_admin_view(spark, sf01):
 
 
 def test_masking(spark):
+    # The card numbers are made up for the test.
     df = spark.createDataFrame([("4545123412341234",), ("4545-1234",), ("12",), (None,)], "c string")
     got = [r[0] for r in df.select(g.mask_prefix(F.col("c"))).collect()]
     assert got == ["4545****", "4545****", "12****", None]
@@ -156,6 +159,7 @@ def test_credential_hashes_verify(spark):
 
 
 def test_bound_lookup_ignores_injection(spark):
+    # Made-up invoice lines.
     lines = spark.createDataFrame([("536365", 5), ("ABCD12", 10)], "invoice_no string, quantity int")
     # Made-up injection attempt: must match nothing.
     assert g.lookup(lines, "invoice_no", "' OR '1'='1").count() == 0
