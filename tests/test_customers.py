@@ -18,7 +18,7 @@ def staging_rows(spark, rows):
     return spark.createDataFrame(rows, STAGING_SCHEMA)
 
 
-# Invented customers covering the cleansing and ranking cases.
+# Made-up customers, invented for the test, covering the cleansing and ranking cases.
 SEED = [
     (1, 1, "101", "Ahmet  Yılmaz", "ahmet@mail.com", "05321234567", "1990-01-15", "2020-05-01", "E", "aktif"),
     (2, 1, "101", "Ahmet Yilmaz", "ahmet2@mail.com", "05321234567", "1990-01-15", "2020-05-01", "E", "aktif"),
