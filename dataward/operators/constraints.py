@@ -27,14 +27,14 @@ class TableConstraints:
     allowed: dict = field(default_factory=dict)
 
 
-def check_constraints(df: DataFrame, c: TableConstraints) -> DataFrame:
-    """One row per (key, rule) broken: ``not_null:<col>``, ``primary_key``,
-    ``unique:<col>``, ``length:<col>`` or ``check:<col>``.
+ROW_RULE_PREFIXES = ("not_null:", "length:", "check:")
+# Touched values above this count are not broadcast; the full check runs instead.
+MAX_BROADCAST_VALUES = 1_000_000
 
-    NULL passes CHECK, UNIQUE and length rules (NOT NULL reports it). A row
-    breaking several rules appears once per rule.
-    """
-    key = c.key
+
+def row_violations(df: DataFrame, c: TableConstraints) -> DataFrame:
+    """(key, rule) for the rules that each row can break on its own
+    (NOT NULL, length, CHECK): one projection, no shuffle."""
     row_rules = []
     for col in c.not_null:
         row_rules.append(F.when(F.col(col).isNull(), F.lit(f"not_null:{col}")))
@@ -42,30 +42,111 @@ def check_constraints(df: DataFrame, c: TableConstraints) -> DataFrame:
         row_rules.append(F.when(F.length(F.col(col)) > limit, F.lit(f"length:{col}")))
     for col, values in c.allowed.items():
         row_rules.append(F.when(~F.col(col).isin(list(values)), F.lit(f"check:{col}")))
-    by_row = df.select(
-        key, F.explode(F.filter(F.array(*row_rules), lambda r: r.isNotNull())).alias("rule")
+    return df.select(c.key, F.explode(F.filter(F.array(*row_rules), lambda r: r.isNotNull())).alias("rule"))
+
+
+def primary_key_violations(df: DataFrame, c: TableConstraints) -> DataFrame:
+    """(key, 'primary_key') for every non-NULL key held by more than one row."""
+    return (
+        df.where(F.col(c.key).isNotNull())
+        .groupBy(c.key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .select(c.key, F.lit("primary_key").alias("rule"))
     )
 
-    primary = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+
+def unique_violations(df: DataFrame, c: TableConstraints, col: str) -> DataFrame:
+    """(key, 'unique:<col>') for every row whose non-NULL ``col`` value is
+    shared with another row (counted by aggregation, then a semi join)."""
+    shared = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(col)
         .agg(F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select(key, F.lit("primary_key").alias("rule"))
+        .select(col)
     )
+    return df.join(shared, col, "left_semi").select(c.key, F.lit(f"unique:{col}").alias("rule"))
 
-    parts = [by_row, primary]
-    for col in c.unique:
-        shared = (
-            df.where(F.col(col).isNotNull())
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1")
-            .select(col)
-        )
-        parts.append(df.join(shared, col, "left_semi").select(key, F.lit(f"unique:{col}").alias("rule")))
 
+def _union_distinct(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def check_constraints(df: DataFrame, c: TableConstraints) -> DataFrame:
+    """One row per (key, rule) broken: ``not_null:<col>``, ``primary_key``,
+    ``unique:<col>``, ``length:<col>`` or ``check:<col>``.
+
+    NULL passes CHECK, UNIQUE and length rules (NOT NULL reports it). A row
+    breaking several rules appears once per rule.
+    """
+    parts = [row_violations(df, c), primary_key_violations(df, c)]
+    parts += [unique_violations(df, c, col) for col in c.unique]
+    return _union_distinct(parts)
+
+
+def check_after_upsert(
+    previous: DataFrame,
+    previous_report: DataFrame,
+    changes: DataFrame,
+    merged: DataFrame,
+    c: TableConstraints,
+    broadcast_limit: int = MAX_BROADCAST_VALUES,
+) -> DataFrame:
+    """The report of ``merged`` (``previous`` upserted with ``changes``),
+    computed from the report of ``previous`` instead of the whole table.
+
+    Rows that were not replaced keep their row and key rules. A UNIQUE
+    value's holders can only change if a changed row has it now or had it
+    before, so only those touched values are recounted: they are collected
+    into a set, broadcast when it has at most ``broadcast_limit`` values
+    (checked), and ``merged`` is filtered against it map-side, so the table is
+    never shuffled by the unique column. The full :func:`check_constraints`
+    runs instead when the set is larger, or when keys are NULL or duplicated
+    (in ``changes`` or in the previous report), where rows cannot be told
+    apart by key.
+    """
+    key = c.key
+    report = previous_report.select(key, "rule")
+    unsafe_report = report.where(F.col(key).isNull() | (F.col("rule") == "primary_key")).limit(1).count()
+    unsafe_changes = (
+        changes.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNull() | (F.col("n") > 1)).limit(1).count()
+    )
+    if unsafe_report or unsafe_changes:
+        return check_constraints(merged, c)
+
+    changed_keys = changes.select(key).distinct()
+    kept = report.join(changed_keys, key, "left_anti")
+    # Keys are unique and non-NULL on both sides, so the upsert adds no
+    # primary-key violation; kept rows keep their row rules.
+    parts = [row_violations(changes, c), kept.where(_is_row_rule())]
+    replaced = previous.join(changed_keys, key, "left_semi")
+    for col in c.unique:
+        touched = (
+            changes.select(col).unionByName(replaced.select(col)).where(F.col(col).isNotNull()).distinct()
+        )
+        if touched.count() > broadcast_limit:
+            return check_constraints(merged, c)
+        touched = F.broadcast(touched)
+        holders = merged.select(key, col).join(touched, col, "left_semi")
+        parts.append(unique_violations(holders, c, col))
+        rule = f"unique:{col}"
+        untouched = (
+            kept.where(F.col("rule") == rule)
+            .join(previous.select(key, col), key)
+            .join(touched, col, "left_anti")
+            .select(key, "rule")
+        )
+        parts.append(untouched)
+    return _union_distinct(parts)
+
+
+def _is_row_rule():
+    """Whether a report row's rule is one a row breaks on its own."""
+    cond = F.lit(False)
+    for prefix in ROW_RULE_PREFIXES:
+        cond = cond | F.col("rule").startswith(prefix)
+    return cond

@@ -45,14 +45,15 @@ from dataward.functions.cleanse import (
 )
 from dataward.functions.text import is_blank
 from dataward.operators.components import connected_components
-from dataward.operators.constraints import TableConstraints, check_constraints
+from dataward.operators.constraints import TableConstraints, check_after_upsert, check_constraints
 from dataward.operators.dedup import flag_winners, pick_winners
 from dataward.operators.ids import with_increasing_ids
 from dataward.operators.keys import upsert
-from dataward.operators.relational import attach_scalar, top_k
+from dataward.operators.layout import file_count_for
 from dataward.operators.quality import compare_profiles, production_measures, profile, staging_measures
+from dataward.operators.relational import attach_scalar, top_k
 from dataward.session import new_run_dir
-from dataward.operators.layout import file_count_for
+from dataward.sources import files
 from dataward.sources.tables import STAGING_TEXT_COLUMNS, read_table, table_path
 from dataward.sources.versions import AppendLog, VersionedTable
 
@@ -64,6 +65,8 @@ REASON_MISSING_NAME = "Ad Soyad alanı boş (NULL)"
 REASON_DUPLICATE = "Mükerrer Kayıt (Deduplicated)"
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
+# Stored size of the previous table version above which constraint reports are derived incrementally.
+INCREMENTAL_CHECK_BYTES = 256 * 1024 * 1024
 
 CUSTOMER_SCHEMA = T.StructType(
     [
@@ -193,6 +196,7 @@ class CustomerLoader:
         as_of: str = DEFAULT_AS_OF,
         block_on_email_collision: bool = False,
         buckets: int | None = None,
+        incremental_check_bytes: int = INCREMENTAL_CHECK_BYTES,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -200,6 +204,7 @@ class CustomerLoader:
         self.as_of = as_of
         self.block_on_email_collision = block_on_email_collision
         self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.incremental_check_bytes = incremental_check_bytes
         self.table = VersionedTable(spark, f"{root}/customers", CUSTOMER_SCHEMA, "customer_id", self.buckets)
         self.discards = AppendLog(spark, f"{root}/discards", DISCARD_SCHEMA)
         self.violations = AppendLog(spark, f"{root}/violations", VIOLATION_SCHEMA)
@@ -261,12 +266,27 @@ class CustomerLoader:
         return self.table.publish(folder, {"batch_id": batch_id, "violations": checked})
 
     def _stage_version(self, classified: DataFrame, batch_id: int) -> tuple[str, str]:
-        """Write the upserted table and its constraint report; neither is published yet."""
+        """Write the upserted table and its constraint report; neither is published yet.
+
+        Once the table is large (``incremental_check_bytes`` stored), the
+        report is derived from the previous version's report and the batch
+        (see :func:`check_after_upsert`), so a batch does not shuffle the
+        whole table to recheck uniqueness; below that the full check, a few
+        small shuffles, is cheaper than the extra jobs.
+        """
         # Winners are hash-partitioned like the table's buckets, so the upsert
         # moves only them and every task writes files of a single bucket.
         winners = cleanse(classified.where("is_winner"), self.profile).repartition(self.buckets, "customer_id")
+        previous = self.table.latest()
         folder = self.table.stage(upsert(self.table.read_or_empty(), winners, ["customer_id"]))
-        report = check_constraints(self.table.read_staged(folder), CUSTOMER_CONSTRAINTS).withColumn("batch_id", F.lit(batch_id))
+        merged = self.table.read_staged(folder)
+        if previous is None or files.stored_bytes(self.spark, self.table.path_of(previous)) < self.incremental_check_bytes:
+            report = check_constraints(merged, CUSTOMER_CONSTRAINTS)
+        else:
+            report = check_after_upsert(
+                self.table.read(previous["version"]), self.violations_of(previous), winners, merged, CUSTOMER_CONSTRAINTS
+            )
+        report = report.withColumn("batch_id", F.lit(batch_id))
         checked = self.violations.stage(report)
         self.violations.publish(checked, {"batch_id": batch_id, "folder_checked": folder})
         return folder, checked

@@ -358,3 +358,38 @@ def test_merge_candidates_brute_force(spark, odd):
         for i in ids:
             want[i] = (cl, common, names[i] == common, len(ids))
     assert {i: (r.cluster_id, r.common_name, r.matches_common, r.cluster_ids) for i, r in got.items()} == want
+
+
+@pytest.mark.parametrize("where", ["odd", "sf01"])
+def test_incremental_reports_equal_full_checks(spark, request, where):
+    data_dir = request.getfixturevalue(where)
+    staging = spark.read.schema(STAGING_SCHEMA).parquet(f"{data_dir}/customer_staging.parquet")
+    loader = c.CustomerLoader(spark, new_run_dir(spark, "incremental_reports"), incremental_check_bytes=0)
+    loader.load(staging)
+    for entry in loader.table.commits():
+        got = sorted(tuple(r) for r in loader.violations_of(entry).select("customer_id", "rule").collect())
+        want = sorted(tuple(r) for r in c.check_constraints(loader.table.read(entry["version"]), c.CUSTOMER_CONSTRAINTS).collect())
+        assert got == want, entry
+
+
+def test_check_after_upsert_cases(spark):
+    from dataward.operators.constraints import check_after_upsert
+    from dataward.operators.keys import upsert
+
+    def table(rows):
+        return spark.createDataFrame(
+            [(i, "N", e, "+905321234567", dt.date(2000, 1, 1), dt.date(2020, 1, 1), g, "Aktif") for i, e, g in rows],
+            c.CUSTOMER_SCHEMA,
+        )
+
+    # Made-up customers: 1 and 2 share a@x, 3 and 4 share b@x, 5 has a bad gender.
+    previous = table([(1, "a@x", "Erkek"), (2, "a@x", "Erkek"), (3, "b@x", "Kadın"), (4, "b@x", "Erkek"), (5, "c@x", "X")])
+    previous_report = c.check_constraints(previous, c.CUSTOMER_CONSTRAINTS)
+    # 2 moves away from a@x (resolving it), 6 joins b@x, 5 is fixed, 7 is new and unique.
+    changes = table([(2, "z@x", "Erkek"), (6, "b@x", "Kadın"), (5, "c@x", "Kadın"), (7, "d@x", "Kadın")])
+    merged = upsert(previous, changes, ["customer_id"])
+    full = sorted(tuple(r) for r in c.check_constraints(merged, c.CUSTOMER_CONSTRAINTS).collect())
+    for limit in (1_000_000, 0):  # broadcast path, then the fallback
+        got = check_after_upsert(previous, previous_report, changes, merged, c.CUSTOMER_CONSTRAINTS, broadcast_limit=limit)
+        assert sorted(tuple(r) for r in got.collect()) == full
+    assert full == [(3, "unique:email"), (4, "unique:email"), (6, "unique:email")]
