@@ -118,8 +118,12 @@ def partition_by_month(df: DataFrame, column: str, path: str, month_column: str,
     balanced, contiguous ranges (Spark samples the column to choose the
     bounds), so each task writes into one or two month folders and no task
     ever receives a whole month, however large a month is. Sorting within a
-    task keeps each file's row groups tight in time as well.
+    task keeps each file's row groups tight in time as well; for a
+    ``timestamp_ntz`` column the files also carry the skip key of
+    :func:`cluster_by`, so a range covering part of a month skips row groups.
     """
+    if dict(df.dtypes)[column] == "timestamp_ntz":
+        df = df.withColumn(skip_key(column), epoch_micros(column))
     (
         df.withColumn(month_column, month_label(column))
         .repartitionByRange(num_files, F.col(column).asc_nulls_last())
@@ -156,9 +160,14 @@ def read_month_range(
     A filter on the timestamp alone does not prune a derived month folder, so
     the month predicate is added explicitly; only overlapping folders are listed.
     """
-    full = T.StructType(schema.fields + [T.StructField(month_column, T.StringType(), True)])
-    df = spark.read.schema(full).parquet(path)
-    return in_time_range(df.where(F.col(month_column).isin(months_between(start, end))), column, start, end)
+    key = skip_key(column)
+    full = T.StructType(
+        schema.fields + [T.StructField(key, T.LongType(), True), T.StructField(month_column, T.StringType(), True)]
+    )
+    df = spark.read.schema(full).parquet(path).where(F.col(month_column).isin(months_between(start, end)))
+    if isinstance(schema[column].dataType, T.TimestampNTZType):
+        df = df.where((F.col(key) >= F.lit(micros_of(start))) & (F.col(key) < F.lit(micros_of(end))))
+    return in_time_range(df, column, start, end).drop(key)
 
 
 def column_statistics(df: DataFrame) -> DataFrame:

@@ -111,3 +111,18 @@ def test_epoch_micros_is_time_zone_free(spark):
         assert df.select(layout.epoch_micros("t")).first()[0] == before == layout.micros_of("2016-01-01 00:00:00.000007")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_month_copy_skips_within_a_month(spark, sf01):
+    from dataward.session import new_run_dir
+    from tests.oracle import duckdb_rows
+
+    path = new_run_dir(spark, "month_skip")
+    source = spark.read.schema(SCHEMAS["trips"]).parquet(f"{sf01}/trips.parquet")
+    layout.partition_by_month(source, "pickup_datetime", path, "pickup_month", 8)
+    start, end = "2016-02-10 00:00:00", "2016-02-12 00:00:00"
+    df = layout.read_month_range(spark, path, SCHEMAS["trips"], "pickup_datetime", "pickup_month", start, end)
+    want = duckdb_rows(sf01, f"SELECT count(*) FROM trips WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'")[0][0]
+    assert df.count() == want
+    month = layout.read_month_range(spark, path, SCHEMAS["trips"], "pickup_datetime", "pickup_month", "2016-02-01 00:00:00", "2016-03-01 00:00:00")
+    assert _scan_rows(df.select(*SCHEMAS["trips"].fieldNames())) < _scan_rows(month)
