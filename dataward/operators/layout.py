@@ -84,6 +84,14 @@ def cluster_by(df: DataFrame, column: str, path: str, num_files: int) -> str:
     return path
 
 
+def near_range(key: str, start: str, end: str) -> Column:
+    """Skip-key predicate for ``[start, end)``. A file written without the key
+    reads it as NULL, so NULL passes and the exact timestamp predicate
+    decides; row groups without NULLs are still skipped by their min/max."""
+    c = F.col(key)
+    return c.isNull() | ((c >= F.lit(micros_of(start))) & (c < F.lit(micros_of(end))))
+
+
 def read_time_range(spark: SparkSession, path: str, schema: T.StructType, column: str, start: str, end: str) -> DataFrame:
     """Read ``[start, end)`` of ``column`` from a copy written by
     :func:`cluster_by`: the stored range key lets Parquet skip every row group
@@ -91,8 +99,7 @@ def read_time_range(spark: SparkSession, path: str, schema: T.StructType, column
     key = skip_key(column)
     full = T.StructType(schema.fields + [T.StructField(key, T.LongType(), True)])
     df = spark.read.schema(full).parquet(path)
-    near = df.where((F.col(key) >= F.lit(micros_of(start))) & (F.col(key) < F.lit(micros_of(end))))
-    return in_time_range(near, column, start, end).select(*schema.fieldNames())
+    return in_time_range(df.where(near_range(key, start, end)), column, start, end).select(*schema.fieldNames())
 
 
 def block_ranges(spark: SparkSession, path: str, column: str, schema: T.StructType | None = None) -> DataFrame:
@@ -166,7 +173,7 @@ def read_month_range(
     )
     df = spark.read.schema(full).parquet(path).where(F.col(month_column).isin(months_between(start, end)))
     if isinstance(schema[column].dataType, T.TimestampNTZType):
-        df = df.where((F.col(key) >= F.lit(micros_of(start))) & (F.col(key) < F.lit(micros_of(end))))
+        df = df.where(near_range(key, start, end))
     return in_time_range(df, column, start, end).drop(key)
 
 

@@ -126,3 +126,14 @@ def test_month_copy_skips_within_a_month(spark, sf01):
     assert df.count() == want
     month = layout.read_month_range(spark, path, SCHEMAS["trips"], "pickup_datetime", "pickup_month", "2016-02-01 00:00:00", "2016-03-01 00:00:00")
     assert _scan_rows(df.select(*SCHEMAS["trips"].fieldNames())) < _scan_rows(month)
+
+
+def test_month_reader_on_a_copy_without_skip_key(spark, sf01):
+    from dataward.session import new_run_dir
+    from tests.oracle import assert_same_rows
+
+    path = new_run_dir(spark, "month_plain")
+    source = spark.read.schema(SCHEMAS["trips"]).parquet(f"{sf01}/trips.parquet")
+    source.withColumn("pickup_month", layout.month_label("pickup_datetime")).write.partitionBy("pickup_month").parquet(path)
+    df = layout.read_month_range(spark, path, SCHEMAS["trips"], "pickup_datetime", "pickup_month", trips.RANGE_START, trips.RANGE_END)
+    assert_same_rows(df.select(*SCHEMAS["trips"].fieldNames()), sf01, trips.TRIPS_IN_RANGE_SQL)
