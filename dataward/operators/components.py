@@ -37,16 +37,25 @@ def connected_components(
         return spark.read.parquet(f"{work}/{name}")
 
     e = saved(edges.select(node, token).where(F.col(node).isNotNull() & F.col(token).isNotNull()).distinct(), "edges")
-    labels = saved(e.select(node).distinct().withColumn(label, F.col(node)), "labels-0")
-    total = _label_sum(labels, label)
+    labels = None
+    total = None
     rounds = 0
     while True:
         rounds += 1
-        token_min = e.join(labels, node).groupBy(token).agg(F.min(label).alias("_t"))
+        if labels is None:
+            # First round: every node is its own label, so a token's smallest
+            # label is its smallest node and no starting table is needed.
+            token_min = e.groupBy(token).agg(F.min(node).alias("_t"))
+        else:
+            token_min = e.join(labels, node).groupBy(token).agg(F.min(label).alias("_t"))
         node_min = e.join(token_min, token).groupBy(node).agg(F.min("_t").alias("_n"))
-        stepped = labels.join(node_min, node, "left").select(
-            node, F.least(F.col(label), F.coalesce("_n", F.col(label))).alias(label)
-        )
+        if labels is None:
+            # Each node's own token groups include it, so _n never exceeds it.
+            stepped = node_min.select(node, F.col("_n").alias(label))
+        else:
+            stepped = labels.join(node_min, node, "left").select(
+                node, F.least(F.col(label), F.coalesce("_n", F.col(label))).alias(label)
+            )
         parent = stepped.select(F.col(node).alias("_p"), F.col(label).alias("_pl"))
         jumped = stepped.join(parent, stepped[label] == parent["_p"], "left").select(
             node, F.least(F.col(label), F.coalesce("_pl", F.col(label))).alias(label)
@@ -54,7 +63,7 @@ def connected_components(
         labels = saved(jumped, f"labels-{rounds}")
         # Labels never increase, so an unchanged sum means no label changed.
         new_total = _label_sum(labels, label)
-        if new_total == total:
+        if total is not None and new_total == total:
             return labels
         total = new_total
 
