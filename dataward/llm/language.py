@@ -20,6 +20,10 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 60, 2_000
 # Characters compressed at a time, so that the dictionary helps all along a long text.
 BLOCK = 4_000
 MIN_MARGIN = 0.02
+# Matches from three bytes on, as short as word endings, tell languages apart best.
+SETTINGS = zstandard.ZstdCompressionParameters(
+    window_log=19, hash_log=17, chain_log=17, search_log=3, min_match=3, strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False
+)
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -51,8 +55,8 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
     out = []
     for lang, text in dictionaries:
         sample = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        sample.precompute_compress(level=3)
-        out.append((lang, zstandard.ZstdCompressor(dict_data=sample, write_content_size=False, write_dict_id=False)))
+        sample.precompute_compress(compression_params=SETTINGS)
+        out.append((lang, zstandard.ZstdCompressor(dict_data=sample, compression_params=SETTINGS)))
     return out
 
 
