@@ -34,13 +34,14 @@ WORD_MIN_WORDS, WORD_DISTANCE = 100, 0.19
 
 
 def character_histogram(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``chars``: the characters of each class."""
+    """``docs`` with ``chars``, the characters of each class, and ``rare``, the
+    text without letters, digits, white space and punctuation."""
     left, sizes = docs.withColumn("_left0", F.coalesce(F.col(text), F.lit(""))), []
     for i, pattern in enumerate(CHARACTER_CLASSES):
         left = left.withColumn(f"_left{i + 1}", F.regexp_replace(f"_left{i}", pattern, ""))
         sizes.append(F.length(f"_left{i}") - F.length(f"_left{i + 1}"))
     last = f"_left{len(CHARACTER_CLASSES)}"
-    left = left.withColumn("chars", F.array(*sizes, F.length(last)))
+    left = left.withColumn("chars", F.array(*sizes, F.length(last))).withColumn("rare", F.col(f"_left{len(CHARACTER_CLASSES) - 1}"))
     return left.drop(*[f"_left{i}" for i in range(len(CHARACTER_CLASSES) + 1)])
 
 
@@ -128,7 +129,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         character_histogram(docs.select(F.struct(*docs.columns).alias("doc"), "lang", "text"))
         .withColumn("words", words(F.col("text")))
         .withColumn("lines", lines)
-        .withColumn("n_symbols", F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")))
+        .withColumn("n_symbols", F.length("rare") - F.length(F.regexp_replace("rare", "[#*$%&|<>]+", "")))
         .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     )
     # Hashes of two, four and five words in a row; the last four of each array reach past the end.
@@ -174,7 +175,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without those that fail; other rows and all columns stay as they are."""
-    return judge_documents(docs).where("kept").select("doc.*")
+    judged = judge_documents(docs)
+    # A filter would be pushed below the counts and compute them all again. Exploding no or one document isn't.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("doc"))).alias("doc")).select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
