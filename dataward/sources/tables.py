@@ -138,7 +138,7 @@ def read_table(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Read table ``name`` as a file stream with its declared schema.
 
@@ -148,7 +148,5 @@ def stream_table(
     path = table_path(data_dir, name)
     if not files.is_dir(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -1,10 +1,12 @@
 """Customer staging as a stream: incremental loads and per-batch quality profiles.
 
-Both jobs use ``foreachBatch``. Spark's checkpoint records which input files
-each micro-batch consumed; the sinks below record which staging batches they
-finished. A micro-batch replayed after a crash (``foreachBatch`` is
-at-least-once) therefore finds its batches already done and changes nothing,
-which makes the whole job exactly-once.
+A staging batch may span many files, which arrive in any order and in several
+micro-batches, and one file may hold rows of several batches. The stream
+therefore only collects: each micro-batch's rows are appended once to a log of
+arrivals, whose commit records name the epoch, so an epoch replayed after a
+crash changes nothing. Batches are then applied when the caller says that they
+are complete: because the stream has caught up with a finished folder, or
+because the source has closed them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dataward.operators.quality import profile, staging_measures
 from dataward.plans.customers import DISCARD_COLUMNS, CustomerLoader, buckets_for
 from dataward.session import new_run_dir
-from dataward.sources.tables import stream_table
+from dataward.sources.tables import SCHEMAS, stream_table
 from dataward.sources.versions import AppendLog
 
 PROFILE_SCHEMA = T.StructType(
@@ -39,34 +41,47 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def _batch_ids(micro_batch: DataFrame) -> list[int]:
-    # The staging batches present in one micro-batch: a handful of ids, not data.
-    return sorted(r[0] for r in micro_batch.select("batch_id").distinct().collect())
+def start_arrivals(stream: DataFrame, arrivals: AppendLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each micro-batch's rows to ``arrivals``, once per epoch."""
 
+    def collect(micro_batch: DataFrame, epoch_id: int) -> None:
+        latest = arrivals.latest()
+        if latest is None or latest["epoch"] < epoch_id:
+            arrivals.append(micro_batch, {"epoch": epoch_id})
 
-def start_customer_load(stream: DataFrame, loader: CustomerLoader, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply each arriving staging batch, in ascending ``batch_id``, with
-    ``loader``; a batch the loader has already committed is skipped."""
-
-    def apply(micro_batch: DataFrame, epoch_id: int) -> None:
-        micro_batch.persist()
-        try:
-            for b in _batch_ids(micro_batch):
-                loader.apply_batch(micro_batch.where(F.col("batch_id") == b), b)
-        finally:
-            micro_batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(collect).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_customer_stream(spark: SparkSession, data_dir: str) -> CustomerLoader:
+def load_arrived(loader: CustomerLoader, arrivals: AppendLog, complete: list[int] | None = None) -> None:
+    """Apply the ``complete`` batches (all that arrived, by default) in
+    ascending order; batches the loader has already committed are skipped."""
+    loader.load(arrivals.read(), complete)
+
+
+def profile_arrived(log: AppendLog, arrivals: AppendLog, complete: list[int] | None = None) -> None:
+    """Profile each ``complete`` batch (all that arrived, by default) once and
+    append the profiles to ``log``."""
+    rows = arrivals.read()
+    if complete is not None:
+        rows = rows.where(F.col("batch_id").isin(complete))
+    new = profile(rows, staging_measures(), ["batch_id"]).join(log.read().select("batch_id"), "batch_id", "left_anti")
+    log.append(new.select(*[F.col(f.name).cast(f.dataType) for f in PROFILE_SCHEMA.fields]))
+
+
+def _collect_staging(spark: SparkSession, data_dir: str, root: str) -> AppendLog:
     """Consume ``customer_staging`` as a stream until it is caught up."""
+    arrivals = AppendLog(spark, f"{root}/arrivals", SCHEMAS["customer_staging"])
+    start_arrivals(stream_table(spark, data_dir, "customer_staging"), arrivals, f"{root}/checkpoint").awaitTermination()
+    return arrivals
+
+
+def run_customer_stream(spark: SparkSession, data_dir: str) -> CustomerLoader:
+    """Stream ``customer_staging`` in and apply its batches."""
     root = new_run_dir(spark, "customer_stream")
     loader = CustomerLoader(spark, f"{root}/state", buckets=buckets_for(spark, data_dir))
-    stream = stream_table(spark, data_dir, "customer_staging", max_files_per_trigger=1)
-    start_customer_load(stream, loader, f"{root}/checkpoint").awaitTermination()
+    load_arrived(loader, _collect_staging(spark, data_dir, root))
     return loader
 
 
@@ -82,31 +97,9 @@ def customer_stream_discard_log(spark: SparkSession, data_dir: str) -> DataFrame
     return run_customer_stream(spark, data_dir).discards.read().select(*DISCARD_COLUMNS)
 
 
-def start_profile_stream(stream: DataFrame, log: AppendLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Profile each arriving staging batch once and append it to ``log``.
-    A batch must arrive whole within one micro-batch (its files together)."""
-
-    def apply(micro_batch: DataFrame, epoch_id: int) -> None:
-        done = {c.get("batch_id") for c in log.commits()}
-        micro_batch.persist()
-        try:
-            for b in _batch_ids(micro_batch):
-                if b in done:
-                    continue
-                rows = profile(micro_batch.where(F.col("batch_id") == b), staging_measures(), ["batch_id"])
-                log.append(rows.select(*[F.col(f.name).cast(f.dataType) for f in PROFILE_SCHEMA.fields]), {"batch_id": b})
-        finally:
-            micro_batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def customer_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch staging quality profiles maintained as the batches stream in."""
+    """Per-batch staging quality profiles of the batches that streamed in."""
     root = new_run_dir(spark, "customer_profile_stream")
     log = AppendLog(spark, f"{root}/profiles", PROFILE_SCHEMA)
-    stream = stream_table(spark, data_dir, "customer_staging", max_files_per_trigger=1)
-    start_profile_stream(stream, log, f"{root}/checkpoint").awaitTermination()
+    profile_arrived(log, _collect_staging(spark, data_dir, root))
     return log.read()

@@ -41,7 +41,7 @@ def start_backup_streams(runs: DataFrame, root: str, available_now: bool = True)
 def backup_failure_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``backup_runs`` as a stream; return the alerts written."""
     root = new_run_dir(spark, "backup_alert_stream")
-    runs = stream_table(spark, data_dir, "backup_runs", max_files_per_trigger=1)
+    runs = stream_table(spark, data_dir, "backup_runs")
     queries = start_backup_streams(runs, root)
     for q in queries:
         q.awaitTermination()
@@ -68,7 +68,7 @@ def start_access_streams(log: DataFrame, root: str, available_now: bool = True)
 def access_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume ``statement_log`` as a stream; return the allowed/denied labels written."""
     root = new_run_dir(spark, "access_audit_stream")
-    log = stream_table(spark, data_dir, "statement_log", max_files_per_trigger=1)
+    log = stream_table(spark, data_dir, "statement_log")
     queries = start_access_streams(log, root)
     for q in queries:
         q.awaitTermination()

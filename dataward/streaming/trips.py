@@ -42,6 +42,6 @@ def trip_range_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     after the whole stream has been consumed."""
     root = new_run_dir(spark, "trip_average_stream")
     table = VersionedTable(spark, f"{root}/averages")
-    stream = stream_table(spark, data_dir, "trips", max_files_per_trigger=1)
+    stream = stream_table(spark, data_dir, "trips")
     start_range_average(stream, table, f"{root}/checkpoint").awaitTermination()
     return table.read()

@@ -18,29 +18,29 @@ def staging_rows(spark, rows):
     return spark.createDataFrame(rows, STAGING_SCHEMA)
 
 
-# Made-up customers, invented for the test, covering the cleansing and ranking cases.
+# People, addresses and numbers made up for these tests.
 SEED = [
-    (1, 1, "101", "Ahmet  Yılmaz", "ahmet@mail.com", "05321234567", "1990-01-15", "2020-05-01", "E", "aktif"),
-    (2, 1, "101", "Ahmet Yilmaz", "ahmet2@mail.com", "05321234567", "1990-01-15", "2020-05-01", "E", "aktif"),
-    (3, 1, "102", "ayşe kaya", "AYSE@Mail.com", "+90 542 987 65 43", "25.10.1995", "2021/03/04", "Kadin", "Pasif"),
-    (4, 1, "103", "Mehmet Demir", None, "5551112233", "1988/12/03", "bad", "m", "x"),
-    (5, 1, "103", "Mehmet Demir", "mehmet@mail.com", "123", "1988/12/03", "2019-01-01", "m", "aktif"),
-    (6, 1, "104", "  ÖMER  ÇALIŞKAN ", "omer-at-mail", "12345", "1980-02-30", "2026.01.18", None, None),
-    (7, 1, "104", "Ömer Çalışkan", None, "0532 111 22 33", "gecersiz_tarih", "2026.99.99", "k", "pasif"),
-    (8, 1, None, "Nobody", "n@mail.com", "05320000000", None, None, None, None),
-    (9, 1, "105", None, "x@mail.com", "05320000001", None, None, None, None),
-    (10, 1, "106", "   ", "y@mail.com", "05320000002", None, None, None, None),
-    (11, 1, "A123", "Letters Id", "z@mail.com", "05320000003", None, None, None, None),
-    (12, 1, "07", "Seven Zero", "seven@mail.com", None, "04/28/1983", "15-08-1994", "Kadın", "aktif_uye"),
-    (13, 1, " 7 ", "Seven Padded", None, None, None, None, "FEMALE", "PASIF"),
-    (14, 1, "108", "İpek Işık", " padded@mail.com", "905051112233", "1970-01-01", "2020-01-01", "f", "AKTIF"),
-    (15, 1, "109", "jean-luc o'neil", "JL@mail.com\n", "(0532) 765-43-21 ext", "1970-01-01\n", "2020-01-01", "erkek", "aktif"),
-    (19, 1, "120", "Early Mail", "early@mail.com", None, None, None, None, None),
-    (20, 1, "120", "Early Mail", None, "05321112233", None, None, None, None),  # later, but no '@'
-    (21, 1, "121", "Early Phone", None, "0532 999 88 77", None, None, None, None),
-    (22, 1, "121", "Early Phone", "no-at-sign", "123", None, None, None, None),  # later, short phone
-    (16, 2, "101", "Ahmet Yılmaz", None, None, None, None, "e", "pasif"),
-    (17, 2, "110", "New Person", "new@mail.com", "05330000000", "2000-01-01", "2024-01-01", "k", "aktif"),
+    (1, 1, "401", "Selin  Aktaş", "selin@posta.com", "05367418529", "1984-09-30", "2017-02-11", "K", "aktif"),
+    (2, 1, "401", "Selin Aktas", "s.aktas@posta.com", "05367418529", "1984-09-30", "2017-02-11", "K", "aktif"),
+    (3, 1, "402", "defne ulusoy", "DEFNE@Posta.com", "+90 543 618 27 39", "07.11.1987", "2018/06/21", "Kadin", "Pasif"),
+    (4, 1, "403", "Kerem Tunca", None, "5447203816", "1979/08/23", "soon", "m", "x"),
+    (5, 1, "403", "Kerem Tunca", "kerem@posta.com", "77", "1979/08/23", "2015-10-05", "m", "aktif"),
+    (6, 1, "404", "  ÜLKÜ  AKINCI ", "ulku-posta", "40 17", "1996-02-31", "2023.11.09", None, None),
+    (7, 1, "404", "Ülkü Akıncı", None, "0546 802 93 15", "unknown", "2023.40.40", "k", "pasif"),
+    (8, 1, None, "Without Id", "w@posta.com", "05361900001", None, None, None, None),
+    (9, 1, "405", None, "v@posta.com", "05361900002", None, None, None, None),
+    (10, 1, "406", "   ", "u@posta.com", "05361900003", None, None, None, None),
+    (11, 1, "B77", "Letter Id", "t@posta.com", "05361900004", None, None, None, None),
+    (12, 1, "09", "Nine Zero", "nine@posta.com", None, "09/17/1971", "22-03-2012", "Kadın", "aktif_uye"),
+    (13, 1, " 9 ", "Nine Padded", None, None, None, None, "FEMALE", "PASIF"),
+    (14, 1, "408", "İdil Ilgaz", " idil@posta.com", "905067391482", "1992-12-12", "2014-04-14", "f", "AKTIF"),
+    (15, 1, "409", "anne-marie d'arc", "AM@posta.com\n", "(0547) 316-82-05 ext", "1992-12-12\n", "2014-04-14", "erkek", "aktif"),
+    (19, 1, "420", "Early Mail", "early@posta.com", None, None, None, None, None),
+    (20, 1, "420", "Early Mail", None, "05368812244", None, None, None, None),  # later, but no '@'
+    (21, 1, "421", "Early Phone", None, "0536 404 17 26", None, None, None, None),
+    (22, 1, "421", "Early Phone", "no-at-sign", "77", None, None, None, None),  # later, short phone
+    (16, 2, "401", "Selin Aktaş", None, None, None, None, "k", "pasif"),
+    (17, 2, "410", "Second Batch", "second@posta.com", "05361900005", "2001-07-08", "2022-09-10", "k", "aktif"),
     (18, 2, None, None, None, None, None, None, None, None),
 ]
 
@@ -61,22 +61,22 @@ def test_cleansing_rules(spark):
             cleanse.map_status(F.col("status")).alias("status"),
         ).collect()
     }
-    assert out[1].name == "Ahmet Yılmaz" and out[1].phone == "+905321234567"
-    assert out[3].email == "ayse@mail.com" and out[3].phone == "+905429876543" and out[3].gender == "Kadın"
-    assert out[3].birth == dt.date(1995, 10, 25) and out[3].reg == dt.date(2021, 3, 4)
-    assert out[4].reg == dt.date(2026, 1, 1) and out[4].status == "Aktif" and out[4].phone == "+905551112233"
-    assert out[6].name == "Ömer Çalişkan" and out[6].phone == "+900000000000"
-    assert out[6].email == "omercaliskan@kutuphane.com"
+    assert out[1].name == "Selin Aktaş" and out[1].phone == "+905367418529"
+    assert out[3].email == "defne@posta.com" and out[3].phone == "+905436182739" and out[3].gender == "Kadın"
+    assert out[3].birth == dt.date(1987, 11, 7) and out[3].reg == dt.date(2018, 6, 21)
+    assert out[4].reg == dt.date(2026, 1, 1) and out[4].status == "Aktif" and out[4].phone == "+905447203816"
+    assert out[6].name == "Ülkü Akinci" and out[6].phone == "+900000000000"
+    assert out[6].email == "ulkuakinci@kutuphane.com"
     assert out[6].birth == dt.date(1900, 1, 1) and out[6].reg == dt.date(2026, 1, 1)
     assert (out[6].gender, out[6].status) == ("Erkek", "Aktif")
     assert out[7].birth == dt.date(1900, 1, 1) and out[7].reg == dt.date(2026, 1, 1)
-    assert out[11].id is None and out[12].id == 7 and out[13].id == 7
-    assert out[12].birth == dt.date(1983, 4, 28) and out[12].reg == dt.date(1994, 8, 15)
+    assert out[11].id is None and out[12].id == 9 and out[13].id == 9
+    assert out[12].birth == dt.date(1971, 9, 17) and out[12].reg == dt.date(2012, 3, 22)
     assert (out[12].gender, out[12].status) == ("Kadın", "Aktif")
     assert (out[13].gender, out[13].status) == ("Kadın", "Pasif")
-    assert out[14].email == "ipekisik@kutuphane.com" and out[14].phone == "+905051112233"
-    assert out[15].name == "Jean-Luc O'Neil" and out[15].email == "jean-luco'neil@kutuphane.com"
-    assert out[15].phone == "+905327654321" and out[15].birth == dt.date(1900, 1, 1)
+    assert out[14].email == "idililgaz@kutuphane.com" and out[14].phone == "+905067391482"
+    assert out[15].name == "Anne-Marie D'Arc" and out[15].email == "anne-maried'arc@kutuphane.com"
+    assert out[15].phone == "+905473168205" and out[15].birth == dt.date(1900, 1, 1)
 
 
 def test_cleaning_is_idempotent(spark):
@@ -100,7 +100,7 @@ def test_batch_classification(spark):
     assert rows[8].discard_reason == c.REASON_MISSING_ID
     assert rows[11].discard_reason == c.REASON_MISSING_ID
     assert rows[9].discard_reason == c.REASON_MISSING_NAME and rows[10].discard_reason == c.REASON_MISSING_NAME
-    assert rows[12].is_winner and rows[13].discard_reason == c.REASON_DUPLICATE  # '07' and ' 7 ' collide
+    assert rows[12].is_winner and rows[13].discard_reason == c.REASON_DUPLICATE  # '09' and ' 9 ' collide
     assert rows[19].is_winner and not rows[20].is_winner  # an earlier row wins on e-mail
     assert rows[21].is_winner and not rows[22].is_winner  # an earlier row wins on phone
     winners = sum(r.is_winner for r in rows.values())
@@ -114,7 +114,7 @@ def test_loader_batches_replay_and_rebuild(spark):
     loader.load(staging)
     table = {r.customer_id: r for r in loader.table.read().collect()}
     assert len(table) == 10
-    assert table[101].email == "ahmetyilmaz@kutuphane.com" and table[101].status == "Pasif"  # later batch wins
+    assert table[401].email == "selinaktas@kutuphane.com" and table[401].status == "Pasif"  # later batch wins
     discards = loader.discards.read().collect()
     assert len(discards) == 10 + 1
     assert max(d.discard_id for d in discards if d.batch_id == 1) < min(d.discard_id for d in discards if d.batch_id == 2)

@@ -43,20 +43,21 @@ def history_rows(spark, rows):
 
 
 def test_job_kpis_example(spark):
-    # A made-up job history: five jobs, one failed.
-    now = dt.datetime(2026, 6, 10, 12, 0, 0)
+    # Jobs made up for the test; the oldest is exactly three days old.
+    now = dt.datetime(2026, 3, 3, 7, 30, 0)
     rows = [
-        (1, "FULL", now - dt.timedelta(hours=72), "/b/1", 8, 42, "SUCCESS", None),
-        (2, "DIFF", now - dt.timedelta(hours=48), "/b/2", 2, 15, "SUCCESS", None),
-        (3, "DIFF", now - dt.timedelta(hours=26), None, None, 5000, "FAILED", "disk full"),
-        (4, "FULL", now - dt.timedelta(hours=24), "/b/4", 8, 39, "SUCCESS", None),
-        (5, "DIFF", now - dt.timedelta(hours=12), "/b/5", 2, 14, "SUCCESS", None),
+        (31, "DIFF", now - dt.timedelta(days=3), "/copies/r.bin", 640, 210, "SUCCESS", None),
+        (32, "FULL", now - dt.timedelta(hours=51), None, None, 75, "FAILED", "no route to store"),
+        (33, "FULL", now - dt.timedelta(hours=37), "/copies/s.bin", 300, 333, "SUCCESS", None),
+        (34, "FULL", now - dt.timedelta(hours=33), "/copies/t.bin", 71, 120, "SUCCESS", None),
+        (35, "DIFF", now - dt.timedelta(hours=20), None, None, 9, "FAILED", "quota reached"),
+        (36, "FULL", now - dt.timedelta(hours=2), "/copies/u.bin", 9, 91, "SUCCESS", None),
     ]
     kpi = reports.job_kpis(history_rows(spark, rows)).first()
-    assert tuple(kpi) == (5, 4, 1, "80.00%", "27.5 ms", "20 KB")
+    assert tuple(kpi) == (6, 4, 2, "66.67%", "188.5 ms", "1020 KB")
     empty = reports.job_kpis(history_rows(spark, [])).first()
     assert tuple(empty) == (0, 0, 0, None, None, "0 KB")
-    kept, purged = reports.apply_retention(history_rows(spark, rows), "2026-06-10 12:00:00", 3)
+    kept, purged = reports.apply_retention(history_rows(spark, rows), "2026-03-03 07:30:00", 3)
     assert purged.count() == 0 and kept.count() == 4  # exactly three days old is kept
 
 
@@ -159,14 +160,14 @@ def test_credential_hashes_verify(spark):
 
 
 def test_bound_lookup_ignores_injection(spark):
-    # Made-up invoice lines.
-    lines = spark.createDataFrame([("536365", 5), ("ABCD12", 10)], "invoice_no string, quantity int")
+    # Invoice lines made up for the test.
+    lines = spark.createDataFrame([("700118", 3), ("C700119", -4)], "invoice_no string, quantity int")
     # Made-up injection attempt: must match nothing.
     assert g.lookup(lines, "invoice_no", "' OR '1'='1").count() == 0
-    assert g.lookup(lines, "invoice_no", "536365").count() == 1
+    assert g.lookup(lines, "invoice_no", "700118").count() == 1
     lines.createOrReplaceTempView("lookup_lines")
     assert g.lookup_sql(spark, "lookup_lines", "invoice_no", "' OR '1'='1").count() == 0
-    assert g.lookup_sql(spark, "lookup_lines", "invoice_no", "ABCD12").first().quantity == 10
+    assert g.lookup_sql(spark, "lookup_lines", "invoice_no", "C700119").first().quantity == -4
 
 
 def test_landing_and_lines_keep_values(spark, sf01):

@@ -27,30 +27,36 @@ def _land(spark, df, folder, name):
     df.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
-def test_customer_stream_survives_restart(spark, odd):
-    staging = spark.read.schema(SCHEMAS["customer_staging"]).parquet(f"{odd}/customer_staging.parquet")
+def _arrive_in_parts(spark, staging, root):
+    """Stream staging in as four files that all hold rows of every batch, one
+    file per micro-batch, stopping and restarting after each."""
     landing = new_run_dir(spark, "landing")
-    batches = sorted(r[0] for r in staging.select("batch_id").distinct().collect())
-    half = len(batches) // 2
-    root = new_run_dir(spark, "stream_restart")
-    loader = CustomerLoader(spark, f"{root}/state")
+    arrivals = AppendLog(spark, f"{root}/arrivals", SCHEMAS["customer_staging"])
+    for i, part in enumerate(staging.randomSplit([1.0] * 4, seed=5)):
+        _land(spark, part, landing, f"part-{i}")
+        for _ in range(2):  # the second start finds nothing new
+            stream = spark.readStream.schema(SCHEMAS["customer_staging"]).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
+            cs.start_arrivals(stream, arrivals, f"{root}/checkpoint").awaitTermination()
+    return arrivals
 
-    def run():
-        stream = spark.readStream.schema(SCHEMAS["customer_staging"]).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
-        cs.start_customer_load(stream, loader, f"{root}/checkpoint").awaitTermination()
 
-    for b in batches[:half]:
-        _land(spark, staging.where(F.col("batch_id") == b), landing, f"batch={b:04d}")
-    run()
-    run()  # a restart with nothing new changes nothing
-    for b in batches[half:]:
-        _land(spark, staging.where(F.col("batch_id") == b), landing, f"batch={b:04d}")
-    run()
+def test_batches_over_several_files_load_whole(spark, odd):
+    staging = spark.read.schema(SCHEMAS["customer_staging"]).parquet(f"{odd}/customer_staging.parquet")
+    root = new_run_dir(spark, "stream_restart")
+    arrivals = _arrive_in_parts(spark, staging, root)
+    same(arrivals.read(), staging)
+    batches = sorted(r[0] for r in staging.select("batch_id").distinct().collect())
+    loader = CustomerLoader(spark, f"{root}/state")
+    cs.load_arrived(loader, arrivals, batches[:1])
+    cs.load_arrived(loader, arrivals)
     same(loader.table.read(), customers.rebuild_customers(staging))
-    discards = loader.discards.read()
-    assert discards.count() == discards.select("arrival_seq").distinct().count()
     assert [c["batch_id"] for c in loader.table.commits()] == batches
 
+    log = AppendLog(spark, f"{root}/profiles", cs.PROFILE_SCHEMA)
+    cs.profile_arrived(log, arrivals, batches[:1])
+    cs.profile_arrived(log, arrivals)
+    same(log.read(), customers.customer_staging_profile(spark, odd))
+
 
 def test_replayed_epoch_is_a_no_op(spark, odd):
     staging = spark.read.schema(SCHEMAS["customer_staging"]).parquet(f"{odd}/customer_staging.parquet")
@@ -105,23 +111,6 @@ def test_alert_stream_restart_writes_each_alert_once(spark, sf01):
     assert spark.read.parquet(f"{root}/history").count() == runs.count()
 
 
-def test_profile_log_skips_done_batches(spark, odd):
-    staging = spark.read.schema(SCHEMAS["customer_staging"]).parquet(f"{odd}/customer_staging.parquet")
-    landing = new_run_dir(spark, "profile_landing")
-    root = new_run_dir(spark, "profile_stream")
-    log = AppendLog(spark, f"{root}/profiles", cs.PROFILE_SCHEMA)
-    _land(spark, staging, landing, "all")
-
-    def run():
-        stream = spark.readStream.schema(SCHEMAS["customer_staging"]).parquet(f"{landing}/*")
-        cs.start_profile_stream(stream, log, f"{root}/checkpoint").awaitTermination()
-
-    run()
-    run()
-    got = log.read()
-    assert got.count() == got.select("batch_id").distinct().count()
-
-
 def test_stream_discard_log_equals_batch_log(spark, odd):
     from tests.oracle import assert_same_rows
 
