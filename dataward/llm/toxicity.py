@@ -23,9 +23,11 @@ from dataward.llm.words import ALPHANUMERIC, LOWER, text_chunks, word_hashes, wo
 FEATURE_BITS = 16
 FOLDS = 3
 STEPS, RATE, SHRINK = 150, 0.1, 1e-4
+# How many standard deviations a word's labels must be off the average for the word to count.
+MIN_DEVIATION = 4
 # About so many labelled rows are trained on, chosen by hash.
 TRAINING_ROWS = 10_000
-TOXIC = 0.5
+TOXIC = 0.35
 
 _LETTERS = ALPHANUMERIC.copy()
 _LETTERS[48:58] = False
@@ -58,9 +60,19 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
+def telling_words(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which words occur with the label clearly more or less often than average.
+    The many rare words would otherwise be learned by heart."""
+    share, size = labels.mean() if len(labels) else 0.0, 1 << FEATURE_BITS
+    count, found = np.bincount(features, minlength=size), np.bincount(features, labels[rows], size)
+    return np.abs(found - count * share) > MIN_DEVIATION * np.sqrt(count * share * (1 - share))
+
+
 def fit_linear(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
     """Logistic regression by gradient steps of adaptive size (Adam)."""
     n, size = len(labels), 1 << FEATURE_BITS
+    told = telling_words(rows, features, labels)[features]
+    rows, features = rows[told], features[told]
     weights, mean, square = (np.zeros(size + earlier.shape[1] + 1) for _ in range(3))
     for step in range(1, STEPS + 1):
         model = LinearModel(weights[:size], weights[size:-1], weights[-1])
