@@ -33,12 +33,17 @@ def title_case_words(c: Column) -> Column:
     ``jean-luc o'neil`` becomes ``Jean-Luc O'Neil``, unlike ``initcap`` which
     only starts words after spaces.
     """
+
+    def capital(first: Column) -> Column:
+        # A letter like ß has a capital of two letters; it stays, so that casing twice changes nothing.
+        return F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+
     pieces = F.regexp_extract_all(c, F.lit(WORD_OR_GAP), 0)
     cased = F.transform(
         pieces,
         lambda p: F.when(
             p.rlike(WORD_START),
-            F.concat(F.upper(F.substr(p, F.lit(1), F.lit(1))), neutral_lower(F.substr(p, F.lit(2)))),
+            F.concat(capital(F.substr(p, F.lit(1), F.lit(1))), neutral_lower(F.substr(p, F.lit(2)))),
         ).otherwise(p),
     )
     return F.when(c.isNotNull(), F.array_join(cased, ""))

@@ -87,9 +87,12 @@ RETAIL_CUSTOMER_IDS_SQL = "SELECT DISTINCT customer_id FROM retail_feed WHERE cu
 
 def credential_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retail customer with its initial secret replaced by a salted
-    PBKDF2 hash (algorithm, cost and salt stored with the digest)."""
+    PBKDF2 hash (algorithm, cost and salt stored with the digest). Salts are
+    random, so the table is written once and read back."""
     customers = normalize_customers(read_table(spark, data_dir, "retail_feed", ["customer_id", "country"]))
-    return hash_credentials(customers, F.lit(INITIAL_SECRET), "password_hash")
+    table = VersionedTable(spark, new_run_dir(spark, "credentials"))
+    table.commit(hash_credentials(customers, F.lit(INITIAL_SECRET), "password_hash"))
+    return table.read()
 
 
 def retail_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dataward.functions.text import title_case_words
 from dataward.functions.numeric import ratio_rounded
 from dataward.operators import governance as g
 from dataward.operators import reports
@@ -194,3 +195,13 @@ def test_latency_quantiles_groups(spark, sf01):
 def test_country_conflicts_match_sql(spark, sf01, odd):
     for data_dir in (sf01, odd):
         assert_same_rows(retail.retail_country_conflicts(spark, data_dir), data_dir, retail.RETAIL_COUNTRY_CONFLICTS_SQL)
+
+
+def test_hashed_credentials_are_stored(spark, sf001):
+    hashed = retail.credential_hashing(spark, sf001)
+    assert sorted(map(str, hashed.collect())) == sorted(map(str, hashed.collect()))
+
+
+def test_title_case_is_stable(spark):
+    words = spark.createDataFrame([("ßeta ŉame ﬁn élan",)], "w string").select(title_case_words(F.col("w")).alias("w"))
+    assert words.first().w == "ßeta ŉame ﬁn Élan" == words.select(title_case_words(F.col("w")).alias("w")).first().w
