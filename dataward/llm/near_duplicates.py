@@ -134,24 +134,34 @@ def _components(links: DataFrame) -> DataFrame:
 def _missed_candidates(sets: DataFrame) -> DataFrame:
     """Pairs of different components that may be similar: ``sets`` holds
     ``id, component, shingles``. Complete for similar pairs within ``sets``."""
-    each = sets.select("id", F.explode("shingles").alias("s"))
-    common = each.groupBy("s").agg(F.count("*").alias("rows")).where("rows > 1")
+    each = sets.select("id", "component", F.explode("shingles").alias("s"))
+    # Counted by component first, so that no task gets all rows of a frequent shingle.
+    common = (
+        each.groupBy("s", "component")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("s")
+        .agg(F.sum("rows").alias("rows"), F.max(F.struct("rows", "component"))["component"].alias("largest"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
     sizes = sets.select("id", "component", F.size("shingles").alias("n"))
-    # Shingles found once come first in the order and match nothing, so only their number counts.
+    # Shingles of one component only come first in the order and match nothing, so only their number counts.
     ranked = (
-        each.join(common, "s")
+        each.select("id", "s")
+        .join(common, "s")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("rows", "s"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("rows", "s", "largest"))).alias("common"))
         .join(sizes, "id")
         .select("id", "component", "n", F.posexplode("common").alias("i", "c"), F.size("common").alias("m"))
-        .select("id", "component", "n", F.col("c.s").alias("s"), (F.col("n") - F.col("m") + F.col("i")).alias("at"))
+        .select("id", "component", "n", "c.s", "c.largest", (F.col("n") - F.col("m") + F.col("i")).alias("at"))
         .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100))
     )
-    a, b = ranked.alias("a"), ranked.alias("b")
+    # Members of a shingle's largest component never meet each other: one side is always from another.
+    a, b = ranked.where("component != largest").alias("a"), ranked.alias("b")
     needed = F.ceil((F.col("a.n") + F.col("b.n")) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT))
     reach = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    meets = (F.col("a.s") == F.col("b.s")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, meets & (reach >= needed)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
+    meets = (F.col("a.s") == F.col("b.s")) & once & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, meets & (reach >= needed)).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
