@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataward.llm.columns import words
+from dataward.session import new_run_dir
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -80,10 +81,9 @@ def word_histogram(docs: DataFrame) -> DataFrame:
     )
 
 
-def language_references(docs: DataFrame) -> DataFrame:
-    """A row per language of ``lang, text`` rows: the sums of all documents'
-    ``chars`` and ``common`` as ``all_chars`` and ``all_common``."""
-    counted = word_histogram(character_histogram(docs))
+def language_references(counted: DataFrame) -> DataFrame:
+    """A row per language of ``lang, chars, common`` rows: the sums of all
+    documents' histograms as ``all_chars`` and ``all_common``."""
     sums = {
         f"all_{name}": F.array(*[F.sum(F.get(name, F.lit(i)).cast("double")) for i in range(n)])
         for name, n in (("chars", len(CHARACTER_CLASSES) + 1), ("common", len(COMMON_WORDS["en"]) + 1))
@@ -110,23 +110,23 @@ def _repeated_words(hashes: str) -> Column:
     return once(by_hash, lambda all_: once(again(all_), covered))
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     """One row per row of ``docs`` (``text``, ``lang`` and any others): ``doc``
-    (all its columns), the base counts ``n_words``, ``word_chars``,
+    (its ``carried`` columns, by default all), the base counts ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, ``char_distance`` and
     ``word_distance`` from the language's text (null if too short to tell),
     ``base_failed`` and ``kept``.
 
     Null texts have no words and fail. Rows without a language are compared
     with each other. A language without a word list is judged by characters only.
+
+    Texts are counted once: the counts are written to the shared work folder and
+    read again for the languages' sums and for the verdicts.
     """
-    references = language_references(docs.select("lang", "text"))
-    # A row per language code: a few thousand short rows at most.
-    references = F.broadcast(references.withColumnRenamed("lang", "of"))
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\n\v\f\r"))) > 0)
     base = (
-        character_histogram(docs.select(F.struct(*docs.columns).alias("doc"), "lang", "text"))
+        character_histogram(docs.select(F.struct(*(carried or docs.columns)).alias("doc"), "lang", "text"))
         .withColumn("words", words(F.col("text")))
         .withColumn("lines", lines)
         .withColumn("n_symbols", F.length("rare") - F.length(F.regexp_replace("rare", "[#*$%&|<>]+", "")))
@@ -146,13 +146,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         .withColumn("fours", four)
         .withColumn("fives", five)
         .withColumn("windows", whole)
-        .join(references, F.col("lang").eqNullSafe(F.col("of")), "left")
         .select(
             "doc",
+            "lang",
             "chars",
             "common",
-            "all_chars",
-            "all_common",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.col("n_symbols").cast("long").alias("n_symbols"),
@@ -160,6 +158,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             F.when(F.size("windows") > F.size(F.array_distinct("windows")), _repeated_words("windows")).otherwise(0).alias("n_repeat_words"),
         )
     )
+    path = f"{new_run_dir(docs.sparkSession, 'quality')}/counts"
+    counted.write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
+    # A row per language code: a few thousand short rows at most.
+    references = F.broadcast(language_references(counted).withColumnRenamed("lang", "of"))
+    counted = counted.join(references, F.col("lang").eqNullSafe(F.col("of")), "left").drop("lang", "of")
     long_enough = F.aggregate("chars", F.lit(0), lambda total, n: total + n) >= CHARACTER_MIN_CHARS
     judged = counted.withColumns(
         {
@@ -175,12 +179,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without those that fail; other rows and all columns stay as they are."""
-    judged = judge_documents(docs)
-    # A filter would be pushed below the counts and compute them all again. Exploding no or one document isn't.
-    return judged.select(F.explode(F.when(F.col("kept"), F.array("doc"))).alias("doc")).select("doc.*")
+    return judge_documents(docs).where("kept").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts, distances and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text")
-    return judge_documents(docs).select(F.col("doc.doc_id").alias("doc_id"), "*").drop("doc")
+    return judge_documents(docs, ["doc_id"]).select(F.col("doc.doc_id").alias("doc_id"), "*").drop("doc")
