@@ -1,17 +1,22 @@
 """License notices in texts, found by patience alignment with known wordings.
 
-Words that occur once in both a passage and a template are safe anchors. The
+A notice is a license's name in a phrase that grants it. Names are read with the
+words that tell variants and versions apart, and then stand as one word in their
+text, so the same few phrases serve all licenses.
+
+Words that occur once in both a passage and a phrase are safe anchors. The
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned the same way, where further words have become unique. The share of the
-template's words so matched is its coverage, which bears changed, missing and
+phrase's words so matched is its coverage, which bears changed, missing and
 added words.
 
-Tasks hash all words of their texts with numpy and look only around a template's
-key word, so texts without one cost a lookup, and each notice in a text is found.
+Tasks hash all words of their texts with numpy and look only around words that
+names hold, so texts without one cost a lookup, and each notice in a text is found.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -24,26 +29,66 @@ from dataward.llm.words import ALPHANUMERIC, LOWER, flat_bytes, text_chunks, wor
 
 MIN_COVERAGE = 0.8
 
-#: License: its key word and wordings, the shortest last.
-TEMPLATES = {
-    "MIT": (
-        "mit",
-        "The MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "Released under the MIT License",
-    ),
-    "Apache-2.0": (
-        "apache",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
-        "Licensed under the Apache License, Version 2.0",
+#: Family: its name in lower-case words, and its versions.
+NAMES = {
+    "MIT": (r"mit(?: style)?", ()),
+    "Apache": (r"apache(?: software)?", ("1.0", "1.1", "2.0")),
+    "GPL": (r"gnu general public|(?:gnu )?gpl", ("1.0", "2.0", "3.0")),
+    "LGPL": (r"gnu (?:lesser|library)(?: general)? public|(?:gnu )?lgpl", ("2.0", "2.1", "3.0")),
+    "AGPL": (r"(?:gnu )?affero general public|(?:gnu )?agpl", ("1.0", "3.0")),
+    "GFDL": (r"gnu free documentation|(?:gnu )?gfdl", ("1.1", "1.2", "1.3")),
+    "BSD": (r"(?:(?:[0-4]|two|three|four) clause )?bsd(?: [0-4] clause)?(?: style)?", ()),
+    "MPL": (r"mozilla public|mpl", ("1.0", "1.1", "2.0")),
+    "EPL": (r"eclipse public|epl", ("1.0", "2.0")),
+    "BSL": (r"boost software|bsl", ("1.0",)),
+    "ISC": (r"isc", ()),
+    "Zlib": (r"zlib(?: libpng)?", ()),
+    "Unlicense": (r"unlicense", ()),
+    "CC0": (r"cc0|cc zero|creative commons(?: cc0| zero)|creativecommons org publicdomain zero", ("1.0",)),
+    "CC": (
+        r"(?:cc|creative commons(?: cc)?|creativecommons org licenses) (?:by|attribution)"
+        r"(?: nc| non ?commercial| sa| share ?alike| nd| no ?deriv[a-z]*(?: works)?)*|creative commons(?= licen[sc]e)",
+        ("1.0", "2.0", "2.5", "3.0", "4.0"),
     ),
-    "GPL-3.0": (
-        "gnu",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License",
-        "licensed under the GNU General Public License, version 3",
-    ),
-    "BSD": ("bsd", "Use of this source code is governed by a BSD style license", "Released under the BSD License"),
 }
+#: A word that each name holds.
+KEYS = (
+    "mit apache gnu gpl gplv1 gplv2 gplv3 gpl2 gpl3 lgpl lgplv2 lgplv3 lgpl2 lgpl3 agpl agplv3 agpl3 affero gfdl bsd mozilla mpl mplv2 mpl2 "
+    "eclipse epl boost bsl isc zlib unlicense cc cc0 creative creativecommons apache2"
+).split()
+#: "mit" is also a common German word, so it counts only near one of these.
+LICENSE_WORDS = "license licence licenses licences licensed licenced licensing".split()
+#: Phrases that grant the license NAME, and how many words may be added on either side of it.
+PHRASES = (
+    ("The NAME Permission is hereby granted, free of charge, to any person obtaining a copy of this software", 3),
+    ("Licensed under the NAME (the License); you may not use this file except in compliance with the License", 3),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the NAME", 3),
+    ("Use of this source code is governed by a NAME", 3),
+    ("subject to the terms of the NAME", 3),
+    ("Released under the NAME", 3),
+    ("Licensed under the NAME", 3),
+    ("SPDX License Identifier NAME", 0),
+    ("Licensed under NAME", 2),
+    ("under NAME", 6),
+    ("License NAME", 0),
+)
+
+_NUMBER = r"v?(\d)(?: (\d))?(?= )"
+_BETWEEN = (
+    r"(?: licen[sc]es?)?(?: [al]?gpl| mpl| epl| gfdl)?(?: as published by the free software foundation)?"
+    r"(?: either| international| unported| version| ver| v)* ?"
+)
+_PATTERNS = {
+    family: re.compile(
+        rf"(?<= )(?:version (\d)(?: (\d))?(?: or later)? of the )?(?P<name>{name})(?:{_BETWEEN}{_NUMBER})?(?: international| unported)?(?: public)?(?: licen[sc]es?)?(?= )"
+        if versions
+        else rf"(?<= )(?P<name>{name})(?: public)?(?: licen[sc]es?)?(?= )"
+    )
+    for family, (name, versions) in NAMES.items()
+}
+#: What makes a name a license's and not that of a place, a firm or a person.
+_CERTAIN = re.compile(r"licen|clause|\d|\b(?:cc|[al]?gpl|gfdl|mpl|creative)")
+_REACH = 40
 
 
 def _words(text: str) -> list[bytes]:
@@ -85,48 +130,100 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-_KNOWN = [(name, key.encode(), _words(wording)) for name, (key, *wordings) in TEMPLATES.items() for wording in wordings]
-
-
-def _key_hashes() -> np.ndarray:
-    data, offsets = flat_bytes(pa.array([key.decode() for _, key, _ in _KNOWN]))
+_GRANTS = [(_words(phrase), added) for phrase, added in PHRASES]
+_NAME = b"name"
+
+
+def _label(family: str, found: re.Match) -> str:
+    """The license's name with its variant and version, as far as the text tells them."""
+    name, versions = found["name"], NAMES[family][1]
+    if family == "BSD":
+        clauses = re.search(r"([0-4]|two|three|four) clause", name)
+        return f"BSD-{dict(two=2, three=3, four=4).get(clauses[1], clauses[1])}-Clause" if clauses else family
+    if family == "CC" and re.search(" (by|attribution)", name):
+        parts = (("NC", r" nc| non ?commercial"), ("SA", r" sa| share ?alike"), ("ND", r" nd| no ?deriv"))
+        family = "-".join(["CC-BY", *[part for part, words in parts if re.search(rf"(?:{words})", name)]])
+    if versions:
+        numbers = found.groups()
+        for major, minor in (numbers[:2], numbers[-2:]):
+            # The second number may belong to what follows.
+            for version in (f"{major}.{minor}", f"{major}.0"):
+                if version in versions:
+                    return f"{family}-{version}"
+    return family
+
+
+def find_names(words: list[bytes]) -> list[tuple[str, bool, int, int]]:
+    """``(license, certain, start, end)`` of the license names in ``words``, in order."""
+    text = f" {b' '.join(words).decode(errors='replace')} "
+    found = [(m.start(), -m.end(), family, m) for family, pattern in _PATTERNS.items() for m in pattern.finditer(text)]
+    out, reached = [], 0
+    for start, end, family, m in sorted(found, key=lambda x: x[:2]):
+        if start >= reached:
+            reached = -end
+            first = text.count(" ", 0, start) - 1
+            out.append((_label(family, m), bool(_CERTAIN.search(m[0])), first, first + m[0].count(" ") + 1))
+    return out
+
+
+def find_notices(words: list[bytes]) -> list[tuple[str, float, int, int]]:
+    """``(license, coverage, start, end)`` of each name that stands in a phrase that grants it."""
+    names, tokens, places, at = find_names(words), [], [], 0
+    # Names become one word each, which matches nothing but the phrase's own.
+    for _, _, start, end in names:
+        tokens += [*words[at:start], b""]
+        places += [*zip(range(at, start), range(at + 1, start + 1)), (start, end)]
+        at = end
+    tokens += words[at:]
+    places += zip(range(at, len(words)), range(at + 1, len(words) + 1))
+    out, place = [], {start: i for i, (start, _) in enumerate(places)}
+    for license_, certain, start, end in names:
+        best, i = [], place[start]
+        for phrase, added in _GRANTS:
+            k = phrase.index(_NAME)
+            if not certain and not any(w.startswith(b"licen") for w in phrase[:k]):
+                continue
+            # Added words may hold a phrase word again, so the nearest words are also tried alone.
+            for more in {0, added if certain else min(added, 2)}:
+                first = max(0, i - k - more)
+                left = align(tokens[first:i], phrase[:k])
+                right = align(tokens[i + 1 : i + len(phrase) - k + more], phrase[k + 1 :])
+                coverage = (len(left) + 1 + len(right)) / len(phrase)
+                if left and coverage >= MIN_COVERAGE:
+                    last = places[i + 1 + right[-1][0]][1] if right else end
+                    best.append((len(phrase), coverage, places[first + left[0][0]][0], last))
+        if best:
+            out.append((license_, *max(best)[1:]))
+    return out
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    data, offsets = flat_bytes(pa.array(words))
     return word_hashes(data, offsets[:-1], offsets[1:])
 
 
-def find_notices(words: list[bytes], at: int) -> list[tuple[str, float, int, int]]:
-    """``(license, coverage, start, end)`` of the best wording around the key word at ``at``."""
-    best = []
-    for name, key, template in _KNOWN:
-        if words[at] != key:
-            continue
-        # The notice holds this key word, so it lies within the template's length, and a little more, on both sides.
-        first = max(0, at - len(template) - 3)
-        place = template.index(key)
-        left = align(words[first:at], template[:place])
-        right = align(words[at + 1 : at + len(template) + 3], template[place + 1 :])
-        coverage = (len(left) + 1 + len(right)) / len(template)
-        if coverage >= MIN_COVERAGE:
-            end = at + 2 + right[-1][0] if right else at + 1
-            best.append((len(template), name, coverage, first + left[0][0] if left else at, end))
-    return [max(best)[1:]] if best else []
-
-
 _NOTICE = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def _notices(texts: pa.Array) -> pa.Array:
-    keys, out = _key_hashes(), []
-    reach = max(len(t) for _, _, t in _KNOWN) + 3
+    keys, licensing, out = _hashes(KEYS), _hashes(LICENSE_WORDS), []
     for first, end, data, offsets in text_chunks(texts):
         data = LOWER[data]
         starts, ends, before = word_spans(data, offsets, ALPHANUMERIC)
-        at = np.flatnonzero(np.isin(word_hashes(data, starts, ends), keys))
+        hashes = word_hashes(data, starts, ends)
+        at, said = np.flatnonzero(np.isin(hashes, keys)), np.flatnonzero(np.isin(hashes, licensing))
+        near_said = np.searchsorted(said, at - _REACH) < np.searchsorted(said, at + _REACH, "right")
+        at = at[near_said | (hashes[at] != keys[KEYS.index("mit")])]
+        row = np.searchsorted(before, at, "right") - 1
         rows: list[list[dict]] = [[] for _ in range(end - first)]
-        for i, r in zip(at.tolist(), (np.searchsorted(before, at, "right") - 1).tolist()):
-            a, b = max(i - reach, int(before[r])), min(i + reach + 1, int(before[r + 1]))
-            near = [data[s:e].tobytes() for s, e in zip(starts[a:b], ends[a:b])]
-            shift = a - int(before[r])
-            rows[r] += [dict(license=n, coverage=c, start=s + shift, end=e + shift) for n, c, s, e in find_notices(near, i - a)]
+        # Key words near each other are searched together, so that each name is seen once and whole.
+        for near in np.split(np.arange(len(at)), np.flatnonzero((np.diff(at) > 2 * _REACH) | (np.diff(row) > 0)) + 1):
+            if len(near):
+                r = int(row[near[0]])
+                a, b = max(int(at[near[0]]) - _REACH, int(before[r])), min(int(at[near[-1]]) + _REACH + 1, int(before[r + 1]))
+                words = [data[s:e].tobytes() for s, e in zip(starts[a:b], ends[a:b])]
+                shift = a - int(before[r])
+                rows[r] += [dict(license=n, coverage=c, start=s + shift, end=e + shift) for n, c, s, e in find_notices(words)]
         out += rows
     return pa.array(out, pa.list_(_NOTICE))
 

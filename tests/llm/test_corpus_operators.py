@@ -160,6 +160,25 @@ def test_licenses(spark):
     assert licenses.align(b"x a b c y".split(), b"a b q c".split()) == [(1, 0), (2, 1), (3, 3)]
 
 
+def license_names(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: [n.license for n in r.notices] for r in licenses.find_licenses(rows).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_license_families(spark):
+    expected = {
+        "Prose. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Released under the ISC License": ["ISC"],
+        "released under the Unlicense": ["Unlicense"],
+        "Licensed under MIT or Apache-2.0": ["MIT", "Apache-2.0"],
+        "under construction near the MIT campus": [],
+    }
+    assert license_names(spark, expected) == list(expected.values())
+
+
 def test_held_out_language(spark, sf01):
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     held_out = [r for r in language.document_languages(spark, sf01).collect() if r.held_out]
