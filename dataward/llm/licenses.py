@@ -2,7 +2,8 @@
 
 A notice is a license's name in a phrase that grants it. Names are read with the
 words that tell variants and versions apart, and then stand as one word in their
-text, so the same few phrases serve all licenses.
+text, so the same few phrases serve all licenses. Permission texts that do not
+name their license are looked for around any of their rare words.
 
 Words that occur once in both a passage and a phrase are safe anchors. The
 longest run of anchors in the same order is kept, and the gaps between them are
@@ -72,6 +73,71 @@ PHRASES = (
     ("under NAME", 6),
     ("License NAME", 0),
 )
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission."
+)
+#: License: a permission text that need not name it, and the words without which it is another license's.
+TEXTS = (
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software",
+        "associated sublicense",
+    ),
+    ("BSD-4-Clause", f"{_BSD} {_ADVERTISING} {_NO_ENDORSEMENT}", "advertising endorse promote"),
+    ("BSD-3-Clause", f"{_BSD} {_NO_ENDORSEMENT}", "endorse promote"),
+    ("BSD-2-Clause", _BSD, "retain reproduce"),
+    (
+        "BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "redistribution binary",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies",
+        "fee provided appear",
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "fee granted",
+    ),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        "documentation covered by this license (the Software) to use, reproduce, display, distribute, execute, and transmit the Software",
+        "organization accompanying",
+    ),
+    (
+        "Zlib",
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software. Permission is granted to anyone to use this software for any purpose",
+        "anyone purpose",
+    ),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, "
+        "or distribute this software",
+        "unencumbered domain",
+    ),
+)
+#: Rare words of these texts: each has several, so that one may be changed or missing.
+TEXT_KEYS = (
+    "hereby sublicense redistribution redistributions binary disclaimer endorse fee accompanying transmit unencumbered compile warranty liable"
+).split()
 
 _NUMBER = r"v?(\d)(?: (\d))?(?= )"
 _BETWEEN = (
@@ -88,7 +154,7 @@ _PATTERNS = {
 }
 #: What makes a name a license's and not that of a place, a firm or a person.
 _CERTAIN = re.compile(r"licen|clause|\d|\b(?:cc|[al]?gpl|gfdl|mpl|creative)")
-_REACH = 40
+_NEAR = 40
 
 
 def _words(text: str) -> list[bytes]:
@@ -132,6 +198,9 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
 
 _GRANTS = [(_words(phrase), added) for phrase, added in PHRASES]
 _NAME = b"name"
+_PERMISSIONS = [(license_, _words(text), set(_words(marks))) for license_, text, marks in TEXTS]
+_TEXT_KEYS = {key.encode() for key in TEXT_KEYS}
+_REACH = max(len(text) for _, text, _ in _PERMISSIONS) * 9 // 8
 
 
 def _label(family: str, found: re.Match) -> str:
@@ -166,6 +235,30 @@ def find_names(words: list[bytes]) -> list[tuple[str, bool, int, int]]:
     return out
 
 
+def find_permissions(words: list[bytes]) -> list[tuple[str, float, int, int]]:
+    """``(license, coverage, start, end)`` of the permission texts in ``words``."""
+    out: list[tuple[str, float, int, int]] = []
+    for at in [i for i, w in enumerate(words) if w in _TEXT_KEYS]:
+        if any(start <= at < end for *_, start, end in out):
+            continue
+        best = []
+        for license_, template, marks in _PERMISSIONS:
+            for k in [k for k, w in enumerate(template) if w == words[at]]:
+                first = max(0, at - k - len(template) // 8)
+                text = words[first : at + len(template) - k + len(template) // 8]
+                known = Counter(template)
+                if sum((known & Counter(text)).values()) < MIN_COVERAGE * len(template):
+                    continue
+                pairs = align(text, template)
+                coverage = len(pairs) / len(template)
+                if coverage >= MIN_COVERAGE and marks <= {template[b] for _, b in pairs}:
+                    best.append((len(template), coverage, license_, first + pairs[0][0], first + pairs[-1][0] + 1))
+        if best:
+            _, coverage, license_, start, end = max(best)
+            out.append((license_, coverage, start, end))
+    return out
+
+
 def find_notices(words: list[bytes]) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, start, end)`` of each name that stands in a phrase that grants it."""
     names, tokens, places, at = find_names(words), [], [], 0
@@ -206,13 +299,13 @@ _NOTICE = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("sta
 
 
 def _notices(texts: pa.Array) -> pa.Array:
-    keys, licensing, out = _hashes(KEYS), _hashes(LICENSE_WORDS), []
+    keys, licensing, out = _hashes(KEYS + TEXT_KEYS), _hashes(LICENSE_WORDS), []
     for first, end, data, offsets in text_chunks(texts):
         data = LOWER[data]
         starts, ends, before = word_spans(data, offsets, ALPHANUMERIC)
         hashes = word_hashes(data, starts, ends)
         at, said = np.flatnonzero(np.isin(hashes, keys)), np.flatnonzero(np.isin(hashes, licensing))
-        near_said = np.searchsorted(said, at - _REACH) < np.searchsorted(said, at + _REACH, "right")
+        near_said = np.searchsorted(said, at - _NEAR) < np.searchsorted(said, at + _NEAR, "right")
         at = at[near_said | (hashes[at] != keys[KEYS.index("mit")])]
         row = np.searchsorted(before, at, "right") - 1
         rows: list[list[dict]] = [[] for _ in range(end - first)]
@@ -223,7 +316,11 @@ def _notices(texts: pa.Array) -> pa.Array:
                 a, b = max(int(at[near[0]]) - _REACH, int(before[r])), min(int(at[near[-1]]) + _REACH + 1, int(before[r + 1]))
                 words = [data[s:e].tobytes() for s, e in zip(starts[a:b], ends[a:b])]
                 shift = a - int(before[r])
-                rows[r] += [dict(license=n, coverage=c, start=s + shift, end=e + shift) for n, c, s, e in find_notices(words)]
+                texts_found = find_permissions(words)
+                # A title that leads into the text of its own license is one notice with it.
+                named = [x for x in find_notices(words) if not any(x[0] == y[0] and x[2] < y[3] and y[2] < x[3] for y in texts_found)]
+                found = sorted(named + texts_found, key=lambda x: x[2:])
+                rows[r] += [dict(license=n, coverage=c, start=s + shift, end=e + shift) for n, c, s, e in found]
         out += rows
     return pa.array(out, pa.list_(_NOTICE))
 

@@ -179,6 +179,20 @@ def test_license_families(spark):
     assert license_names(spark, expected) == list(expected.values())
 
 
+def test_license_texts_and_versions(spark):
+    text = {name: words for name, words, _ in licenses.TEXTS}
+    named = {
+        "licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "The MIT License (MIT) Copyright 2020 A. Person " + text["MIT"]: "MIT",
+        text["MIT"].replace("hereby", "").replace("publish", "print"): "MIT",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted.": "BSD",
+    }
+    expected = [[x] for x in [*named.values(), *text]]
+    assert license_names(spark, [*named, *(f"{PASSAGE} {words} {LONG}" for words in text.values())]) == expected
+
+
 def test_held_out_language(spark, sf01):
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
     held_out = [r for r in language.document_languages(spark, sf01).collect() if r.held_out]
