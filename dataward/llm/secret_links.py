@@ -8,7 +8,7 @@ reported only where the complementary parts occur within ``SCOPE`` characters.
 Texts are searched once. Only the lengths of matches and of the gaps between
 them go on, so neither texts nor secrets are ever shuffled or stored. The join
 works on stretches of ``SCOPE`` characters: of each stretch and role it needs the
-first and last start only, so it grows with the candidates, not with their pairs.
+first start and last end only, so it grows with the candidates, not with their pairs.
 """
 
 from __future__ import annotations
@@ -65,17 +65,20 @@ def _spans(matches: DataFrame) -> DataFrame:
 def _linked(spans: DataFrame) -> DataFrame:
     """The weak spans whose complementary parts all occur within the scope."""
     roles = F.create_map(*[F.lit(x) for kind, (_, _, _, role) in _KINDS.items() for x in (kind, role)])
-    parts = spans.withColumn("role", roles[F.col("kind")]).withColumn("stretch", F.floor(F.col("start") / SCOPE))
-    around = (
-        parts.groupBy("row", "role", "stretch")
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-        .select("row", F.col("role").alias("other"), "first", "last", F.explode(F.array(*[F.col("stretch") + k for k in (-1, 0, 1)])).alias("stretch"))
+    parts = spans.withColumn("role", roles[F.col("kind")])
+    first, last = F.floor(F.col("start") / SCOPE), F.floor((F.col("end") - 1) / SCOPE)
+    touched = (
+        parts.select("row", F.col("role").alias("other"), "start", "end", F.explode(F.sequence(first, last)).alias("stretch"))
+        .groupBy("row", "other", "stretch")
+        .agg(F.min("start").alias("first"), F.max("end").alias("last"))
     )
-    near = F.least(F.abs(F.col("start") - F.col("first")), F.abs(F.col("start") - F.col("last"))) <= SCOPE
+    # Parts in a stretch that the span touches are always near; of the stretches beside it, the nearest part decides.
+    near = (F.col("first") - F.col("end") <= SCOPE) & (F.col("start") - F.col("last") <= SCOPE)
     needed = F.create_map(*[x for role, others in COMPLEMENTS.items() for x in (F.lit(role), F.array(*map(F.lit, others)))])
     return (
         parts.where(F.col("kind").isin(*WEAK))
-        .join(around, ["row", "stretch"])
+        .withColumn("stretch", F.explode(F.sequence(first - 1, last + 1)))
+        .join(touched, ["row", "stretch"])
         .where(near)
         .groupBy("row", "kind", "start", "end", "role")
         .agg(F.collect_set("other").alias("others"))

@@ -144,6 +144,15 @@ def test_secrets(spark):
     assert all(found[i] == [] for i in range(2, 7))
 
 
+def test_secrets_beside_long_ones(spark):
+    # Credentials made up for the test.
+    long = "Zx9" * 150
+    texts = [f"{long} login: maria", f"login: maria {long}", f"https://db.test/x {long} login: maria", f"{long}{' ' * 201}login: maria", f"{long}{' ' * 200}login: maria"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_links.find_secrets(rows).collect()}
+    assert found == {0: ["random", "account"], 1: ["account", "random"], 2: ["random", "account"], 3: [], 4: ["random", "account"]}
+
+
 def test_passages(docs):
     found = {(r.doc_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
     assert {(1, 0, 300), (3, 0, 300)} <= found and {d for d, _, _ in found} == {1, 2, 3, 4, 5}
