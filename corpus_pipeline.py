@@ -21,13 +21,16 @@ from dataward.llm.quality import keep_good_documents
 from dataward.llm.token_files import token_corpus
 from dataward.session import build_session, new_run_dir
 
+#: Documents that share this much of their text add little to a training corpus.
+SIMILAR_PERCENT = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return keep_good_documents(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 1. Each document's five-word shingles are hashed once; the smallest hash in each
    of 256 bins is its signature. Empty bins borrow from full ones in an order
-   fixed per bin (optimal densification). Bands of eight bins give buckets.
+   fixed per bin (optimal densification). Bands of bins give buckets; the lower
+   the similarity asked for, the fewer bins a band has.
 2. Documents with equal shingle sets form a class, and only a class's smallest
    id goes on, so copies cost one row however many there are.
 3. In each bucket every member is compared with one hub only, on full shingle
@@ -31,13 +32,14 @@ from dataward.session import new_run_dir
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BANDS, ROWS = 32, 8
 SMALL_SET = 64
+#: The most similar pairs of just the similarity asked for that may share no band.
+MISSED = 1e-4
 
-_BINS = BANDS * ROWS
+_BINS, _MOST_ROWS = 256, 8
 _EDGES = np.arange(_BINS, dtype=np.uint64) << np.uint64(64 - (_BINS - 1).bit_length())
 _DONORS = np.random.default_rng(1).integers(0, _BINS, (64, _BINS))
-_FACTORS = np.arange(1, 2 * ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = np.arange(1, 2 * _MOST_ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -72,27 +74,33 @@ def one_permutation_signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def buckets_of(shingles: np.ndarray) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """The most bins a band can have without missing too many pairs."""
+    return next((r for r in range(_MOST_ROWS, 1, -1) if (1 - (percent / 100) ** r) ** (_BINS // r) <= MISSED), 1)
+
+
+def buckets_of(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Bucket keys; two sets that are similar enough share at least one."""
     n, keys = len(shingles), []
     if not n:
         return shingles
-    if n * SIMILAR_PERCENT <= SMALL_SET * 100:
-        keys.append(shingles[: n - -(-SIMILAR_PERCENT * n // 100) + 1])
+    if n * percent <= SMALL_SET * 100:
+        keys.append(shingles[: n - -(-percent * n // 100) + 1])
     if n > SMALL_SET:
-        bands = mix(one_permutation_signature(shingles)).reshape(BANDS, ROWS)
-        keys.append(mix((bands * _FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)))
+        rows = band_rows(percent)
+        bands = mix(one_permutation_signature(shingles))[: _BINS // rows * rows].reshape(-1, rows)
+        keys.append(mix((bands * _FACTORS[:rows]).sum(axis=1) + np.arange(len(bands), dtype=np.uint64)))
     return np.unique(np.concatenate(keys))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, buckets = [], [], []
         for s in shingle_sets(batch["text"]):
             sizes.append(len(s))
             # Two sums over independently mixed hashes: 128 bits that name the set.
             digests.append(np.array([s.sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes() if len(s) else None)
-            buckets.append(buckets_of(s).view(np.int64))
+            buckets.append(buckets_of(s, percent).view(np.int64))
         flat = np.concatenate(buckets) if buckets else np.zeros(0, np.int64)
         offsets = np.cumsum([0, *map(len, buckets)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -111,17 +119,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(offsets, flat)], ["id", "shingles"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
-    close = 100 * F.least(F.size("sa"), F.size("sb")) >= SIMILAR_PERCENT * F.greatest(F.size("sa"), F.size("sb"))
+    close = 100 * F.least(F.size("sa"), F.size("sb")) >= percent * F.greatest(F.size("sa"), F.size("sb"))
     return (
         pairs.join(left, "a")
         .join(right, "b")
         .where(close)
-        .where(100 * both >= SIMILAR_PERCENT * (F.size("sa") + F.size("sb") - both))
+        .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
         .select("a", "b")
     )
 
@@ -131,7 +139,7 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges, "id", "b")
 
 
-def _missed_candidates(sets: DataFrame) -> DataFrame:
+def _missed_candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may be similar: ``sets`` holds
     ``id, component, shingles``. Complete for similar pairs within ``sets``."""
     each = sets.select("id", "component", F.explode("shingles").alias("s"))
@@ -153,21 +161,22 @@ def _missed_candidates(sets: DataFrame) -> DataFrame:
         .join(sizes, "id")
         .select("id", "component", "n", F.posexplode("common").alias("i", "c"), F.size("common").alias("m"))
         .select("id", "component", "n", "c.s", "c.largest", (F.col("n") - F.col("m") + F.col("i")).alias("at"))
-        .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100))
+        .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100))
     )
     # Members of a shingle's largest component never meet each other: one side is always from another.
     a, b = ranked.where("component != largest").alias("a"), ranked.alias("b")
-    needed = F.ceil((F.col("a.n") + F.col("b.n")) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT))
+    needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent))
     reach = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id"))
     meets = (F.col("a.s") == F.col("b.s")) & once & (F.col("a.component") != F.col("b.component"))
     return a.join(b, meets & (reach >= needed)).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; further columns are
     ignored): ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links, its own included) and ``kept`` (the id is that one).
+    Texts link if they share at least ``percent`` of all their shingles.
 
     Texts that are null, empty or blank have no shingles and link with nothing.
     Rows that repeat an id count as one document with the links of all. A row
@@ -181,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = saved(texts.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, buckets array<long>"), "signatures")
+    signed = saved(texts.mapInArrow(lambda batches: _sign(batches, percent), "doc_id long, n_shingles long, digest binary, buckets array<long>"), "signatures")
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     members = saved(
         signed.join(classes, "digest").where("doc_id = id").select("id", F.explode("buckets").alias("bucket")).distinct(),
@@ -198,14 +207,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Repeated ids: their sets are merged, as they count as one document.
     sets = saved(found.mapInArrow(_sets, "id long, shingles array<long>"), "sets")
     stars = shared.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    links = saved(_similar(stars, sets).distinct(), "star-links")
+    links = saved(_similar(stars, sets, percent).distinct(), "star-links")
 
     first = _components(links)
     labelled = shared.join(first, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = labelled.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
-    missed = saved(_missed_candidates(saved(sets.join(rest, "id"), "mixed-sets")), "missed-candidates")
-    component = _components(links.union(_similar(missed, sets).distinct()))
+    missed = saved(_missed_candidates(saved(sets.join(rest, "id"), "mixed-sets"), percent), "missed-candidates")
+    component = _components(links.union(_similar(missed, sets, percent).distinct()))
 
     return (
         signed.select("doc_id", "n_shingles", "digest")
@@ -217,10 +226,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, all columns
     kept. Rows without an id are told apart by nothing, so all of them stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
     one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return one.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 

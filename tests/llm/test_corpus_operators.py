@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from dataward.llm import decontamination, language, licenses, mixing, near_duplicates, passages, quality, secret_links, token_files, toxicity
 
 SPACED = re.compile("[^\x20\x09-\x0d]+")
@@ -72,6 +73,16 @@ def test_near_duplicates(spark, docs, sf001):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, *TEXTS} - {2, 3, 10}
 
 
+def test_corpus_drops_copies_from_four_fifths_on(spark):
+    words = LONG.split()
+    for i in range(20, 300, 50):
+        words[i] = "changed"
+    first, second = shingles(LONG), shingles(" ".join(words))
+    assert 0.8 <= len(first & second) / len(first | second) < 0.85
+    rows = spark.createDataFrame([(1, LONG), (2, " ".join(words)), (3, PASSAGE)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, rows, "").collect()} == {1, 3}
+
+
 def test_decontamination(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, "One, two"), (2, None), (3, "...")], "item_id long, text string")
     hits = {r.doc.doc_id: r.hits for r in decontamination.find_benchmark_text(docs, items).collect()}
