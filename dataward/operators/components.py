@@ -62,8 +62,9 @@ def connected_components(
         )
         labels = saved(jumped, f"labels-{rounds}")
         # Labels never increase, so an unchanged sum means no label changed.
+        # Without edges there are no labels, and the sum is null.
         new_total = _label_sum(labels, label)
-        if total is not None and new_total == total:
+        if new_total is None or new_total == total:
             return labels
         total = new_total
 
