@@ -146,6 +146,9 @@ def prove_documents(docs: DataFrame, group: str = "lang", key: str = "doc_id") -
     spark = docs.sparkSession
     work = new_run_dir(spark, "manifest")
     leaves = docs.select(F.struct(*docs.columns).alias("doc"), F.col(group).alias("group"), F.col(key).alias("key"), "leaf")
+    # Stored first: sorting into ranges reads its input twice, and making digests reads whole texts.
+    leaves.write.parquet(f"{work}/digests")
+    leaves = spark.read.parquet(f"{work}/digests")
     rank_leaves(leaves, f"{work}/ordered").write.parquet(f"{work}/leaves")
     leaves = spark.read.parquet(f"{work}/leaves")
     widest = leaves.agg(F.max("width")).first()[0] or 0
