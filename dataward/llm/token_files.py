@@ -21,9 +21,11 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ from dataward.llm.words import LOWER, NOT_SPACE, text_chunks
 from dataward.session import new_run_dir
 
 END_ID = 2
-# Word pieces whose ids a task remembers: about 100 MB.
-REMEMBERED = 500_000
+# Word pieces whose ids a task remembers: about 40 MB.
+REMEMBERED = 1_000_000
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = True
@@ -58,63 +60,78 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _forget(self) -> None:
+        """The known pieces, and where the ids of each begin in ``ids``."""
+        self.known, self.begins, self.ids = pa.array([], pa.large_binary()), np.zeros(1, np.int64), np.zeros(0, "<u4")
 
-    def _pieces(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode different pieces and add them to the known ones. Words of
+        lower-case letters need no normalizing and go straight to the model."""
+        ids: list[list[int]] = []
         rest = []
-        for p in new:
-            word = p.decode().strip(" \t\n\v\f\r")
-            if word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
-                ids = [t.id for t in self.tokenizer.model.tokenize("".join(map(_BYTE_CHARS.__getitem__, word.encode())))]
-                self.known[p] = np.array(ids, dtype="<u4").tobytes()
+        for i, word in enumerate(pieces.cast(pa.large_string()).to_pylist()):
+            if word.isascii():
+                plain = word.isalpha()
+            elif plain := word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+                word = "".join(map(_BYTE_CHARS.__getitem__, word.encode()))
+            if plain:
+                ids.append([t.id for t in self.tokenizer.model.tokenize(word)])
             else:
-                rest.append((p, word))
-        self.known.update(zip([p for p, _ in rest], self._whole([w for _, w in rest])))
-        return [self.known[p] for p in pieces]
+                ids.append([])
+                rest.append((i, word))
+        for (i, _), found in zip(rest, self._whole([word for _, word in rest])):
+            ids[i] = found
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.begins = np.append(self.begins, self.begins[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4"))
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece among the known ones, after learning new ones."""
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        places = pc.index_in(pieces, value_set=self.known)
+        new = places.is_null().to_numpy(zero_copy_only=False)
+        places = places.fill_null(0).to_numpy().astype(np.int64)
+        if new.any():
+            coded = pieces.filter(pa.array(new)).dictionary_encode()
+            places[new] = len(self.known) + coded.indices.to_numpy()
+            self._learn(coded.dictionary)
+        return places
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; null counts as empty."""
         for _, _, data, offsets in text_chunks(texts):
             raw = data.tobytes()
-            apart = np.zeros(len(offsets) - 1, dtype=bool)
-            if any(s in raw for s in self.special) or np.isin(data, (0xCC, 0xCD)).any():
+            low = LOWER[data]
+            apart = {}
+            if any(s in raw for s in self.special) or b"\xcc" in raw or b"\xcd" in raw:
                 for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
                     text = raw[a:b]
-                    apart[i] = any(s in text for s in self.special) or b"\xcc" in text or b"\xcd" in text
-            low = LOWER[data]
-            cut = np.zeros(len(low) + 1, dtype=bool)
-            cut[1:-1] = (~NOT_SPACE[low[:-1]] & NOT_SPACE[low[1:]]) | (_LETTER[low[:-1]] & _BREAK[low[1:]])
-            cut[offsets] = True
-            at = np.flatnonzero(cut)
-            pieces = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(low)])
-            coded = pieces.dictionary_encode()
-            which = coded.indices.to_numpy(zero_copy_only=False)
-            # Texts encoded whole may be cut into pieces that are no valid text of their own, so leave them out.
-            row_of_piece = np.searchsorted(offsets, at[:-1], "right") - 1
-            used = np.zeros(len(coded.dictionary), dtype=bool)
-            used[which[~apart[row_of_piece]]] = True
-            ids = [b""] * len(used)
-            wanted = np.flatnonzero(used)
-            for i, found in zip(wanted.tolist(), self._pieces(coded.dictionary.take(pa.array(wanted)).to_pylist())):
-                ids[i] = found
-            sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-            flat = np.frombuffer(b"".join(ids), dtype="<u4")
-            first = np.cumsum(sizes) - sizes
-            many = sizes[which]
+                    if any(s in text for s in self.special) or b"\xcc" in text or b"\xcd" in text:
+                        apart[i] = np.array(self._whole([text.decode()])[0], dtype="<u4")
+                        low[a:b] = 32
+            solid = NOT_SPACE[low]
+            first = solid.copy()
+            first[1:] &= ~solid[:-1] | (_LETTER[low[:-1]] & _BREAK[low[1:]])
+            borders = offsets[offsets < len(low)]
+            first[borders] = solid[borders]
+            # White space left out, pieces follow each other.
+            at = np.flatnonzero(first[solid])
+            letters = low[solid]
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(np.append(at, len(letters))), pa.py_buffer(letters)])
+            places = self._places(pieces)
+            many = self.begins[places + 1] - self.begins[places]
             ends = np.cumsum(many)
-            out = flat[np.repeat(first[which] - ends + many, many) + np.arange(int(ends[-1]) if len(ends) else 0)]
-            borders = np.append(0, ends)[np.searchsorted(at, offsets)]
+            out = self.ids[np.repeat(self.begins[places] - ends + many, many) + np.arange(int(ends[-1]) if len(ends) else 0)]
+            before = np.append(0, np.cumsum(first))[offsets]
+            borders = np.append(0, ends)[before]
             for i, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
-                if apart[i]:
-                    yield np.frombuffer(self._whole([raw[offsets[i] : offsets[i + 1]].decode()])[0], dtype="<u4")
-                else:
-                    yield out[a:b]
+                yield apart.get(i, out[a:b])
 
 
 @cache
