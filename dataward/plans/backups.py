@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dataward.operators import reports
+from dataward.operators.ordered import carry_forward
 from dataward.session import new_run_dir
 from dataward.sources.tables import read_table
 from dataward.sources.versions import AppendLog, VersionedTable
@@ -183,3 +185,47 @@ SELECT backup_id, file_path AS deleted_file_path, TIMESTAMP '2026-07-01 00:00:00
 FROM backup_history
 WHERE status = 'SUCCESS' AND file_path IS NOT NULL AND backup_date < TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 3 DAY
 """
+
+
+def restore_chains(history: DataFrame, as_of: str, days: int) -> DataFrame:
+    """For each usable differential backup: ``full_backup_id``, the last usable
+    full copy before it; ``is_latest``, whether it is the last one on that copy;
+    and ``restorable``, whether retention keeps them both.
+
+    Backups count in order of their date, then their id.
+    """
+    order = ["backup_date", "backup_id"]
+    _, purged = reports.apply_retention(history, as_of, days)
+    usable = (F.col("status") == reports.SUCCESS) & F.col("file_path").isNotNull() & F.col("backup_type").isin("FULL", "DIFF")
+    catalog = history.where(usable).select(*order, "backup_type").join(purged.select("backup_id", F.lit(True).alias("gone")), "backup_id", "left")
+    catalog = catalog.select(*order, "backup_type", F.col("gone").isNull().alias("stored"))
+    full = F.when(F.col("backup_type") == "FULL", F.struct(F.col("backup_id").alias("id"), "stored"))
+    chained = carry_forward(catalog, order, full, "full").where(F.col("backup_type") == "DIFF")
+    last = chained.where("full IS NOT NULL").groupBy("full.id").agg(F.max_by("backup_id", F.struct(*order)).alias("backup_id"))
+    found = chained.join(last.select("backup_id", F.lit(True).alias("is_latest")), "backup_id", "left")
+    return found.select(
+        "backup_id",
+        F.col("full.id").alias("full_backup_id"),
+        F.coalesce("is_latest", F.lit(False)).alias("is_latest"),
+        F.coalesce(F.col("full.stored") & F.col("stored"), F.lit(False)).alias("restorable"),
+    )
+
+
+def backup_restore_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full copy that each differential backup must be restored on."""
+    return restore_chains(read_table(spark, data_dir, "backup_history"), RETENTION_AS_OF, RETENTION_DAYS)
+
+
+BACKUP_RESTORE_CHAINS_SQL = """
+WITH b AS (
+  SELECT backup_id, backup_date, backup_type, backup_date >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 3 DAY AS stored
+  FROM backup_history WHERE status = 'SUCCESS' AND file_path IS NOT NULL AND backup_type IN ('FULL', 'DIFF')
+), c AS (
+  SELECT *, last_value(CASE WHEN backup_type = 'FULL' THEN {'id': backup_id, 'stored': stored} END IGNORE NULLS)
+    OVER (ORDER BY backup_date, backup_id ROWS UNBOUNDED PRECEDING) AS f FROM b
+)
+SELECT backup_id, f.id AS full_backup_id,
+  f.id IS NOT NULL AND row_number() OVER (PARTITION BY f.id ORDER BY backup_date DESC, backup_id DESC) = 1 AS is_latest,
+  coalesce(f.stored AND stored, false) AS restorable
+FROM c WHERE backup_type = 'DIFF'
+"""

@@ -739,7 +739,7 @@ _DUCK_GENDER = (
 _DUCK_STATUS = "CASE WHEN lower(status) IN ('aktif', 'aktif_uye') THEN 'Aktif' WHEN lower(status) = 'pasif' THEN 'Pasif' ELSE 'Aktif' END"
 
 
-def _final_table_sql(where: str = "TRUE") -> str:
+def _final_table_sql(where: str = "TRUE", batch: str = "", latest: str = "rb = 1") -> str:
     return f"""
 WITH p AS (SELECT *, {_DUCK_PID} AS pid FROM customer_staging WHERE {where}),
 v AS (SELECT * FROM p WHERE pid IS NOT NULL AND full_name IS NOT NULL AND trim(full_name, ' ') <> ''),
@@ -748,14 +748,16 @@ w AS (SELECT *, row_number() OVER (PARTITION BY batch_id, pid ORDER BY
         coalesce(length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10, false) DESC,
         arrival_seq DESC) AS rn FROM v),
 b AS (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY batch_id DESC) AS rb FROM w WHERE rn = 1)
-SELECT pid AS customer_id, {_DUCK_NAME} AS full_name, {_DUCK_EMAIL} AS email, {_DUCK_PHONE} AS phone,
+SELECT {batch} pid AS customer_id, {_DUCK_NAME} AS full_name, {_DUCK_EMAIL} AS email, {_DUCK_PHONE} AS phone,
   {_duck_date('birth_date', '1900-01-01')} AS birth_date, {_duck_date('registered_on', '2026-01-01')} AS registered_on,
   {_DUCK_GENDER} AS gender, {_DUCK_STATUS} AS status
-FROM b WHERE rb = 1
+FROM b WHERE {latest}
 """
 
 
 CUSTOMER_TABLE_SQL = _final_table_sql()
+#: What each batch stores of each customer it names.
+CUSTOMER_STATES_SQL = _final_table_sql(batch="batch_id,", latest="TRUE")
 CUSTOMER_INITIAL_LOAD_SQL = _final_table_sql("batch_id = 1")
 CLEAN_CUSTOMER_NAMES_SQL = f"SELECT arrival_seq, {_DUCK_NAME} AS full_name FROM customer_staging"
 

@@ -8,7 +8,7 @@ customers without cancelled invoices (numbers starting with ``C``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataward.operators.governance import hash_credentials, mask_prefix
@@ -52,13 +52,16 @@ def normalize_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def is_invoice_line() -> Column:
+    """Whether a feed row has a customer and an invoice that was not cancelled."""
+    return F.col("customer_id").isNotNull() & F.col("invoice_no").isNotNull() & ~F.col("invoice_no").startswith("C")
+
+
 def normalize_lines(raw: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Invoice lines with a customer and a non-cancelled invoice number, each
     with a unique surrogate ``line_id``. With ``customers`` given, lines whose
     customer is missing there are rejected (the foreign key)."""
-    lines = raw.where(
-        F.col("customer_id").isNotNull() & F.col("invoice_no").isNotNull() & ~F.col("invoice_no").startswith("C")
-    )
+    lines = raw.where(is_invoice_line())
     if customers is not None:
         lines = lines.join(customers.select("customer_id"), "customer_id", "left_semi")
     columns = ["invoice_no", "stock_code", "quantity", "unit_price", "customer_id"]

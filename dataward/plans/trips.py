@@ -17,6 +17,7 @@ from dataward.operators import layout
 from dataward.operators.relational import duplicate_keys
 from dataward.session import new_run_dir
 from dataward.sources.tables import SCHEMAS, read_table, table_path
+from dataward.sources.versions import TableGroup
 
 RANGE_START = "2016-01-01 00:00:00"
 RANGE_END = "2016-03-01 00:00:00"
@@ -167,3 +168,53 @@ def trips_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "trips_compact")
     data_path = layout.compact(spark, read_table(spark, data_dir, "trips"), path, register_as=layout.unique_table_name("trips_compact"))
     return spark.read.schema(SCHEMAS["trips"]).parquet(data_path)
+
+
+def merge_deliveries(trips: DataFrame) -> DataFrame:
+    """One row per ``trip_id``: each column's value, the trip's length ``seconds``
+    by its two times, and ``reason``, why the trip is no good (NULL if it is).
+
+    Deliveries of one trip agree if no column has two different values; NULL
+    differs from nothing. Smallest and largest values tell, so rows are combined
+    before the shuffle, however often a trip was delivered.
+    """
+    columns = [c for c in trips.columns if c != "trip_id"]
+    merged = trips.groupBy("trip_id").agg(
+        *[F.min(c).alias(c) for c in columns], *[F.max(c).alias(f"_{c}") for c in columns]
+    )
+    conflict = F.lit(False)
+    for c in columns:
+        conflict = conflict | F.coalesce(F.col(c) != F.col(f"_{c}"), F.lit(False))
+    seconds = F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    reason = (
+        F.when(conflict, "conflict")
+        .when(F.coalesce(F.col("seconds") < 1, F.lit(True)), "no_duration")
+        .when(F.col("trip_duration") != F.col("seconds"), "wrong_duration")
+    )
+    return merged.withColumn("seconds", seconds).withColumn("reason", reason).select("trip_id", *columns, "seconds", "reason")
+
+
+def load_clean_trips(trips: DataFrame, store: TableGroup) -> DataFrame:
+    """Publish ``trips`` as two tables and return the first: ``clean`` has one
+    row per good trip, with its duration filled in; ``quarantine`` has every
+    raw row of the others, unchanged, with the reason."""
+    merged = merge_deliveries(trips)
+    clean = merged.where("reason IS NULL").withColumn("trip_duration", F.col("seconds")).select(*trips.columns)
+    bad = merged.where("reason IS NOT NULL").select("trip_id", "reason")
+    store.commit({"clean": clean, "quarantine": trips.join(bad, "trip_id").select(*trips.columns, "reason")})
+    return store.read("clean")
+
+
+def trip_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all raw trips into a table with one row per trip, and a quarantine."""
+    return load_clean_trips(read_table(spark, data_dir, "trips"), TableGroup(spark, new_run_dir(spark, "trip_clean_load")))
+
+
+_VALUES = [c for c in TRIP_COLUMNS if c != "trip_id"]
+_SECONDS = "CAST(trunc((epoch_us(min(dropoff_datetime)) - epoch_us(min(pickup_datetime))) / 1000000.0) AS BIGINT)"
+TRIP_CLEAN_LOAD_SQL = f"""
+SELECT trip_id, {", ".join(f"{_SECONDS} AS trip_duration" if c == "trip_duration" else f"min({c}) AS {c}" for c in _VALUES)}
+FROM trips GROUP BY trip_id
+HAVING {" AND ".join(f"count(DISTINCT {c}) <= 1" for c in _VALUES)}
+  AND {_SECONDS} >= 1 AND coalesce(min(trip_duration), {_SECONDS}) = {_SECONDS}
+"""

@@ -54,19 +54,26 @@ class VersionedTable:
         self.buckets = buckets if bucket_by else None
 
     # -- commit records ---------------------------------------------------
+    def _versions(self) -> list[int]:
+        """The numbers of all committed versions, oldest first."""
+        names = files.list_names(self.spark, f"{self.root}/{COMMITS}")
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
+    def _record(self, version: int) -> dict:
+        return files.read_json(self.spark, f"{self.root}/{COMMITS}/{version:06d}.json")
+
     def commits(self) -> list[dict]:
         """All commit records, oldest first."""
-        names = [n for n in files.list_names(self.spark, f"{self.root}/{COMMITS}") if n.endswith(".json")]
-        return [files.read_json(self.spark, f"{self.root}/{COMMITS}/{n}") for n in sorted(names)]
+        return [self._record(v) for v in self._versions()]
 
     def latest(self) -> dict | None:
         """The newest commit record, or None for a table with no version."""
-        commits = self.commits()
-        return commits[-1] if commits else None
+        versions = self._versions()
+        return self._record(versions[-1]) if versions else None
 
     def find(self, **meta) -> dict | None:
         """The latest commit whose metadata has all the given values."""
-        for entry in reversed(self.commits()):
+        for entry in map(self._record, reversed(self._versions())):
             if all(entry.get(k) == v for k, v in meta.items()):
                 return entry
         return None
@@ -81,12 +88,10 @@ class VersionedTable:
 
         Raises ``FileNotFoundError`` when the table has no such version.
         """
-        commits = self.commits()
-        if version is not None:
-            commits = [c for c in commits if c["version"] == version]
-        if not commits:
+        versions = self._versions()
+        if not versions or version not in (None, *versions):
             raise FileNotFoundError(f"no committed version of {self.root}")
-        return self.read_staged(commits[-1]["folder"])
+        return self.read_staged(self._record(version or versions[-1])["folder"])
 
     def read_or_empty(self) -> DataFrame:
         """The latest version, or an empty table with the declared schema."""
@@ -185,6 +190,29 @@ class AppendLog(VersionedTable):
         return self.commit(df, meta)
 
 
+class TableGroup:
+    """Tables that change together: one commit record publishes a version of
+    each, so readers never see one table's new rows beside another's old ones."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions = VersionedTable(spark, root)
+
+    def commit(self, tables: dict[str, DataFrame], meta: dict | None = None) -> dict:
+        """Write the next version of all ``tables``, then record it."""
+        folder = f"v{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.versions.root}/{folder}/{name}")
+        return self.versions.publish(folder, {"tables": list(tables), **(meta or {})})
+
+    def read(self, name: str) -> DataFrame:
+        """The latest version of table ``name``."""
+        entry = self.versions.latest()
+        if entry is None or name not in entry["tables"]:
+            raise FileNotFoundError(f"no committed version of {name} in {self.versions.root}")
+        return self.spark.read.parquet(f"{self.versions.path_of(entry)}/{name}")
+
+
 def load_table(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType, meta: dict | None = None) -> dict:
     """Load ``df`` as the next version of the table at ``root`` with a declared
     schema: columns are matched by name and safely up-cast to the declared

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from dataward.operators.governance import hash_credentials
 from dataward.plans import customers, governance, library, retail, statements, trips
+from dataward.sources.tables import read_table
 from tests.oracle import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython")
@@ -30,7 +33,9 @@ def test_no_python_evaluation(spark, sf001, fn):
 
 
 def test_only_credential_hashing_uses_python(spark, sf001):
-    assert "ArrowEvalPython" in plan_text(retail.credential_hashing(spark, sf001))
+    known = retail.normalize_customers(read_table(spark, sf001, "retail_feed", ["customer_id", "country"]))
+    assert "ArrowEvalPython" not in plan_text(known)
+    assert "ArrowEvalPython" in plan_text(hash_credentials(known, F.lit("made up for the test"), "hash"))
 
 
 def test_tenant_filter_reaches_scan(spark, sf001):
@@ -69,7 +74,6 @@ def _ancestors(tree: str, marker: str) -> list[str]:
 def test_upsert_reads_the_bucketed_table_without_a_shuffle(spark, sf001):
     from dataward.operators.keys import upsert
     from dataward.session import new_run_dir
-    from dataward.sources.tables import read_table
 
     staging = read_table(spark, sf001, "customer_staging")
     loader = customers.CustomerLoader(spark, new_run_dir(spark, "plan_upsert"))
