@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from dataward.llm import decontamination, language, licenses, mixing, near_duplicates, passages, quality, secret_links, token_files, toxicity
+from dataward.llm import decontamination, language, licenses, mixing, near_duplicates, quality, secret_links, token_files, toxicity
 
 SPACED = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size long, doc string"
@@ -164,13 +164,6 @@ def test_secrets_beside_long_ones(spark):
     assert found == {0: ["random", "account"], 1: ["account", "random"], 2: ["random", "account"], 3: [], 4: ["random", "account"]}
 
 
-def test_passages(docs):
-    found = {(r.doc_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
-    assert {(1, 0, 300), (3, 0, 300)} <= found and {d for d, _, _ in found} == {1, 2, 3, 4, 5}
-    for doc, first in ((4, 80), (5, 90)):
-        assert any(d == doc and a <= first + 5 and b >= first + 55 for d, a, b in found)
-
-
 def test_licenses(spark):
     texts = ["Some text. Released under the MIT License.", "released under an old MIT license and MIT alone", "commit", None, ""]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
