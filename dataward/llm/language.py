@@ -7,16 +7,16 @@ almost as small, the text is ambiguous and the operator gives no language.
 
 from __future__ import annotations
 
-import re
 from functools import cache
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The sample behind a dictionary: texts per language, and characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 60, 2_000
+# The sample behind a dictionary: pieces of texts per language, and characters of each.
+SAMPLE_PIECES, SAMPLE_CHARS = 60, 2_000
 # Characters compressed at a time, so that the dictionary helps all along a long text.
 BLOCK = 4_000
 MIN_MARGIN = 0.02
@@ -25,7 +25,7 @@ SETTINGS = zstandard.ZstdCompressionParameters(
     window_log=19, hash_log=17, chain_log=17, search_log=3, min_match=3, strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False
 )
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def _normal(text: str) -> str:
@@ -35,17 +35,21 @@ def _normal(text: str) -> str:
 def fit_languages(labelled: DataFrame) -> dict[str, bytes]:
     """Language -> dictionary, from ``doc_id, text, lang`` rows.
 
-    The sample takes the texts with the smallest hashes. Rows without text or
-    language are left out."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labelled.where("text is not null and lang is not null and length(text) >= 20")
-        .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    The sample takes the pieces with the smallest hashes, from anywhere in the
+    texts. Rows without text or language are left out."""
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND length(text) > 0")
+    pieces = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / SAMPLE_CHARS).cast("int"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "piece"), "doc_id", "piece")
+    chosen = (
+        known.select("doc_id", "lang", F.explode(pieces).alias("piece"))
         .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= SAMPLE_TEXTS)
+        .where(F.col("place") <= SAMPLE_PIECES)
     )
+    # A few dozen rows per language.
+    piece = F.substr("text", F.col("piece") * SAMPLE_CHARS + 1, F.lit(SAMPLE_CHARS))
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "place", piece.alias("text"))
     texts: dict[str, list[str]] = {}
-    for row in sample.orderBy("lang", "place").collect():
+    for row in sample.orderBy("lang", "place", "text").collect():
         texts.setdefault(row.lang, []).append(_normal(row.text))
     return {lang: "\n".join(t).encode() for lang, t in texts.items()}
 
@@ -88,7 +92,8 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFra
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document. A third of the documents is held
+    """Predicted language of every document; ``rejected`` if the runner-up is
+    too close to be sure, or the text has no letters. A third of the documents is held
     out: their languages are never learned from."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
@@ -98,4 +103,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc.doc_id").alias("doc_id"),
         F.col("language.best").alias("best"),
         F.col("language.margin").alias("score"),
-    ).select("doc_id", held_out.alias("held_out"), F.coalesce("best", F.lit("und")).alias("lang_pred"), "score")
+        F.col("language.lang").isNull().alias("rejected"),
+    ).select("doc_id", held_out.alias("held_out"), F.coalesce("best", F.lit("und")).alias("lang_pred"), "score", "rejected")

@@ -2,8 +2,12 @@
 
 Words are summed per source, each source gets its share of the corpus's words,
 and the ratio of the two is its repetition rate. A document is taken
-``floor(rate)`` times, and once more with a probability of the rest, decided by
-a hash of the document: reruns agree, and no document waits for another.
+``floor(rate)`` times, and once more with a probability of the rest, drawn by a
+hash of the document: reruns agree, and no document waits for another.
+
+Long documents would carry plain draws far off the target. So the draws are
+sorted into narrow steps and the words in each are summed; the limit below which
+a draw wins is the step at which the source's words are full.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from dataward.session import new_run_dir
 #: Weights of the sources in code-point order (null last), repeated as needed.
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+#: Steps between the lowest and highest draw; a source's words miss its target by half a step's at most.
+STEPS = 4096
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -49,9 +55,23 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _chance(*columns: str) -> Column:
-    """A number in [0, 1) that depends on the columns' values only."""
-    return F.pmod(F.xxhash64(F.lit("mixing"), *columns), F.lit(1 << 53)) / F.lit(float(1 << 53))
+def _draw(*columns: str) -> Column:
+    """A step from 0 to ``STEPS - 1`` that depends on the columns' values only."""
+    return F.pmod(F.xxhash64(F.lit("mixing"), *columns), F.lit(STEPS)).cast("int")
+
+
+def source_rates(steps: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``whole``, how often each of a source's documents is taken
+    at least, and ``limit``, the first draw that gives no further copy.
+    ``steps`` has ``source, draw, size``: the words of each step."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rates = targets.withColumn("whole", F.floor(rate).cast("int")).withColumnRenamed("source", "of")
+    rates = rates.withColumn("due", F.col("target") - F.col("whole") * F.col("source_size"))
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("draw")) - F.col("size") / 2
+    wins = steps.withColumn("middle", so_far).join(rates, F.col("source").eqNullSafe(F.col("of"))).where((F.col("due") > 0) & (F.col("middle") <= F.col("due")))
+    limits = wins.groupBy(F.col("source").alias("won")).agg((F.max("draw") + 1).alias("limit"))
+    found = rates.join(limits, F.col("of").eqNullSafe(F.col("won")), "left")
+    return found.select("of", "source_size", "target", "whole", F.coalesce("limit", F.lit(0)).alias("limit"))
 
 
 def count_copies(docs: DataFrame) -> DataFrame:
@@ -59,20 +79,22 @@ def count_copies(docs: DataFrame) -> DataFrame:
     ``source_size``, ``target`` and ``copies``.
 
     Null texts have size 0. Rows without a source form a source of their own.
-    Sources without words have target 0 and are not taken.
+    Sources without words have target 0 and are not taken. Rows with the same id
+    and text share one draw.
     """
     spark = docs.sparkSession
     size = F.size(words(F.col("text"))).cast("long")
+    draw = _draw("doc_id", "text")
     path = new_run_dir(spark, "mixing")
+    # STEPS rows per source.
+    docs.select("source", draw.alias("draw"), size.alias("size")).groupBy("source", "draw").agg(F.sum("size").alias("size")).write.parquet(f"{path}/steps")
+    steps = spark.read.parquet(f"{path}/steps")
     # A row per source. Read back, its size is known, and Spark broadcasts it if that is small.
-    source_targets(docs.select("source", size.alias("size"))).write.parquet(path)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = spark.read.parquet(path).withColumnRenamed("source", "of").withColumn("rate", rate)
-    sized = docs.select(F.struct(*docs.columns).alias("doc"), size.alias("size"), _chance("doc_id", "text").alias("chance"))
-    extra = (F.col("chance") < F.col("rate") - F.floor("rate")).cast("int")
-    return sized.join(targets, F.col("doc.source").eqNullSafe(F.col("of"))).select(
-        "doc", "size", "source_size", "target", (F.floor("rate") + extra).cast("int").alias("copies")
-    )
+    source_rates(steps, source_targets(steps)).write.parquet(f"{path}/rates")
+    rates = spark.read.parquet(f"{path}/rates")
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), size.alias("size"), draw.alias("draw"))
+    copies = F.col("whole") + (F.col("draw") < F.col("limit")).cast("int")
+    return sized.join(rates, F.col("doc.source").eqNullSafe(F.col("of"))).select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from dataward.llm.words import ALPHANUMERIC, LOWER, text_chunks, word_hashes, word_spans
 
@@ -69,8 +70,11 @@ def telling_words(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) ->
 
 
 def fit_linear(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Logistic regression by gradient steps of adaptive size (Adam)."""
+    """Logistic regression by gradient steps of adaptive size (Adam). Labels
+    that name no case, or none at all, make a model that finds none."""
     n, size = len(labels), 1 << FEATURE_BITS
+    if not labels.any():
+        return LinearModel(np.zeros(size), np.zeros(earlier.shape[1]), -30.0)
     told = telling_words(rows, features, labels)[features]
     rows, features = rows[told], features[told]
     weights, mean, square = (np.zeros(size + earlier.shape[1] + 1) for _ in range(3))
@@ -86,11 +90,21 @@ def fit_linear(rows: np.ndarray, features: np.ndarray, earlier: np.ndarray, labe
 
 def fit_chain(labelled: DataFrame, categories: list[str]) -> list[LinearModel]:
     """A model per category, in order, from ``text`` and a 0/1 column per
-    category. Rows with a null label are left out. The rows are collected, so
-    pass a bounded sample."""
-    rows = labelled.select("text", *categories).dropna(subset=categories).toArrow()
-    row, feature = word_features(rows["text"].combine_chunks())
-    n = len(rows)
+    category. Rows with a null label are left out. The words' numbers are
+    collected, not the texts: pass a bounded sample of rows."""
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def words(texts: pa.Array) -> pa.Array:
+        row, feature = word_features(texts)
+        borders = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(borders, pa.array(feature.astype(np.int32)))
+
+    rows = labelled.dropna(subset=categories).select(F.xxhash64("text").alias("order"), words(F.col("text")).alias("words"), *categories).toArrow()
+    # The same folds again, in whatever order the rows come.
+    rows = rows.sort_by([(c, "ascending") for c in ("order", *categories)]).combine_chunks()
+    n, lists = len(rows), rows["words"].combine_chunks()
+    row = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy()))
+    feature = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     fold = np.arange(n) % FOLDS
     earlier, models = np.zeros((n, 0)), []
     for category in categories:

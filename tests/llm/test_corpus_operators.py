@@ -139,7 +139,11 @@ def test_mixing(spark, docs, sf01):
     assert targets["a"] == 300 and targets["c"] == 30 and targets[None] == 0 and targets["b"] == pytest.approx(780)
     plan = mixing.mixing_plan(spark, sf01).collect()
     assert all(r.taken <= 3 * r["size"] for r in plan)
-    assert sum(r.taken for r in plan) == pytest.approx(sum(r["size"] for r in plan), rel=0.15)
+    taken = Counter()
+    for r in plan:
+        taken[r.source_size, r.target] += r.taken
+    longest = max(r["size"] for r in plan)
+    assert all(abs(words - target) <= longest for (_, target), words in taken.items())
     assert sorted(plan) == sorted(mixing.mixing_plan(spark, sf01).collect())
     assert mixing.mix_sources(docs).columns == docs.columns
 
@@ -221,6 +225,19 @@ def test_held_out_toxicity(spark, data_root):
     assert np.mean([found for found, toxic in scored if not toxic]) < 0.02
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, t) for i, t in enumerate(["½ ² 7 _", "...", None, "", "der Hund"])]
+    found = language.predict_language(spark.createDataFrame(rows, "doc_id long, text string"), {"en": b"the dog", "de": b"der hund"}).collect()
+    assert [r.language.best for r in found] == [None, None, None, None, "de"]
+
+
+def test_nothing_is_toxic_without_labels(spark, docs):
+    labelled = spark.createDataFrame([], "text string, quality int, toxic int")
+    for known in (labelled, spark.createDataFrame([("a b", 1, 0), (None, None, 1)], labelled.schema)):
+        models = toxicity.fit_chain(known, ["quality", "toxic"])
+        assert all(r.probabilities[1] < 0.01 for r in toxicity.predict_chain(docs, models).collect())
+
+
 def test_classifiers_take_odd_rows(docs):
     found = language.predict_language(docs, {"en": b"the of and", "de": b"der die und"}).collect()
     assert all(r.language.best is None for r in found if r.doc.doc_id in (6, 7, 8))
