@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dataward.session import new_run_dir
+
 
 @dataclass(frozen=True)
 class TableConstraints:
@@ -28,8 +30,6 @@ class TableConstraints:
 
 
 ROW_RULE_PREFIXES = ("not_null:", "length:", "check:")
-# Touched values above this count are not broadcast; the full check runs instead.
-MAX_BROADCAST_VALUES = 1_000_000
 
 
 def row_violations(df: DataFrame, c: TableConstraints) -> DataFrame:
@@ -94,20 +94,18 @@ def check_after_upsert(
     changes: DataFrame,
     merged: DataFrame,
     c: TableConstraints,
-    broadcast_limit: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
     """The report of ``merged`` (``previous`` upserted with ``changes``),
     computed from the report of ``previous`` instead of the whole table.
 
     Rows that were not replaced keep their row and key rules. A UNIQUE
     value's holders can only change if a changed row has it now or had it
-    before, so only those touched values are recounted: they are collected
-    into a set, broadcast when it has at most ``broadcast_limit`` values
-    (checked), and ``merged`` is filtered against it map-side, so the table is
-    never shuffled by the unique column. The full :func:`check_constraints`
-    runs instead when the set is larger, or when keys are NULL or duplicated
-    (in ``changes`` or in the previous report), where rows cannot be told
-    apart by key.
+    before, so only those touched values are recounted. They are stored first,
+    so Spark knows how many they are: after a small batch it filters ``merged``
+    map-side, without shuffling the table by the unique column. The full
+    :func:`check_constraints` runs instead when keys are NULL or duplicated (in
+    ``changes`` or in the previous report), where rows cannot be told apart by
+    key.
     """
     key = c.key
     report = previous_report.select(key, "rule")
@@ -128,9 +126,9 @@ def check_after_upsert(
         touched = (
             changes.select(col).unionByName(replaced.select(col)).where(F.col(col).isNotNull()).distinct()
         )
-        if touched.count() > broadcast_limit:
-            return check_constraints(merged, c)
-        touched = F.broadcast(touched)
+        path = new_run_dir(merged.sparkSession, "touched-values")
+        touched.write.parquet(path)
+        touched = merged.sparkSession.read.parquet(path)
         holders = merged.select(key, col).join(touched, col, "left_semi")
         parts.append(unique_violations(holders, c, col))
         rule = f"unique:{col}"

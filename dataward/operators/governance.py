@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataward.operators.relational import attach_scalar
+from dataward.session import new_run_dir
 
 # A rule table larger than this is not a grant list; refuse to inline it.
 MAX_GRANTS = 10_000
@@ -116,11 +117,13 @@ def visible_counts(requests: DataFrame, rows: DataFrame, tenant_column: str = "c
     """Attach ``visible_rows`` to ``requests`` (with ``role``, ``tenant_id``):
     how many of ``rows`` each requesting principal may see.
 
-    Counts per tenant are a hash aggregate joined on the tenant id; the total
-    for admin roles is a one-row aggregate attached by broadcast.
+    ``rows`` are counted per tenant once. The counts are joined on the tenant
+    id, and their sum, for admin roles, is a single row attached by broadcast.
     """
-    per_tenant = rows.groupBy(F.col(tenant_column).alias("tenant_id")).agg(F.count(F.lit(1)).alias("_own"))
-    total = rows.agg(F.count(F.lit(1)).alias("_all"))
+    path = new_run_dir(rows.sparkSession, "tenant_counts")
+    rows.groupBy(F.col(tenant_column).alias("tenant_id")).agg(F.count(F.lit(1)).alias("_own")).write.parquet(path)
+    per_tenant = rows.sparkSession.read.parquet(path)
+    total = per_tenant.agg(F.coalesce(F.sum("_own"), F.lit(0)).alias("_all"))
     joined = attach_scalar(requests.join(per_tenant, "tenant_id", "left"), total)
     role = F.col("role")
     visible = (

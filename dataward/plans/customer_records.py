@@ -14,6 +14,7 @@ from dataward.plans.customers import (
     CUSTOMER_STATES_SQL,
     CUSTOMER_TABLE_SQL,
     REASON_MISSING_ID,
+    append_discards,
     classify,
     cleanse,
     rebuild_customers,
@@ -23,7 +24,7 @@ from dataward.plans.customers import (
 from dataward.session import new_run_dir
 from dataward.sources.landing import land_files
 from dataward.sources.tables import STAGING_TEXT_COLUMNS, read_table
-from dataward.sources.versions import AppendLog
+from dataward.sources.versions import AppendLog, PartedTable
 
 VALUE_COLUMNS = CUSTOMER_COLUMNS[1:]
 
@@ -77,6 +78,30 @@ FROM c WHERE before IS NULL OR before IS DISTINCT FROM v
 """
 
 
+def load_delta(table: PartedTable, discards: AppendLog, delta: DataFrame, batch_id: int) -> DataFrame:
+    """Load raw rows as one further batch, ``batch_id``, storing only the parts
+    of the customer table again that hold one of its customers.
+
+    Returns a row per customer in the delta: ``change`` (``inserted``,
+    ``updated``, or ``same`` if all values stay) and the values after the load.
+    Rejected and duplicate rows go to ``discards`` first.
+    """
+    spark, path = table.spark, new_run_dir(table.spark, "customer_delta")
+    # Stored, because the table's parts below are looked up more than once.
+    classify(delta.withColumn("batch_id", F.lit(batch_id))).write.parquet(f"{path}/classified")
+    classified = spark.read.parquet(f"{path}/classified")
+    append_discards(discards, classified, batch_id)
+    winners = cleanse(classified.where("is_winner"))
+    before = table.holding(winners).select("customer_id", F.struct(*VALUE_COLUMNS).alias("_before"))
+    same = F.col("_before") == F.struct(*VALUE_COLUMNS)
+    change = F.when(F.col("_before").isNull(), "inserted").when(same, "same").otherwise("updated")
+    report = winners.join(before, "customer_id", "left").select("customer_id", change.alias("change"), *VALUE_COLUMNS)
+    report.write.parquet(f"{path}/report")
+    report = spark.read.parquet(f"{path}/report")
+    table.upsert(report.where("change <> 'same'").select(*CUSTOMER_COLUMNS), {"batch_id": batch_id})
+    return report
+
+
 def find_owners(rows: DataFrame, customers: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE) -> DataFrame:
     """The customer behind each of ``rows`` (``arrival_seq, email, phone``) in
     ``customers`` (one row each) by e-mail and phone: ``candidates`` (customers that match either), and, if

@@ -49,12 +49,10 @@ from dataward.operators.constraints import TableConstraints, check_after_upsert,
 from dataward.operators.dedup import flag_winners, pick_winners
 from dataward.operators.ids import with_increasing_ids
 from dataward.operators.keys import upsert
-from dataward.operators.layout import file_count_for
 from dataward.operators.quality import compare_profiles, production_measures, profile, staging_measures
 from dataward.operators.relational import attach_scalar, top_k
 from dataward.session import new_run_dir
-from dataward.sources import files
-from dataward.sources.tables import STAGING_TEXT_COLUMNS, read_table, table_path
+from dataward.sources.tables import STAGING_TEXT_COLUMNS, read_table
 from dataward.sources.versions import AppendLog, VersionedTable
 
 STAGING = "customer_staging"
@@ -64,9 +62,10 @@ REASON_MISSING_ID = "Müşteri ID bulunamadı (NULL)"
 REASON_MISSING_NAME = "Ad Soyad alanı boş (NULL)"
 REASON_DUPLICATE = "Mükerrer Kayıt (Deduplicated)"
 
+#: Spark refuses tables of more buckets.
+MOST_BUCKETS = 100_000
+
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
-# Stored size of the previous table version above which constraint reports are derived incrementally.
-INCREMENTAL_CHECK_BYTES = 256 * 1024 * 1024
 
 CUSTOMER_SCHEMA = T.StructType(
     [
@@ -175,6 +174,37 @@ def cleanse(rows: DataFrame, profile: CleansingProfile = DEFAULT_PROFILE, keep:
 # ---------------------------------------------------------------------------
 
 
+def append_discards(log: AppendLog, classified: DataFrame, batch_id: int, as_of: str = DEFAULT_AS_OF) -> dict:
+    """Append a batch's rejected and duplicate rows (see :func:`classify`) to
+    ``log``, once however often it is called; ids follow those in the log."""
+    existing = log.find(batch_id=batch_id)
+    if existing:
+        return existing
+    last = log.latest()
+    start = (last or {}).get("max_discard_id") or 0
+    dropped = classified.where(F.col("discard_reason").isNotNull())
+    rows = with_increasing_ids(dropped, start + 1, "discard_id").select(
+        "discard_id",
+        "arrival_seq",
+        "batch_id",
+        *STAGING_TEXT_COLUMNS,
+        "discard_reason",
+        F.lit(as_of).cast("timestamp_ntz").alias("discard_time"),
+    )
+    folder = log.stage(rows)
+    top = log.read_staged(folder).agg(F.max("discard_id")).first()[0]
+    return log.publish(folder, {"batch_id": batch_id, "max_discard_id": top if top is not None else start})
+
+
+def store_classified(spark: SparkSession, staging: DataFrame, root: str) -> tuple[DataFrame, list[int]]:
+    """Classify ``staging`` in one pass into a new folder under ``root``; the
+    rows read back, and their batches in ascending order."""
+    path = f"{root}/classified/{uuid.uuid4().hex[:12]}"
+    classify(staging).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+    classified = spark.read.parquet(path)
+    return classified, sorted(r[0] for r in classified.select("batch_id").distinct().collect())
+
+
 class CustomerLoader:
     """Applies staging batches, one at a time, to a versioned customer table.
 
@@ -196,7 +226,6 @@ class CustomerLoader:
         as_of: str = DEFAULT_AS_OF,
         block_on_email_collision: bool = False,
         buckets: int | None = None,
-        incremental_check_bytes: int = INCREMENTAL_CHECK_BYTES,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -204,7 +233,6 @@ class CustomerLoader:
         self.as_of = as_of
         self.block_on_email_collision = block_on_email_collision
         self.buckets = buckets or spark.sparkContext.defaultParallelism
-        self.incremental_check_bytes = incremental_check_bytes
         self.table = VersionedTable(spark, f"{root}/customers", CUSTOMER_SCHEMA, "customer_id", self.buckets)
         self.discards = AppendLog(spark, f"{root}/discards", DISCARD_SCHEMA)
         self.violations = AppendLog(spark, f"{root}/violations", VIOLATION_SCHEMA)
@@ -213,26 +241,6 @@ class CustomerLoader:
         """The commit of ``batch_id``'s version, or None while it is not done."""
         return self.table.find(batch_id=batch_id)
 
-    def _append_discards(self, classified: DataFrame, batch_id: int) -> dict:
-        existing = self.discards.find(batch_id=batch_id)
-        if existing:
-            return existing
-        last = self.discards.latest()
-        start = (last or {}).get("max_discard_id") or 0
-        dropped = classified.where(F.col("discard_reason").isNotNull())
-        rows = with_increasing_ids(dropped, start + 1, "discard_id").select(
-            "discard_id",
-            "arrival_seq",
-            "batch_id",
-            *STAGING_TEXT_COLUMNS,
-            "discard_reason",
-            F.lit(self.as_of).cast("timestamp_ntz").alias("discard_time"),
-        )
-        folder = self.discards.stage(rows)
-        written = self.discards.read_staged(folder)
-        top = written.agg(F.max("discard_id")).first()[0]
-        return self.discards.publish(folder, {"batch_id": batch_id, "max_discard_id": top if top is not None else start})
-
     def apply_batch(self, staged: DataFrame, batch_id: int) -> dict:
         """Load one batch of raw staging rows; returns its commit record (or
         why it was blocked)."""
@@ -256,7 +264,7 @@ class CustomerLoader:
         if finished:
             return finished
         with ThreadPoolExecutor(max_workers=1) as pool:
-            discards = pool.submit(self._append_discards, classified, batch_id)
+            discards = pool.submit(append_discards, self.discards, classified, batch_id, self.as_of)
             folder, checked = self._stage_version(classified, batch_id)
             discards.result()
         if self.block_on_email_collision:
@@ -268,11 +276,9 @@ class CustomerLoader:
     def _stage_version(self, classified: DataFrame, batch_id: int) -> tuple[str, str]:
         """Write the upserted table and its constraint report; neither is published yet.
 
-        Once the table is large (``incremental_check_bytes`` stored), the
-        report is derived from the previous version's report and the batch
-        (see :func:`check_after_upsert`), so a batch does not shuffle the
-        whole table to recheck uniqueness; below that the full check, a few
-        small shuffles, is cheaper than the extra jobs.
+        From the second version on, the report is derived from the previous one
+        and the batch (see :func:`check_after_upsert`), so a batch does not
+        shuffle the whole table to recheck uniqueness.
         """
         # Winners are hash-partitioned like the table's buckets, so the upsert
         # moves only them and every task writes files of a single bucket.
@@ -280,7 +286,7 @@ class CustomerLoader:
         previous = self.table.latest()
         folder = self.table.stage(upsert(self.table.read_or_empty(), winners, ["customer_id"]))
         merged = self.table.read_staged(folder)
-        if previous is None or files.stored_bytes(self.spark, self.table.path_of(previous)) < self.incremental_check_bytes:
+        if previous is None:
             report = check_constraints(merged, CUSTOMER_CONSTRAINTS)
         else:
             report = check_after_upsert(
@@ -306,18 +312,11 @@ class CustomerLoader:
         """
         pending = staging if batch_ids is None else staging.where(F.col("batch_id").isin(batch_ids))
         done = {c.get("batch_id") for c in self.table.commits()}
-        work = f"{self.root}/classified/{uuid.uuid4().hex[:12]}"
-        classify(pending).write.mode("errorifexists").partitionBy("batch_id").parquet(work)
-        classified = self.spark.read.parquet(work)
-        if batch_ids is None:
-            batch_ids = sorted(r[0] for r in classified.select("batch_id").distinct().collect())
-        results = []
-        for b in sorted(batch_ids):
-            if b in done:
-                results.append(self.done(b))
-                continue
-            results.append(self.apply_classified(classified.where(F.col("batch_id") == b), b))
-        return results
+        if done:
+            pending = pending.where(~F.col("batch_id").isin(list(done)))
+        classified, found = store_classified(self.spark, pending, self.root)
+        wanted = sorted({*done, *found} if batch_ids is None else batch_ids)
+        return [self.done(b) if b in done else self.apply_classified(classified.where(F.col("batch_id") == b), b) for b in wanted]
 
 
 # ---------------------------------------------------------------------------
@@ -353,10 +352,12 @@ def _staging(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return read_table(spark, data_dir, STAGING, columns)
 
 
-def buckets_for(spark: SparkSession, data_dir: str) -> int:
-    """Buckets of the customer table: about one 128 MB file per bucket of
-    staged input, and never fewer than the cluster's cores."""
-    return file_count_for(spark, table_path(data_dir, STAGING), minimum=spark.sparkContext.defaultParallelism)
+def buckets_for(spark: SparkSession, staging: DataFrame, rows_per_bucket: int = 2_000_000, most: int = MOST_BUCKETS) -> int:
+    """Buckets of the customer table: by its customers, about 128 MB each, and
+    never fewer than the cluster's cores. Further deliveries of known customers
+    add none."""
+    ids = staging.agg(F.approx_count_distinct(clean_id(F.col("customer_id")))).first()[0]
+    return min(most, max(spark.sparkContext.defaultParallelism, -(-ids // rows_per_bucket)))
 
 
 # ---------------------------------------------------------------------------
@@ -372,7 +373,7 @@ def customer_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the violation report).
     """
     loader = CustomerLoader(
-        spark, new_run_dir(spark, "customer_initial_load"), block_on_email_collision=True, buckets=buckets_for(spark, data_dir)
+        spark, new_run_dir(spark, "customer_initial_load"), block_on_email_collision=True, buckets=buckets_for(spark, _staging(spark, data_dir, ["customer_id"]))
     )
     result = loader.apply_batch(_staging(spark, data_dir).where(F.col("batch_id") == 1), 1)
     return loader.table.read_staged(result["folder"])
@@ -380,7 +381,7 @@ def customer_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_incremental_load(spark: SparkSession, data_dir: str) -> CustomerLoader:
     """Load every staging batch, in order, into a fresh loader folder."""
-    loader = CustomerLoader(spark, new_run_dir(spark, "customer_incremental_load"), buckets=buckets_for(spark, data_dir))
+    loader = CustomerLoader(spark, new_run_dir(spark, "customer_incremental_load"), buckets=buckets_for(spark, _staging(spark, data_dir, ["customer_id"])))
     loader.load(_staging(spark, data_dir))
     return loader
 
@@ -391,8 +392,14 @@ def customer_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_discard_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staging row the incremental load dropped, with raw values and reason."""
-    return run_incremental_load(spark, data_dir).discards.read().select(*DISCARD_COLUMNS)
+    """Every staging row the incremental load drops, with raw values and reason.
+    What a batch drops depends on its own rows only, so no table is loaded."""
+    root = new_run_dir(spark, "customer_discard_log")
+    log = AppendLog(spark, f"{root}/discards", DISCARD_SCHEMA)
+    classified, batches = store_classified(spark, _staging(spark, data_dir), root)
+    for b in batches:
+        append_discards(log, classified.where(F.col("batch_id") == b), b)
+    return log.read().select(*DISCARD_COLUMNS)
 
 
 def discard_review(log: DataFrame, latest: int = 3, name_chars: int = 15) -> DataFrame:

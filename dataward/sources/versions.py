@@ -21,7 +21,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dataward.sources import files
@@ -213,6 +214,54 @@ class TableGroup:
         return self.spark.read.parquet(f"{self.versions.path_of(entry)}/{name}")
 
 
+class PartedTable:
+    """A keyed table in many parts, whose versions share the parts that did not change.
+
+    A row's part follows from a hash of its key. The commit record names the
+    folder of each part, so an upsert stores only the parts that hold its keys
+    again, and the new version takes over all others as they are. With parts of
+    about one file, a small delta to a large table writes a few files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, parts: int):
+        self.spark, self.schema, self.key, self.parts = spark, schema, key, parts
+        self.versions = VersionedTable(spark, root)
+
+    def _part(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.parts))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.versions.root}/{f}" for f in folders])
+
+    def _folders(self) -> dict[str, str]:
+        return (self.versions.latest() or {"parts": {}})["parts"]
+
+    def read(self) -> DataFrame:
+        """The latest version."""
+        return self._read(list(self._folders().values()))
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """The parts of the latest version where the keys of ``rows`` belong."""
+        folders = self._folders()
+        return self._read([folders[p] for p in self._touched(rows) if p in folders])
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        # At most as many as the table has parts.
+        return [str(r[0]) for r in rows.select(self._part()).distinct().collect()]
+
+    def upsert(self, rows: DataFrame, meta: dict | None = None) -> dict:
+        """Insert new keys and replace the rows of known ones, as the next
+        version. ``rows`` has at most one row per key."""
+        merged = self.holding(rows).join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
+        folder = f"v{uuid.uuid4().hex[:12]}"
+        split = merged.withColumn("part", self._part()).repartition("part")
+        split.write.partitionBy("part").parquet(f"{self.versions.root}/{folder}")
+        written = {p: f"{folder}/part={p}" for p in self._touched(rows)}
+        return self.versions.publish(folder, {"parts": self._folders() | written, **(meta or {})})
+
+
 def load_table(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType, meta: dict | None = None) -> dict:
     """Load ``df`` as the next version of the table at ``root`` with a declared
     schema: columns are matched by name and safely up-cast to the declared

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dataward.operators.quality import profile, staging_measures
 from dataward.plans.customers import DISCARD_COLUMNS, CustomerLoader, buckets_for
 from dataward.session import new_run_dir
-from dataward.sources.tables import SCHEMAS, stream_table
+from dataward.sources.tables import SCHEMAS, read_table, stream_table
 from dataward.sources.versions import AppendLog
 
 PROFILE_SCHEMA = T.StructType(
@@ -80,7 +80,7 @@ def _collect_staging(spark: SparkSession, data_dir: str, root: str) -> AppendLog
 def run_customer_stream(spark: SparkSession, data_dir: str) -> CustomerLoader:
     """Stream ``customer_staging`` in and apply its batches."""
     root = new_run_dir(spark, "customer_stream")
-    loader = CustomerLoader(spark, f"{root}/state", buckets=buckets_for(spark, data_dir))
+    loader = CustomerLoader(spark, f"{root}/state", buckets=buckets_for(spark, read_table(spark, data_dir, "customer_staging", ["customer_id"])))
     load_arrived(loader, _collect_staging(spark, data_dir, root))
     return loader
 

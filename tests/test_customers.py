@@ -364,7 +364,7 @@ def test_merge_candidates_brute_force(spark, odd):
 def test_incremental_reports_equal_full_checks(spark, request, where):
     data_dir = request.getfixturevalue(where)
     staging = spark.read.schema(STAGING_SCHEMA).parquet(f"{data_dir}/customer_staging.parquet")
-    loader = c.CustomerLoader(spark, new_run_dir(spark, "incremental_reports"), incremental_check_bytes=0)
+    loader = c.CustomerLoader(spark, new_run_dir(spark, "incremental_reports"))
     loader.load(staging)
     for entry in loader.table.commits():
         got = sorted(tuple(r) for r in loader.violations_of(entry).select("customer_id", "rule").collect())
@@ -389,7 +389,39 @@ def test_check_after_upsert_cases(spark):
     changes = table([(2, "z@x", "Erkek"), (6, "b@x", "Kadın"), (5, "c@x", "Kadın"), (7, "d@x", "Kadın")])
     merged = upsert(previous, changes, ["customer_id"])
     full = sorted(tuple(r) for r in c.check_constraints(merged, c.CUSTOMER_CONSTRAINTS).collect())
-    for limit in (1_000_000, 0):  # broadcast path, then the fallback
-        got = check_after_upsert(previous, previous_report, changes, merged, c.CUSTOMER_CONSTRAINTS, broadcast_limit=limit)
-        assert sorted(tuple(r) for r in got.collect()) == full
+    got = check_after_upsert(previous, previous_report, changes, merged, c.CUSTOMER_CONSTRAINTS)
+    assert sorted(tuple(r) for r in got.collect()) == full
     assert full == [(3, "unique:email"), (4, "unique:email"), (6, "unique:email")]
+
+
+def test_buckets_follow_customers_not_staging(spark, sf001):
+    staging = spark.read.schema(STAGING_SCHEMA).parquet(f"{sf001}/customer_staging.parquet")
+    few = c.buckets_for(spark, staging, rows_per_bucket=20)
+    many_deliveries = staging
+    for _ in range(3):
+        many_deliveries = many_deliveries.unionByName(staging)
+    assert c.buckets_for(spark, many_deliveries, rows_per_bucket=20) == few > spark.sparkContext.defaultParallelism
+    assert c.buckets_for(spark, staging, rows_per_bucket=1, most=11) == 11
+
+
+def test_a_delta_stores_only_the_parts_it_touches(spark):
+    from dataward.plans.customer_records import load_delta
+    from dataward.sources.versions import AppendLog, PartedTable
+
+    # Customers made up for the test.
+    root = new_run_dir(spark, "parted")
+    day = dt.date(2000, 1, 1)
+    known = [(i, f"Name {i}", f"n{i}@x.com", "+905321234567", day, day, "Erkek", "Aktif") for i in range(200)]
+    table = PartedTable(spark, f"{root}/customers", c.CUSTOMER_SCHEMA, "customer_id", 40)
+    table.upsert(spark.createDataFrame(known, c.CUSTOMER_SCHEMA))
+    before = table.versions.latest()["parts"]
+    rows = [(1, 3, "7", "name  7", "n7@x.com", "5321234567", "2000-01-01", "2000-01-01", "e", "aktif"), (2, 3, "8", "Other", None, None, None, None, None, None), (3, 3, "900", "New", None, None, None, None, None, None), (4, 3, "x", "Nobody", None, None, None, None, None, None)]
+    delta = spark.createDataFrame(rows, STAGING_SCHEMA)
+    discards = AppendLog(spark, f"{root}/discards", c.DISCARD_SCHEMA)
+    report = {r.customer_id: r.change for r in load_delta(table, discards, delta, 9).collect()}
+    assert report == {7: "same", 8: "updated", 900: "inserted"} and discards.read().count() == 1
+    after = table.versions.latest()["parts"]
+    assert 1 <= sum(after[p] != before.get(p) for p in after) <= 2
+    found = {r.customer_id: r for r in table.read().collect()}
+    assert len(found) == 201 and found[8].full_name == "Other" and tuple(found[3]) == known[3]
+    assert {r.change for r in load_delta(table, discards, delta, 10).collect()} == {"same"}
