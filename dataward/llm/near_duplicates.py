@@ -227,11 +227,16 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, all columns
-    kept. Rows without an id are told apart by nothing, so all of them stay."""
-    kept = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates, all columns kept.
+
+    Rows are told apart by a hash of id and text, so those that share an id, or
+    have none, are judged by their own texts. Rows equal in both are one. Texts
+    without words have no near duplicates.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_id"))
+    found = near_duplicates(rows.select("doc_id", "doc.text"), percent)
+    kept = found.where("kept").select("doc_id").distinct()
+    return rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,20 @@ def test_near_duplicates(spark, docs, sf001):
     found = near_duplicates.near_duplicates(table).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components({r.doc_id: r.text for r in table.collect()})
     kept = near_duplicates.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, *TEXTS} - {2, 3, 10}
+    ids = [r.doc_id for r in kept.collect()]
+    assert kept.columns == docs.columns and len(set(ids)) == len(ids) == len(TEXTS) + 1 - 3
+    assert len({1, 2, 3} & set(ids)) == len({9, 10} & set(ids)) == 1
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rows = spark.createDataFrame([(1, LONG), (1, PASSAGE), (2, LONG), (None, LONG), (None, "own words"), (None, "own words")], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(rows).collect()
+    assert sorted(r.text for r in kept) == sorted([LONG, PASSAGE, "own words"])
+
+
+def test_near_duplicates_of_nothing(docs):
+    assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+    assert near_duplicates.drop_near_duplicates(docs.where("doc_id in (5, 6, 7, 12)")).count() == 4
 
 
 def test_corpus_drops_copies_from_four_fifths_on(spark):
@@ -80,7 +93,7 @@ def test_corpus_drops_copies_from_four_fifths_on(spark):
     first, second = shingles(LONG), shingles(" ".join(words))
     assert 0.8 <= len(first & second) / len(first | second) < 0.85
     rows = spark.createDataFrame([(1, LONG), (2, " ".join(words)), (3, PASSAGE)], "doc_id long, text string")
-    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, rows, "").collect()} == {1, 3}
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, rows, "").collect()} in ({1, 3}, {2, 3})
 
 
 def test_decontamination(spark, docs):
