@@ -252,8 +252,9 @@ class CustomerLoader:
         finally:
             classified.unpersist()
 
-    def apply_classified(self, classified: DataFrame, batch_id: int) -> dict:
-        """Load one batch whose rows are already classified (see :func:`classify`).
+    def apply_classified(self, classified: DataFrame, batch_id: int, meta: dict | None = None) -> dict:
+        """Load one batch whose rows are already classified (see :func:`classify`);
+        ``meta`` is noted in its commit record.
 
         Appending the discards and writing and checking the new table version
         are independent until publishing, so they run as concurrent Spark jobs
@@ -271,7 +272,7 @@ class CustomerLoader:
             collisions = self.violations.read_staged(checked).where(F.col("rule") == "unique:email").limit(1).count()
             if collisions:
                 return {"batch_id": batch_id, "blocked": True, "folder": folder}
-        return self.table.publish(folder, {"batch_id": batch_id, "violations": checked})
+        return self.table.publish(folder, {"batch_id": batch_id, "violations": checked, **(meta or {})})
 
     def _stage_version(self, classified: DataFrame, batch_id: int) -> tuple[str, str]:
         """Write the upserted table and its constraint report; neither is published yet.
@@ -303,7 +304,7 @@ class CustomerLoader:
         checked for the version that got published)."""
         return self.violations.read_staged(entry["violations"])
 
-    def load(self, staging: DataFrame, batch_ids: list[int] | None = None) -> list[dict]:
+    def load(self, staging: DataFrame, batch_ids: list[int] | None = None, meta: dict | None = None) -> list[dict]:
         """Apply batches in ascending ``batch_id`` (all present by default).
 
         Ranking only ever compares rows of one batch, so every pending batch
@@ -316,7 +317,7 @@ class CustomerLoader:
             pending = pending.where(~F.col("batch_id").isin(list(done)))
         classified, found = store_classified(self.spark, pending, self.root)
         wanted = sorted({*done, *found} if batch_ids is None else batch_ids)
-        return [self.done(b) if b in done else self.apply_classified(classified.where(F.col("batch_id") == b), b) for b in wanted]
+        return [self.done(b) if b in done else self.apply_classified(classified.where(F.col("batch_id") == b), b, meta) for b in wanted]
 
 
 # ---------------------------------------------------------------------------

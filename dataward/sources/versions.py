@@ -174,9 +174,10 @@ class AppendLog(VersionedTable):
 
     def read(self, version: int | None = None) -> DataFrame:
         """Every committed append (up to ``version``), as one DataFrame."""
-        commits = self.commits()
-        if version is not None:
-            commits = [c for c in commits if c["version"] <= version]
+        return self.read_appends([c for c in self.commits() if version is None or c["version"] <= version])
+
+    def read_appends(self, commits: list[dict]) -> DataFrame:
+        """The rows of some appends, given by their commit records."""
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed append in {self.root}")

@@ -58,6 +58,27 @@ def test_batches_over_several_files_load_whole(spark, odd):
     same(log.read(), customers.customer_staging_profile(spark, odd))
 
 
+def test_late_arrivals_end_as_if_on_time(spark, odd):
+    """Every batch is applied after the first file; what follows is late."""
+    staging = spark.read.schema(SCHEMAS["customer_staging"]).parquet(f"{odd}/customer_staging.parquet")
+    root = new_run_dir(spark, "late_stream")
+    arrivals = AppendLog(spark, f"{root}/arrivals", SCHEMAS["customer_staging"])
+    loader = CustomerLoader(spark, f"{root}/state", buckets=4)
+    seen = []
+    for i, part in enumerate(staging.randomSplit([2.0, 1.0, 1.0], seed=3)):
+        _land(spark, part, f"{root}/landing", f"part-{i}")
+        stream = spark.readStream.schema(SCHEMAS["customer_staging"]).parquet(f"{root}/landing/*")
+        cs.start_arrivals(stream, arrivals, f"{root}/checkpoint").awaitTermination()
+        cs.load_arrived(loader, arrivals)
+        seen += [r.arrival_seq for r in cs.load_late_arrivals(loader, arrivals).collect()]
+        assert cs.load_late_arrivals(loader, arrivals).count() == 0
+    on_time = {r.arrival_seq for r in arrivals.read(1).collect()}
+    assert sorted(seen) == sorted(r.arrival_seq for r in staging.collect() if r.arrival_seq not in on_time)
+    same(loader.table.read(), customers.rebuild_customers(staging))
+    dropped = customers.classify(staging).where("discard_reason IS NOT NULL").select("arrival_seq", "discard_reason")
+    same(loader.discards.read().select("arrival_seq", "discard_reason"), dropped)
+
+
 def test_replayed_epoch_is_a_no_op(spark, odd):
     staging = spark.read.schema(SCHEMAS["customer_staging"]).parquet(f"{odd}/customer_staging.parquet")
     loader = CustomerLoader(spark, new_run_dir(spark, "replay"))
