@@ -4,6 +4,8 @@ Some strings are secrets by their form. Others (an account name, a random
 string, an address) mean little alone but together make a working credential.
 Weak candidates are therefore joined with the other parts around them, and
 reported only where the complementary parts occur within ``SCOPE`` characters.
+One string plays one role: a random string that is given as an account name does
+not make a pair with itself.
 
 Texts are searched once. Only the lengths of matches and of the gaps between
 them go on, so neither texts nor secrets are ever shuffled or stored. The join
@@ -35,6 +37,8 @@ WEAK = {
 COMPLEMENTS = {"identifier": ("secret",), "secret": ("identifier",), "endpoint": ("identifier", "secret")}
 
 _KINDS = {**CERTAIN, **WEAK}
+#: Which role a string plays if it matches as several kinds: that of the first.
+PRECEDENCE = ("access", "assign", "hex", "account", "random")
 
 
 def _lengths(text: Column, pattern: str, group: int) -> Column:
@@ -62,10 +66,29 @@ def _spans(matches: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(spans: DataFrame, apart: int) -> DataFrame:
+    """``spans`` with ``group``: from 1 in each row, the next wherever a span
+    starts ``apart`` characters or more after the end of all before."""
+    before = Window.partitionBy("row").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("row").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.coalesce(F.col("start") - F.max("end").over(before) >= apart, F.lit(True)).cast("int")
+    return spans.withColumn("opens", opens).withColumn("group", F.sum("opens").over(so_far)).drop("opens")
+
+
+def _parts(spans: DataFrame) -> DataFrame:
+    """``spans`` with their ``role``; of those that overlap, the first by
+    precedence. Endpoints stay, as they may hold the other parts."""
+    strings = _stretches(spans.where("kind <> 'endpoint'"), 0)
+    place = F.array_position(F.array(*map(F.lit, PRECEDENCE)), F.col("kind"))
+    chosen = strings.groupBy("row", "group").agg(F.min(F.struct(place.alias("place"), "start", "end", "kind")).alias("part"))
+    roles = F.create_map(*[F.lit(x) for kind, (_, _, _, role) in _KINDS.items() for x in (kind, role)])
+    parts = chosen.select("row", "part.kind", "part.start", "part.end").unionByName(spans.where("kind = 'endpoint'"))
+    return parts.withColumn("role", roles[F.col("kind")])
+
+
 def _linked(spans: DataFrame) -> DataFrame:
     """The weak spans whose complementary parts all occur within the scope."""
-    roles = F.create_map(*[F.lit(x) for kind, (_, _, _, role) in _KINDS.items() for x in (kind, role)])
-    parts = spans.withColumn("role", roles[F.col("kind")])
+    parts = _parts(spans)
     first, last = F.floor(F.col("start") / SCOPE), F.floor((F.col("end") - 1) / SCOPE)
     touched = (
         parts.select("row", F.col("role").alias("other"), "start", "end", F.explode(F.sequence(first, last)).alias("stretch"))
@@ -89,8 +112,9 @@ def _linked(spans: DataFrame) -> DataFrame:
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, an array of
-    ``start, end, kind`` by start and then kind, in characters, ``end``
-    exclusive. Certain kinds are always reported, weak kinds if linked.
+    ``start, end, kind, group`` by start and then kind, in characters, ``end``
+    exclusive. Certain kinds are always reported, weak kinds if linked. Spans of
+    one ``group`` belong together: each is within the scope of the next.
 
     Null and empty texts have no spans. Rows are told apart by a number of
     their own, so repeated ids keep separate results.
@@ -105,7 +129,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     spans = spark.read.parquet(f"{work}/spans")
     order = F.create_map(*[F.lit(x) for i, kind in enumerate(_KINDS) for x in (kind, i)])
     reported = spans.where(F.col("kind").isin(*CERTAIN)).union(_linked(spans))
-    by_row = reported.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", order[F.col("kind")].alias("place"), "end", "kind"))).alias("spans"))
+    span = F.struct("start", order[F.col("kind")].alias("place"), "end", "kind", "group")
+    by_row = _stretches(reported, SCOPE + 1).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     return matches.select("doc_id", "row").join(by_row, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -118,7 +143,13 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     counts = [_count(kind) for kind in CERTAIN]
     certain = F.filter("spans", lambda s: s["kind"].isin(*CERTAIN))
-    return found.select("doc_id", *counts, F.sha2(_listed(certain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.array_join(F.col("spans.group").cast("array<string>"), ",").alias("span_groups"),
+    )
 
 
 def _count(kind: str) -> Column:
