@@ -229,3 +229,50 @@ SELECT backup_id, f.id AS full_backup_id,
   coalesce(f.stored AND stored, false) AS restorable
 FROM c WHERE backup_type = 'DIFF'
 """
+
+
+def find_incidents(runs: DataFrame, page_after: str = "2 days") -> DataFrame:
+    """Unbroken stretches of failed runs of one job type, each with the success
+    that ended it, and whether it lasted for ``page_after`` or longer.
+
+    A stretch and its end share the last success before them, so one aggregation
+    finds both. Missing and empty job types form one series.
+    """
+    series = F.when(F.coalesce(F.col("job_type"), F.lit("")) == "", reports.UNKNOWN_TYPE).otherwise(F.col("job_type"))
+    succeeded = F.col("exit_code") == 0
+    rows = runs.select(series.alias("job_type"), "started_at", "run_id", "exit_code")
+    rows = carry_forward(rows, ["job_type", "started_at", "run_id"], F.when(succeeded, F.struct("job_type", "run_id")), "success")
+    after = F.when(F.col("success.job_type") == F.col("job_type"), F.col("success.run_id"))
+    run = F.struct("started_at", "run_id")
+    stretches = rows.groupBy("job_type", after.alias("after")).agg(
+        F.min(F.when(~succeeded, run)).alias("first"),
+        F.max(F.when(~succeeded, run)).alias("last"),
+        F.count_if(~succeeded).alias("failed_runs"),
+        F.max(F.when(succeeded, run)).alias("end"),
+    )
+    until = F.coalesce("end.started_at", "last.started_at")
+    return stretches.where("failed_runs > 0").select(
+        F.col("first.run_id").alias("first_run_id"),
+        "job_type",
+        F.col("first.started_at").alias("started_at"),
+        "failed_runs",
+        F.col("end.run_id").alias("resolved_by"),
+        (until >= F.col("first.started_at") + F.expr(f"INTERVAL {page_after}")).alias("page"),
+    )
+
+
+def backup_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of the backup jobs, from the first failure to the next success."""
+    return find_incidents(read_table(spark, data_dir, "backup_runs", ["run_id", "job_type", "started_at", "exit_code"]))
+
+
+BACKUP_INCIDENTS_SQL = """
+WITH r AS (SELECT run_id, started_at, exit_code = 0 AS ok, coalesce(nullif(job_type, ''), 'BİLİNMİYOR') AS job_type FROM backup_runs),
+g AS (
+  SELECT *, count(*) FILTER (ok) OVER (PARTITION BY job_type ORDER BY started_at, run_id) AS successes,
+    lead(CASE WHEN ok THEN {'id': run_id, 'at': started_at} END IGNORE NULLS) OVER (PARTITION BY job_type ORDER BY started_at, run_id) AS s FROM r
+)
+SELECT arg_min(run_id, (started_at, run_id)) AS first_run_id, job_type, min(started_at) AS started_at, count(*) AS failed_runs,
+  any_value(s.id) AS resolved_by, coalesce(any_value(s.at), max(started_at)) >= min(started_at) + INTERVAL 2 DAY AS page
+FROM g WHERE NOT ok GROUP BY job_type, successes
+"""

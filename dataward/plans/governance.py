@@ -18,7 +18,7 @@ from dataward.operators.governance import (
     secure_view,
     visible_counts,
 )
-from dataward.plans.retail import invoice_lines
+from dataward.plans.retail import invoice_lines, is_invoice_line
 from dataward.session import new_run_dir
 from dataward.sources.tables import read_table
 from dataward.sources.versions import AppendLog, VersionedTable
@@ -134,3 +134,32 @@ SELECT s.request_id, CAST(coalesce(c.n, 0) AS BIGINT) AS matched_lines
 FROM statement_log s LEFT JOIN c ON c.invoice_no = s.invoice_no
 WHERE s.invoice_no IS NOT NULL
 """
+
+
+def foreign_requests(log: DataFrame, lines: DataFrame) -> DataFrame:
+    """The requests of ``log`` for an invoice with lines of other customers, with
+    their number. A request without a tenant owns no line.
+
+    Lines are counted per invoice and per invoice and customer beforehand; the
+    difference is what belongs to others, so no request meets single lines.
+    """
+    own = lines.groupBy("invoice_no", F.col("customer_id").alias("tenant_id")).agg(F.count("*").alias("own_lines"))
+    every = own.groupBy("invoice_no").agg(F.sum("own_lines").alias("all_lines"))
+    found = log.join(every, "invoice_no").join(own, ["invoice_no", "tenant_id"], "left")
+    found = found.withColumn("foreign_lines", F.col("all_lines") - F.coalesce("own_lines", F.lit(0)))
+    return found.where("foreign_lines > 0").select("request_id", "logged_at", "tenant_id", "invoice_no", "foreign_lines")
+
+
+def cross_tenant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App users' invoice requests that reached for another customer's invoice."""
+    log = read_table(spark, data_dir, "statement_log", ["request_id", "logged_at", "tenant_id", "invoice_no", "role", "table_name"])
+    lines = read_table(spark, data_dir, "retail_feed", ["invoice_no", "customer_id"]).where(is_invoice_line())
+    return foreign_requests(log.where("role = 'app_user' AND table_name = 'invoices'"), lines)
+
+
+CROSS_TENANT_REQUESTS_SQL = """
+SELECT r.request_id, r.logged_at, r.tenant_id, r.invoice_no, count(*) AS foreign_lines
+FROM statement_log r JOIN retail_feed f ON f.invoice_no = r.invoice_no AND f.customer_id IS DISTINCT FROM r.tenant_id
+WHERE r.role = 'app_user' AND r.table_name = 'invoices' AND f.customer_id IS NOT NULL AND NOT starts_with(f.invoice_no, 'C')
+GROUP BY ALL
+"""
