@@ -255,12 +255,21 @@ class PartedTable:
     def upsert(self, rows: DataFrame, meta: dict | None = None) -> dict:
         """Insert new keys and replace the rows of known ones, as the next
         version. ``rows`` has at most one row per key."""
-        merged = self.holding(rows).join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
+        return self.replace(rows.select(self.key), rows, meta)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, meta: dict | None = None) -> dict:
+        """Remove all ``keys`` and insert ``rows``, whose keys are among them, as
+        the next version."""
+        merged = self.holding(keys).join(keys.select(self.key), self.key, "left_anti").unionByName(rows)
         folder = f"v{uuid.uuid4().hex[:12]}"
         split = merged.withColumn("part", self._part()).repartition("part")
         split.write.partitionBy("part").parquet(f"{self.versions.root}/{folder}")
-        written = {p: f"{folder}/part={p}" for p in self._touched(rows)}
-        return self.versions.publish(folder, {"parts": self._folders() | written, **(meta or {})})
+        touched = self._touched(keys)
+        names = files.list_names(self.spark, f"{self.versions.root}/{folder}")
+        # A part that has lost all its rows has no folder.
+        written = {p: f"{folder}/part={p}" for p in touched if f"part={p}" in names}
+        kept = {p: f for p, f in self._folders().items() if p not in touched}
+        return self.versions.publish(folder, {"parts": kept | written, **(meta or {})})
 
 
 def load_table(spark: SparkSession, df: DataFrame, root: str, schema: T.StructType, meta: dict | None = None) -> dict:
