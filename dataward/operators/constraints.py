@@ -56,16 +56,15 @@ def primary_key_violations(df: DataFrame, c: TableConstraints) -> DataFrame:
     )
 
 
-def unique_violations(df: DataFrame, c: TableConstraints, col: str) -> DataFrame:
+def shared_values(df: DataFrame, col: str) -> DataFrame:
+    """Non-NULL values of ``col`` that more than one row holds."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(col)
+
+
+def unique_violations(df: DataFrame, c: TableConstraints, col: str, shared: DataFrame | None = None) -> DataFrame:
     """(key, 'unique:<col>') for every row whose non-NULL ``col`` value is
-    shared with another row (counted by aggregation, then a semi join)."""
-    shared = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select(col)
-    )
+    ``shared`` with another row (counted by aggregation, then a semi join)."""
+    shared = shared_values(df, col) if shared is None else shared
     return df.join(shared, col, "left_semi").select(c.key, F.lit(f"unique:{col}").alias("rule"))
 
 
@@ -102,7 +101,8 @@ def check_after_upsert(
     value's holders can only change if a changed row has it now or had it
     before, so only those touched values are recounted. They are stored first,
     so Spark knows how many they are: after a small batch it filters ``merged``
-    map-side, without shuffling the table by the unique column. The full
+    map-side, without shuffling the table by the unique column. So are those
+    that turn out to be shared, mostly few, to find their holders. The full
     :func:`check_constraints` runs instead when keys are NULL or duplicated (in
     ``changes`` or in the previous report), where rows cannot be told apart by
     key.
@@ -126,22 +126,28 @@ def check_after_upsert(
         touched = (
             changes.select(col).unionByName(replaced.select(col)).where(F.col(col).isNotNull()).distinct()
         )
-        path = new_run_dir(merged.sparkSession, "touched-values")
-        touched.write.parquet(path)
-        touched = merged.sparkSession.read.parquet(path)
-        holders = merged.select(key, col).join(touched, col, "left_semi")
-        parts.append(unique_violations(holders, c, col))
+        touched = _stored(touched, "touched-values")
+        shared = _stored(shared_values(merged.select(col).join(touched, col, "left_semi"), col), "shared-values")
+        parts.append(unique_violations(merged.select(key, col), c, col, shared))
         rule = f"unique:{col}"
         untouched = (
             kept.where(F.col("rule") == rule)
             .join(previous.select(key, col), key)
-            .join(touched, col, "left_anti")
+            # An anti join would be moved to the whole table, ahead of the join with the few kept rows.
+            .join(touched.withColumn("_touched", F.lit(True)), col, "left")
+            .where("_touched IS NULL")
             .select(key, "rule")
         )
         parts.append(untouched)
     return _union_distinct(parts)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _is_row_rule():
     """Whether a report row's rule is one a row breaks on its own."""
     cond = F.lit(False)

@@ -36,20 +36,23 @@ def pick_winners(
     tie_break: str,
     winner_name: str = "winner",
     size_name: str = "group_rows",
+    among: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key: the ``tie_break`` value of the best row and the group size.
 
     Rows are ordered by ``preferences`` (true first, in order), then by the
-    higher ``tie_break``, which must be unique and non-NULL.
+    higher ``tie_break``, which must be unique and non-NULL. ``among`` names
+    further winners, each the best of the rows for which its condition holds.
     """
-    k = len(preferences)
+    classes = range((1 << len(preferences)) - 1, -1, -1)
     cls = preference_class(preferences)
+    chosen = {winner_name: F.lit(True)} | (among or {})
     best_per_class = [
-        F.max(F.when(cls == c, F.col(tie_break))).alias(f"_best{c}") for c in range((1 << k) - 1, -1, -1)
+        F.max(F.when((cls == c) & rows, F.col(tie_break))).alias(f"_{name}{c}") for name, rows in chosen.items() for c in classes
     ]
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(size_name), *best_per_class)
-    winner = F.coalesce(*[F.col(f"_best{c}") for c in range((1 << k) - 1, -1, -1)])
-    return grouped.select(*keys, winner.alias(winner_name), size_name)
+    winners = [F.coalesce(*[F.col(f"_{name}{c}") for c in classes]).alias(name) for name in chosen]
+    return grouped.select(*keys, *winners, size_name)
 
 
 def flag_winners(df: DataFrame, winners: DataFrame, tie_break: str, winner_name: str = "winner") -> DataFrame:

@@ -136,9 +136,10 @@ def ranking_preferences() -> list[Column]:
     ]
 
 
-def batch_winners(valid: DataFrame) -> DataFrame:
-    """Per (batch_id, parsed_id): the winning ``arrival_seq`` and the group size."""
-    return pick_winners(valid, ["batch_id", "parsed_id"], ranking_preferences(), "arrival_seq", "winner_seq", "group_rows")
+def batch_winners(valid: DataFrame, among: dict[str, Column] | None = None) -> DataFrame:
+    """Per (batch_id, parsed_id): the winning ``arrival_seq``, those ``among``
+    some of the rows (see :func:`pick_winners`) and the group size."""
+    return pick_winners(valid, ["batch_id", "parsed_id"], ranking_preferences(), "arrival_seq", "winner_seq", "group_rows", among)
 
 
 def classify(staged: DataFrame) -> DataFrame:
@@ -210,7 +211,8 @@ class CustomerLoader:
 
     Layout under ``root``: ``customers/`` (one version per batch, bucketed
     by customer id into ``buckets`` buckets, so the per-batch upsert and key
-    check never shuffle the table itself),
+    check never shuffle the table itself), ``changes/`` (each batch's customers,
+    in the same buckets),
     ``discards/`` (one append per batch) and ``violations/`` (constraint
     report per batch). A batch is done when its table version is committed;
     applying a done batch again changes nothing, and a retried batch rebuilds
@@ -234,6 +236,7 @@ class CustomerLoader:
         self.block_on_email_collision = block_on_email_collision
         self.buckets = buckets or spark.sparkContext.defaultParallelism
         self.table = VersionedTable(spark, f"{root}/customers", CUSTOMER_SCHEMA, "customer_id", self.buckets)
+        self.changes = VersionedTable(spark, f"{root}/changes", CUSTOMER_SCHEMA, "customer_id", self.buckets)
         self.discards = AppendLog(spark, f"{root}/discards", DISCARD_SCHEMA)
         self.violations = AppendLog(spark, f"{root}/violations", VIOLATION_SCHEMA)
 
@@ -281,9 +284,10 @@ class CustomerLoader:
         and the batch (see :func:`check_after_upsert`), so a batch does not
         shuffle the whole table to recheck uniqueness.
         """
-        # Winners are hash-partitioned like the table's buckets, so the upsert
-        # moves only them and every task writes files of a single bucket.
+        # Winners are stored in buckets like the table's, so they move once, and
+        # neither the upsert nor the check moves them or the table by customer.
         winners = cleanse(classified.where("is_winner"), self.profile).repartition(self.buckets, "customer_id")
+        winners = self.changes.read_staged(self.changes.stage(winners))
         previous = self.table.latest()
         folder = self.table.stage(upsert(self.table.read_or_empty(), winners, ["customer_id"]))
         merged = self.table.read_staged(folder)

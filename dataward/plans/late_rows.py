@@ -30,20 +30,23 @@ def judge_late(late: DataFrame, on_time: DataFrame) -> DataFrame:
     - ``outcome``: ``rejected``, ``duplicate``, ``superseded`` by a later batch, or ``applied``,
     - ``is_winner`` and ``discard_reason``, as a batch load takes them.
 
-    ``on_time`` are all rows applied before. Only those with the id of a late
-    row are compared, and each id and batch is summed up to its winner first, so
-    an id that many rows share makes no large group.
+    ``on_time`` are all rows applied before. Each id and batch is summed up to
+    its winners with and without the late rows, so an id that many rows share
+    makes no large group. Where the two differ, a late row has won. Only these
+    places are looked up among the whole rows, which therefore move once.
     """
     new = with_parsed_id(late).withColumn("is_late", F.lit(True))
-    ids = new.where(rejection_reason().isNull()).select("parsed_id").distinct()
-    known = with_parsed_id(on_time).join(ids, "parsed_id", "left_semi").withColumn("is_late", F.lit(False))
+    known = with_parsed_id(on_time).withColumn("is_late", F.lit(False))
     rows = new.unionByName(known)
-    valid = rows.where(rejection_reason().isNull())
-    winners = batch_winners(valid)
-    newest = winners.groupBy("parsed_id").agg(F.max("batch_id").alias("newest"))
-    now = winners.join(newest, "parsed_id").select(F.col("winner_seq").alias("arrival_seq"), (F.col("batch_id") == F.col("newest")).alias("is_newest"))
-    before = batch_winners(valid.where("NOT is_late")).select(F.col("winner_seq").alias("arrival_seq"), F.lit(True).alias("had_won"))
-    judged = rows.join(now, "arrival_seq", "left").join(before, "arrival_seq", "left").where("is_late OR (had_won AND is_newest IS NULL)")
+    winners = batch_winners(rows.where(rejection_reason().isNull()), {"had_won": ~F.col("is_late")})
+    taken = F.when(~F.col("winner_seq").eqNullSafe(F.col("had_won")), F.struct("batch_id", "winner_seq", "had_won"))
+    # At most one place per batch.
+    by_id = winners.groupBy("parsed_id").agg(F.max("batch_id").alias("newest"), F.collect_list(taken).alias("taken"))
+    places = by_id.select("newest", F.inline("taken"))
+    won = F.struct(F.col("winner_seq").alias("arrival_seq"), (F.col("batch_id") == F.col("newest")).alias("is_newest"))
+    displaced = F.struct(F.col("had_won").alias("arrival_seq"), F.lit(None).cast("boolean").alias("is_newest"))
+    changed = places.select(F.inline(F.array(won, displaced))).where("arrival_seq IS NOT NULL").withColumn("changed", F.lit(True))
+    judged = rows.join(changed, "arrival_seq", "left").where("is_late OR changed")
     lost = F.when(F.col("is_newest").isNull(), F.lit(REASON_DUPLICATE))
     outcome = (
         F.when(rejection_reason().isNotNull(), "rejected")
@@ -55,7 +58,7 @@ def judge_late(late: DataFrame, on_time: DataFrame) -> DataFrame:
         judged.withColumn("outcome", outcome)
         .withColumn("is_winner", F.col("outcome") == "applied")
         .withColumn("discard_reason", F.coalesce(rejection_reason(), lost))
-        .drop("is_newest", "had_won")
+        .drop("is_newest", "changed")
     )
 
 
