@@ -34,6 +34,56 @@ def test_near_passages_of_two_documents(spark, words, changed):
     assert all(r.same_as // 2 == r.doc_id // 2 for r in result)
 
 
+def shingles(words):
+    return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+
+def alike(a, b):
+    """Places in ``a`` of passages of fifty words that share 41 of 46 shingles with one in ``b``."""
+    a, b = shingles(a), shingles(b)
+    others = [set(b[j : j + 46]) for j in range(len(b) - 45)] if set(a) & set(b) else []
+    return {i for i in range(len(a) - 45) if any(len(other.intersection(a[i : i + 46])) >= 41 for other in others)}
+
+
+def edited(words):
+    """The words with one changed, added or missing, or as they are."""
+    at, kind = RNG.integers(1, len(words)), RNG.integers(4)
+    return words if kind == 3 else [*words[:at], *prose(min(kind, 1)), *words[at + (kind != 1) :]]
+
+
+@pytest.mark.parametrize("compared", [64, 1])
+def test_no_link_is_left_out(spark, monkeypatch, compared):
+    monkeypatch.setattr(passages, "COMPARED", compared)
+    pieces = [prose(n) for n in (26, 30, 40, 50, 52, 60, 75)]
+    texts = []
+    for _ in range(30):
+        chosen = [edited(pieces[i]) for i in RNG.permutation(len(pieces))[:2]]
+        texts.append([*prose(RNG.integers(0, 30)), *chosen[0], *prose(RNG.integers(0, 2)), *chosen[1], *prose(RNG.integers(0, 30))])
+    texts = [t for t in texts if len(t) >= 50]
+    result = found(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    part = list(range(len(texts)))
+    for r in result:
+        old, new = part[r.doc_id], part[r.same_as]
+        part = [new if p == old else p for p in part]
+        assert 0 <= r.start < r.end <= len(texts[r.doc_id])
+    covered = [{w for r in result if r.doc_id == i for w in range(r.start, r.end)} for i in range(len(texts))]
+    rows = {(r.doc_id, r.same_as) for r in result}
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            here, there = alike(a, b), alike(b, a)
+            assert not here or part[i] == part[j]
+            assert all(at + 25 in covered[i] for at in here) and all(at + 25 in covered[j] for at in there)
+            assert bool(here) or not {(i, j), (j, i)} & rows
+
+
+def test_partners_are_not_hidden_by_shorter_texts(spark):
+    passage = prose(50)
+    rows = [(1, [*passage[:40], *prose(10)]), (2, [*prose(10), *passage[10:]]), (3, [*passage, *prose(30)]), (4, [*prose(40), *passage])]
+    assert {(r.doc_id, r.start, r.end, r.same_as, r.same_start) for r in found(spark, [(i, " ".join(w)) for i, w in rows])} == {
+        (3, 0, 50, 3, 0), (4, 40, 90, 3, 0),
+    }
+
+
 def test_shared_phrases_are_no_passages(spark):
     phrases = [prose(8) for _ in range(40)]
     rows = [(i, " ".join(w for _ in range(12) for w in [*prose(20), *phrases[RNG.integers(40)]])) for i in range(300)]
@@ -55,7 +105,7 @@ def test_odd_rows(spark):
     passage, long = " ".join(prose(55)), " ".join(prose(200_000))
     rows = [(1, passage), (1, passage), (1, f"other {passage}"), (None, f"{long} {passage.upper()}"), (2, None), (3, ""), (4, "a " * 5000), (5, "a b " * 30)]
     result = found(spark, rows)
-    assert {(r.doc_id, r.end - r.start) for r in result} == {(1, 55), (None, 55)} and len(result) == 4
+    assert {(r.doc_id, r.end - r.start) for r in result} == {(1, 55), (None, 55)} and len(result) == 6
     assert found(spark, []) == []
 
 
