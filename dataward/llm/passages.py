@@ -63,11 +63,21 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:count], before[width - 1 : width - 1 + count])
 
 
-def compact_windows(shingles: np.ndarray, function: int, width: int = _WIDTH, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _values(shingles: np.ndarray, function: int, late: np.ndarray | None = None) -> np.ndarray:
+    """One hash function's values of shingles. Those at places ``late`` come after all others."""
+    hashes = mix(shingles ^ np.uint64(_SEED * (function + 1) & (1 << 64) - 1))
+    if late is not None:
+        hashes >>= np.uint64(1)
+        hashes[late] |= np.uint64(1 << 63)
+    return hashes
+
+
+def compact_windows(
+    shingles: np.ndarray, function: int, width: int = _WIDTH, late: np.ndarray | None = None, left_out: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Values and places of one hash function's nodes that are the smallest of
     some ``width`` consecutive shingles, without those at places ``left_out``."""
-    seed = np.uint64(_SEED * (function + 1) & (1 << 64) - 1)
-    hashes = mix(shingles ^ seed)
+    hashes = _values(shingles, function, late)
     if left_out is not None:
         hashes[left_out] = np.iinfo(np.uint64).max
     lowest = sliding_minimum(hashes, width)
@@ -79,10 +89,21 @@ def compact_windows(shingles: np.ndarray, function: int, width: int = _WIDTH, le
     return hashes[at], at
 
 
+def _repetitive(shingles: np.ndarray) -> np.ndarray:
+    """Whether each run of twelve words only repeats one to four words. Such runs
+    look alike at every place, so a stretch should have one as its smallest only
+    if it holds nothing else."""
+    repeats = np.zeros(max(0, len(shingles) - _RUN + 1), bool)
+    for period in range(1, _RUN // 2 + 1):
+        differ = np.append(0, np.cumsum(shingles[period:] != shingles[:-period]))
+        repeats |= differ[_RUN - period :] == differ[: len(differ) - _RUN + period]
+    return repeats
+
+
 def _lowest(shingles: np.ndarray) -> np.ndarray:
     """Value of the compact window of each stretch of 25 words."""
     runs = window_hashes(shingles.astype(np.uint64), _RUN)
-    return sliding_minimum(mix(runs ^ np.uint64(_SEED)), _STRETCH - _RUN + 1)
+    return sliding_minimum(_values(runs, 0, _repetitive(shingles)), _STRETCH - _RUN + 1)
 
 
 def _windows(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -94,7 +115,7 @@ def _windows(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     inside[starts] += 1
     inside[ends - _RUN + 1] -= 1
     outside = np.cumsum(inside[:-1], dtype=np.int8) == 0
-    value, at = compact_windows(runs, 0, _STRETCH - _RUN + 1, outside)
+    value, at = compact_windows(runs, 0, _STRETCH - _RUN + 1, _repetitive(shingles), outside)
     value, at = value[~outside[at]], at[~outside[at]]
     text = np.searchsorted(starts, at, "right") - 1
     total = np.append(np.uint64(0), np.cumsum(runs))
@@ -106,8 +127,7 @@ def _windows(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each text that is long enough: its number of shingles, 16 bits of each
-    shingle's hash, and its compact windows."""
+    """Of each text that is long enough: its number of shingles, and 16 bits of each shingle's hash."""
     for batch in batches:
         for row, _, data, offsets in text_chunks(batch["text"]):
             data = LOWER[data]
@@ -116,19 +136,24 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(long):
                 every = (window_hashes(word_hashes(data, starts, ends), SHINGLE_WORDS) >> np.uint64(48)).astype("<u2")
                 starts, ends = before[long], before[long + 1] - SHINGLE_WORDS + 1
-                text, *windows = _windows(every, starts, ends)
-                borders = np.searchsorted(text, np.arange(len(long) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].take(pa.array(long + row)),
                         pa.array((ends - starts).astype(np.int32)),
                         pa.array([every[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                        pa.ListArray.from_arrays(borders, pa.StructArray.from_arrays(windows, ["value", "at", "around"])),
                     ],
-                    ["doc_id", "size", "shingles", "windows"],
+                    ["doc_id", "size", "shingles"],
                 )
 
 
+def _text_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The compact windows of each text."""
+    for batch in batches:
+        for row, _, data, offsets in text_chunks(batch["shingles"], 1 << 20):
+            text, value, at, around = _windows(data.view("<u2"), offsets[:-1] // 2, offsets[1:] // 2)
+            yield pa.RecordBatch.from_arrays([batch["text_id"].take(pa.array(text + row)), *map(pa.array, (value, at, around))], ["text_id", "value", "at", "around"])
+
+
 def _best_switch(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """For each ``width`` columns, the most that agree if the first of them count
     in ``left`` and the others in ``right``. Both are running counts."""
@@ -273,33 +298,38 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{work}/{name}")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(_sign, "doc_id long, size int, shingles binary, windows array<struct<value:long,at:int,around:int>>")
+    signed = texts.mapInArrow(_sign, "doc_id long, size int, shingles binary")
     signed = saved(signed.withColumn("text_id", F.monotonically_increasing_id()), "texts")
-    windows = signed.select("text_id", F.inline("windows"))
-    # Most values stand in one place only.
-    order = Window.partitionBy("value").orderBy("text_id")
-    shared = windows.withColumn("before", F.lag("text_id").over(order)).withColumn("after", F.lead("text_id").over(order))
-    shared = saved(shared.where("before is not null or after is not null").drop("before", "after"), "shared-windows")
-    place = F.struct("text_id", "at")
-    places = saved(shared.groupBy("value", "around").agg(F.min(place).alias("first"), F.max(place).alias("last")), "surroundings")
-
-    copies = shared.join(places.select("value", "around", "first"), ["value", "around"]).where("text_id != first.text_id")
+    windows = signed.select("text_id", "shingles").mapInArrow(_text_windows, "text_id long, value long, at int, around int")
+    # A text that repeats only itself has no partner. All groups below lie within one value, so the windows move once.
+    place, value, around = F.struct("text_id", "at"), Window.partitionBy("value"), Window.partitionBy("value", "around")
+    shared = windows.withColumn("one", F.min("text_id").over(value)).withColumn("another", F.max("text_id").over(value)).where("one < another")
+    shared = shared.withColumn("first", F.min(place).over(around)).withColumn("last", F.max(place).over(around))
+    shared = shared.withColumn("is_first", place == F.col("first"))
+    shared = shared.withColumn("n", F.sum(F.col("is_first").cast("int")).over(value)).where("n > 1 or not is_first")
+    last = F.when(F.col("is_first"), F.col("last")).alias("last")
+    shared = saved(shared.select("text_id", "at", F.when(F.col("n") > 1, F.col("value")).alias("value"), "n", "is_first", "first", last), "shared-windows")
+
+    copies = shared.where("text_id != first.text_id")
     copies = copies.withColumn("start", F.greatest(F.col("at") - _BEFORE, F.lit(0)))
     copies = copies.withColumn("end", F.col("at") + _AFTER + SHINGLE_WORDS - 1).withColumn("shift", F.col("first.at") - F.col("at"))
     copies = copies.select("text_id", "start", "end", F.col("first.text_id").alias("other"), (F.col("start") + F.col("shift")).alias("other_start"), (F.col("end") + F.col("shift")).alias("other_end"))
 
-    sizes = places.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    compared = places.join(sizes.where(F.col("n") <= COMPARED), "value")
-    compared = compared.select("value", "first.*", F.col("last.text_id").alias("last_text"), F.col("last.at").alias("last_at"))
+    compared = shared.where(F.col("is_first") & F.col("n").between(2, COMPARED))
+    compared = compared.select("value", "text_id", "at", F.col("last.text_id").alias("last_text"), F.col("last.at").alias("last_at"))
     compared = compared.withColumn("low", F.greatest(F.col("at") - _BEFORE, F.lit(0))).join(signed.select("text_id", "shingles"), "text_id")
     around = F.substring("shingles", 2 * F.col("low") + 1, 2 * (F.col("at") + _AFTER - F.col("low")))
     compared = compared.withColumn("shingles", around).groupBy("value")
     compared = compared.agg(F.collect_list(F.struct("text_id", "at", "last_text", "last_at", "low", "shingles")).alias("places"))
-    links = copies.unionByName(compared.select("places").mapInArrow(_compare, _LINK))
+    compared = compared.select("places").mapInArrow(_compare, _LINK)
 
-    crowded = shared.join(sizes.where(F.col("n") > COMPARED), "value").groupBy("text_id").agg(F.collect_set("value").alias("crowded"))
+    crowded = shared.where(F.col("n") > max(COMPARED, 1)).groupBy("text_id").agg(F.collect_set("value").alias("crowded"))
     crowded = crowded.join(signed.select("text_id", "shingles"), "text_id").select("text_id", "shingles", "crowded")
-    crowded = saved(crowded.mapInArrow(_crowded_passages, "text_id long, at int, shingles binary, four long, five long"), "crowded-passages")
+    crowded = crowded.mapInArrow(_crowded_passages, "text_id long, at int, shingles binary, four long, five long")
+    # Written together, so that the texts move once for both.
+    both = saved(compared.unionByName(crowded, allowMissingColumns=True), "compared-and-crowded")
+    links = copies.unionByName(both.where("other is not null").select(copies.columns))
+    crowded = both.where("other is null").select("text_id", "at", "shingles", "four", "five")
     passage = F.xxhash64("shingles").alias("passage")
     different = crowded.groupBy(passage).agg(F.min(place).alias("first"), F.max(place).alias("last"), *(F.first(c).alias(c) for c in ("shingles", "four", "five")))
     different = saved(different.withColumn("id", F.monotonically_increasing_id()), "different-passages")

@@ -1,9 +1,12 @@
 """Repeated passages: planted ones, near ones, short phrases and odd rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from dataward.llm import passages
+from dataward.session import shared_dir
 
 SCHEMA = "doc_id long, text string, start string"
 RNG = np.random.default_rng(5)
@@ -109,6 +112,17 @@ def test_odd_rows(spark):
     assert found(spark, []) == []
 
 
+def test_little_more_than_the_shingles_is_stored(spark):
+    def stored():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).glob("dataward/passages/*/*/*.parquet"))
+
+    before, passage = stored(), prose(60)
+    # Texts made up for the test, each with a long run of a word of its own.
+    texts = [[*prose(8000), *prose(1) * 300, *passage] for _ in range(40)]
+    assert len(found(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])) >= 40
+    assert 0 < stored() - before < 3 * sum(map(len, texts))
+
+
 def test_every_passage_has_a_compact_window():
     shingles = RNG.integers(0, 1 << 63, 1000).astype(np.uint64)
     assert passages.sliding_minimum(shingles, 46).tolist() == [shingles[i : i + 46].min() for i in range(955)]
